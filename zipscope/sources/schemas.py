@@ -8,7 +8,26 @@ parsed by ``functions.numeric.parse_numeric_text``.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "string": StringType(),
+    "int": IntegerType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "date": DateType(),
+    "timestamp": TimestampType(),
+}
 
 RAW_SCHEMAS: dict[str, str] = {
     "zip_areas": (
@@ -70,5 +89,9 @@ RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
 
 def schema_of(name: str) -> StructType:
-    """The declared ``StructType`` of a raw table."""
-    return StructType.fromDDL(RAW_SCHEMAS[name])
+    """The declared ``StructType`` of a raw table (all columns nullable)."""
+    fields = []
+    for item in RAW_SCHEMAS[name].split(","):
+        column, type_name = item.split()
+        fields.append(StructField(column, _TYPES[type_name], True))
+    return StructType(fields)
