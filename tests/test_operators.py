@@ -125,10 +125,10 @@ def test_crime_index_two_precincts(spark):
         cols,
     )
     population = spark.createDataFrame([("10001", 1000), ("10002", 2000), ("10003", 100)], "zip_code string, population bigint")
-    kept = crime.populated_sales(sales, population)
-    counts = crime.precinct_zip_counts(kept)
+    per_zip = crime.precinct_crimes(crime.populated_sales(sales, population))
+    counts = crime.precinct_zip_counts(per_zip)
     assert rows(counts, "precinct", "zip_count") == [(1, 2), (2, 2)]
-    got = rows(crime.crime_index(kept, counts), "zip_code", "crime_index")
+    got = rows(crime.crime_index(per_zip, counts), "zip_code", "crime_index")
     assert got == [("10001", 50.0), ("10002", 15.0), ("10002", 25.0), ("10003", 100.0)]
 
 
@@ -136,8 +136,8 @@ def test_crime_index_null_term_stays_null(spark):
     cols = "zip_code string, sale_year int, precinct int, misdemeanor double, non_major_felony double, major_felony double, violation double"
     sales = spark.createDataFrame([("10001", 2018, 9, 1.0, 1.0, 1.0, None)], cols)
     population = spark.createDataFrame([("10001", 0)], "zip_code string, population bigint")
-    kept = crime.populated_sales(sales, population)
-    assert rows(crime.crime_index(kept, crime.precinct_zip_counts(kept)), "zip_code", "crime_index") == [("10001", None)]
+    per_zip = crime.precinct_crimes(crime.populated_sales(sales, population))
+    assert rows(crime.crime_index(per_zip, crime.precinct_zip_counts(per_zip)), "zip_code", "crime_index") == [("10001", None)]
 
 
 def test_complaint_scores_keep_one_sided_zips(spark):

@@ -23,25 +23,30 @@ def populated_sales(raw_sales: DataFrame, population: DataFrame, year: int = 201
     )
 
 
-def precinct_zip_counts(kept: DataFrame) -> DataFrame:
-    """Distinct populated ZIPs with a sale in each precinct."""
-    return kept.groupBy("precinct").agg(F.count_distinct("zip_code").alias("zip_count"))
+def precinct_crimes(kept: DataFrame) -> DataFrame:
+    """Distinct (ZIP, precinct, population, crime sum) of the kept sales.
 
+    Both the precinct counts and the index start from this reduction, so a hot
+    ZIP contributes a handful of rows to every later join, and the two uses
+    share one scan and one shuffle.
+    """
+    crimes = F.col("misdemeanor") + F.col("non_major_felony") + F.col("major_felony") + F.col("violation")
+    return kept.select("zip_code", "precinct", "population", crimes.alias("crimes")).distinct()
+
+
+def precinct_zip_counts(per_zip: DataFrame) -> DataFrame:
+    """Distinct populated ZIPs with a sale in each precinct (from ``precinct_crimes`` or kept sales)."""
+    return per_zip.groupBy("precinct").agg(F.count_distinct("zip_code").alias("zip_count"))
 
-def crime_index(kept: DataFrame, zip_counts: DataFrame, cap: float = 100.0) -> DataFrame:
+
+def crime_index(per_zip: DataFrame, zip_counts: DataFrame, cap: float = 100.0) -> DataFrame:
     """Distinct (ZIP, crime index) pairs, capped at ``cap``.
 
     index = (misdemeanor + non-major felony + major felony + violation)
-            / (ZIP population x ZIPs in the precinct) x 1000.
-    A NULL term or a zero divisor gives NULL, which stays NULL after the cap.
-    Sales are first reduced to distinct (ZIP, precinct, population, crime sum),
-    so the joins and the final distinct see a handful of rows per ZIP however
-    many sales a hot ZIP has.
+            / (ZIP population x ZIPs in the precinct) x 1000,
+    from ``precinct_crimes`` rows. A NULL term or a zero divisor gives NULL,
+    which stays NULL after the cap.
     """
-    crimes = (
-        F.col("misdemeanor") + F.col("non_major_felony") + F.col("major_felony") + F.col("violation")
-    )
-    per_zip = kept.select("zip_code", "precinct", "population", crimes.alias("crimes")).distinct()
     index = F.try_divide(
         F.col("crimes"), (F.col("population") * F.col("zip_count")).cast("double")
     ) * F.lit(1000.0)

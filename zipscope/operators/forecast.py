@@ -25,7 +25,7 @@ from zipscope.operators.features import FEATURE_COLUMNS, fill_with_mean, fit_mea
 TREE_COUNTS = (10, 30, 50)
 TREE_DEPTHS = (5, 15, 25)
 DEFAULT_SEED = 42
-TRAIN_PARTITIONS = 8
+TRAIN_PARTITIONS = 4
 
 
 def numeric_features(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -98,7 +98,7 @@ def tune_forest(
     trees: tuple[int, ...] = TREE_COUNTS,
     depths: tuple[int, ...] = TREE_DEPTHS,
     folds: int = 3,
-    parallelism: int = 4,
+    parallelism: int = 9,
 ) -> FittedForest:
     """Cross-validated search over tree count and depth by RMSE, then refit on all training rows."""
     train, means = _prepared_train(train_rows)

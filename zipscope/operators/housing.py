@@ -25,28 +25,31 @@ PANEL_MEASURES = [
 ]
 
 
-def typed_sales(raw: DataFrame) -> DataFrame:
-    """One typed row per distinct ``sale_id``.
+def typed_sales(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One typed row per distinct ``sale_id``, optionally only some of the typed columns.
 
     Numeric text becomes double (NULL when it is not a number), the ZIP is
     normalised (five digits or ZIP+4 give five digits, else NULL); other
-    columns are copied. Deduplication is an aggregate with map-side combine,
-    so a sale delivered many times cannot overload one task.
+    columns are copied. Re-delivered sales are exact copies, so removing
+    repeated rows of the projected columns is removing repeated sales; it runs
+    as a hash aggregate with map-side combine, so a sale delivered many times
+    cannot overload one task, and asking for fewer columns shuffles less.
     """
-    return raw.dropDuplicates(["sale_id"]).select(
-        "sale_id",
-        zip5_text("zip_code").alias("zip_code"),
-        "sale_date",
-        "sale_year",
-        "precinct",
-        parse_numeric_text("sale_price").alias("sale_price"),
-        parse_numeric_text("land_square_feet").alias("land_square_feet"),
-        parse_numeric_text("gross_square_feet").alias("gross_square_feet"),
-        "building_age",
-        "commercial_units",
-        "total_units",
-        *CRIME_COLUMNS,
-    )
+    typed = {
+        "sale_id": F.col("sale_id"),
+        "zip_code": zip5_text("zip_code"),
+        "sale_date": F.col("sale_date"),
+        "sale_year": F.col("sale_year"),
+        "precinct": F.col("precinct"),
+        "sale_price": parse_numeric_text("sale_price"),
+        "land_square_feet": parse_numeric_text("land_square_feet"),
+        "gross_square_feet": parse_numeric_text("gross_square_feet"),
+        **{c: F.col(c) for c in ["building_age", "commercial_units", "total_units", *CRIME_COLUMNS]},
+    }
+    wanted = columns or TYPED_SALES_COLUMNS
+    if "sale_id" not in wanted:
+        wanted = ["sale_id", *wanted]
+    return raw.select(*[typed[c].alias(c) for c in wanted]).distinct()
 
 
 _ZIP_RULE_SQL = "CASE WHEN regexp_full_match(trim({c}), '[0-9]{{5}}(-[0-9]{{4}})?') THEN substr(trim({c}), 1, 5) END"

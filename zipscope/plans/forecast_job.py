@@ -32,7 +32,8 @@ class ForecastInputs(ProfileInputs):
 
     @cached_property
     def panel(self) -> DataFrame:
-        return housing.yearly_sales_panel(self.sales)
+        needed = ["zip_code", "sale_year", "sale_price", "land_square_feet", *housing.PANEL_MEASURES[1:]]
+        return housing.yearly_sales_panel(self.sales(*needed))
 
     @cached_property
     def labelled(self) -> DataFrame:
@@ -182,7 +183,7 @@ def price_forecast_timeline(spark: SparkSession, input_dir: str, output_dir: str
     """Whole forecast job: price history plus the next-year forecast, written as the timeline table."""
     src = ForecastInputs(spark, input_dir)
     timeline = forecast.price_timeline(src.panel, src.forecast, FORECAST_YEAR)
-    path = f"{output_dir.rstrip('/')}/price_timeline" if output_dir else table_dir(spark, "price_timeline")
+    path = f"{output_dir.rstrip('/')}/price_timeline" if output_dir else table_dir(spark, "price_timeline", input_dir)
     return write_and_read(spark, timeline, path)
 
 

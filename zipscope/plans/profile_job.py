@@ -95,34 +95,37 @@ class ProfileInputs:
     def sales_raw(self) -> DataFrame:
         return self.raw("property_sales")
 
-    @cached_property
-    def sales(self) -> DataFrame:
-        return housing.typed_sales(self.sales_raw)
+    def sales(self, *columns: str) -> DataFrame:
+        return housing.typed_sales(self.sales_raw, list(columns) or None)
 
     @cached_property
     def prices(self) -> DataFrame:
-        return housing.avg_price_per_sqft(self.sales)
+        sales = self.sales("zip_code", "sale_year", "sale_price", "land_square_feet", "building_age")
+        return housing.avg_price_per_sqft(sales)
 
     @cached_property
-    def crime_sales(self) -> DataFrame:
-        return crime.populated_sales(self.sales_raw, self.population)
+    def precinct_crimes(self) -> DataFrame:
+        return crime.precinct_crimes(crime.populated_sales(self.sales_raw, self.population))
 
     @cached_property
     def precinct_counts(self) -> DataFrame:
-        return crime.precinct_zip_counts(self.crime_sales)
+        return crime.precinct_zip_counts(self.precinct_crimes)
 
     @cached_property
     def crime(self) -> DataFrame:
-        return crime.crime_index(self.crime_sales, self.precinct_counts)
+        return crime.crime_index(self.precinct_crimes, self.precinct_counts)
 
     # Service requests
-    @cached_property
-    def complaints_latest(self) -> DataFrame:
-        return complaints.latest_state(self.raw("complaints"))
+    def complaints_latest(self, *columns: str) -> DataFrame:
+        """Current version of every request, carrying only ``columns`` (all when none given)."""
+        raw = self.raw("complaints")
+        if columns:
+            raw = raw.select("unique_key", "received_at", *[c for c in columns if c not in ("unique_key", "received_at")])
+        return complaints.latest_state(raw)
 
     @cached_property
     def complaint_counts(self) -> DataFrame:
-        return complaints.complaint_type_counts(self.complaints_latest)
+        return complaints.complaint_type_counts(self.complaints_latest("incident_zip", "complaint_type"))
 
     @cached_property
     def complaint_scores(self) -> DataFrame:
@@ -153,8 +156,8 @@ class ProfileInputs:
         )
 
 
-def _publish(spark: SparkSession, df: DataFrame, name: str, output_dir: str | None) -> DataFrame:
-    path = f"{output_dir.rstrip('/')}/{name}" if output_dir else table_dir(spark, name)
+def _publish(spark: SparkSession, df: DataFrame, name: str, output_dir: str | None, input_dir: str) -> DataFrame:
+    path = f"{output_dir.rstrip('/')}/{name}" if output_dir else table_dir(spark, name, input_dir)
     return write_and_read(spark, df, path)
 
 
@@ -165,12 +168,12 @@ def state_zip_areas(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def census_levels(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Income, age and family-share bands per valid census ZIP; written for later jobs."""
-    return _publish(spark, ProfileInputs(spark, input_dir).levels, "census_levels", output_dir)
+    return _publish(spark, ProfileInputs(spark, input_dir).levels, "census_levels", output_dir, input_dir)
 
 
 def population_by_zip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Population per five-character ZIP from the whole-ZIP slices; written for later jobs, sorted by ZIP."""
-    stored = _publish(spark, ProfileInputs(spark, input_dir).population, "population", output_dir)
+    stored = _publish(spark, ProfileInputs(spark, input_dir).population, "population", output_dir, input_dir)
     return stored.orderBy("zip_code")
 
 
@@ -181,7 +184,7 @@ def subway_station_routes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def medicare_payments_by_zip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mean Medicare total payment per New York provider ZIP and patient type; one tagged table, written."""
-    return _publish(spark, ProfileInputs(spark, input_dir).payments, "medicare_payments", output_dir)
+    return _publish(spark, ProfileInputs(spark, input_dir).payments, "medicare_payments", output_dir, input_dir)
 
 
 def medicare_payments_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -196,12 +199,12 @@ def facility_counts_by_zip(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def medical_summary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Facility counts and payments per ZIP, keeping one-sided ZIPs; written as the medical summary table."""
-    return _publish(spark, ProfileInputs(spark, input_dir).medical, "medical_summary", output_dir)
+    return _publish(spark, ProfileInputs(spark, input_dir).medical, "medical_summary", output_dir, input_dir)
 
 
 def hospital_by_zip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Medical rows for every New York ZIP; written as the hospital table, replacing an earlier run."""
-    return _publish(spark, ProfileInputs(spark, input_dir).hospital, "hospital", output_dir)
+    return _publish(spark, ProfileInputs(spark, input_dir).hospital, "hospital", output_dir, input_dir)
 
 
 def bike_stations_geocoded(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -221,7 +224,7 @@ def subway_stations_by_zip(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def subway_route_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stations per ZIP and route; written as the subway table, replacing an earlier run."""
-    return _publish(spark, ProfileInputs(spark, input_dir).subway_routes, "subway", output_dir)
+    return _publish(spark, ProfileInputs(spark, input_dir).subway_routes, "subway", output_dir, input_dir)
 
 
 def zip_base(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -251,7 +254,7 @@ def complaint_type_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def complaint_scores(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quiet-community and street-condition scores per ZIP; written as the complaint table."""
-    return _publish(spark, ProfileInputs(spark, input_dir).complaint_scores, "complaint", output_dir)
+    return _publish(spark, ProfileInputs(spark, input_dir).complaint_scores, "complaint", output_dir, input_dir)
 
 
 def food_stores_by_zip(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -269,10 +272,10 @@ def run_profile_job(spark: SparkSession, input_dir: str, output_dir: str | None
     """Publish the profile, subway, hospital and complaint tables; return them as stored."""
     src = ProfileInputs(spark, input_dir)
     return {
-        "subway": _publish(spark, src.subway_routes, "subway", output_dir),
-        "complaint": _publish(spark, src.complaint_scores, "complaint", output_dir),
-        "hospital": _publish(spark, src.hospital, "hospital", output_dir),
-        "profile": _publish(spark, src.profile, "profile", output_dir),
+        "subway": _publish(spark, src.subway_routes, "subway", output_dir, input_dir),
+        "complaint": _publish(spark, src.complaint_scores, "complaint", output_dir, input_dir),
+        "hospital": _publish(spark, src.hospital, "hospital", output_dir, input_dir),
+        "profile": _publish(spark, src.profile, "profile", output_dir, input_dir),
     }
 
 

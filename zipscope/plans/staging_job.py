@@ -19,8 +19,8 @@ from zipscope.sources.sinks import merge_latest, overwrite_partitions, write_and
 from zipscope.sources.tables import load_table
 
 
-def _path(spark: SparkSession, name: str, output_dir: str | None) -> str:
-    return f"{output_dir.rstrip('/')}/{name}" if output_dir else table_dir(spark, name)
+def _path(spark: SparkSession, name: str, output_dir: str | None, input_dir: str) -> str:
+    return f"{output_dir.rstrip('/')}/{name}" if output_dir else table_dir(spark, name, input_dir)
 
 
 def sales_typed_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,7 +30,7 @@ def sales_typed_load(spark: SparkSession, input_dir: str, output_dir: str | None
     stops the load.
     """
     typed = housing.typed_sales(load_table(spark, input_dir, "property_sales"))
-    return write_and_read(spark, typed, _path(spark, "sales_typed", output_dir))
+    return write_and_read(spark, typed, _path(spark, "sales_typed", output_dir, input_dir))
 
 
 def sales_quarantine(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,20 +38,20 @@ def sales_quarantine(spark: SparkSession, input_dir: str, output_dir: str | None
 
     The rejected raw rows, with their reason, are written to the quarantine table.
     """
-    raw = load_table(spark, input_dir, "property_sales").dropDuplicates(["sale_id"])
+    raw = load_table(spark, input_dir, "property_sales").distinct()
     reason = (
         F.when(zip5_text("zip_code").isNull(), "zip")
         .when(F.col("sale_year").isNull(), "year")
         .when(parse_numeric_text("sale_price").isNull(), "price")
     )
     rejected = raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    stored = write_and_read(spark, rejected, _path(spark, "sales_quarantine", output_dir))
+    stored = write_and_read(spark, rejected, _path(spark, "sales_quarantine", output_dir, input_dir))
     return stored.select("sale_id", "reason")
 
 
 def sales_staged_by_year(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Typed sales written as folders per sale year (only this run's years replaced); rows per year."""
-    path = _path(spark, "sales_by_year", output_dir)
+    path = _path(spark, "sales_by_year", output_dir, input_dir)
     typed = housing.typed_sales(load_table(spark, input_dir, "property_sales"))
     overwrite_partitions(typed, path, ["sale_year"])
     return spark.read.parquet(path).groupBy("sale_year").agg(F.count(F.lit(1)).alias("rows"))
@@ -69,7 +69,7 @@ def complaints_latest_state(spark: SparkSession, input_dir: str, target: str | N
     the same rows again leaves the same rows.
     """
     raw = load_table(spark, input_dir, "complaints")
-    path = target or table_dir(spark, "complaints_current")
+    path = target or table_dir(spark, "complaints_current", input_dir)
     return merge_latest(spark, complaints.latest_state(raw), path, "unique_key", "received_at").select(
         *complaints.COMPLAINT_COLUMNS
     )
@@ -78,7 +78,7 @@ def complaints_latest_state(spark: SparkSession, input_dir: str, target: str | N
 def complaint_zip_backfill(spark: SparkSession, input_dir: str) -> DataFrame:
     """Nearest ZIP point for current requests whose stated ZIP is missing or invalid."""
     src = ProfileInputs(spark, input_dir)
-    missing = src.complaints_latest.where(zip5_text("incident_zip").isNull()).select("unique_key", "latitude", "longitude")
+    missing = src.complaints_latest("incident_zip", "latitude", "longitude").where(zip5_text("incident_zip").isNull()).select("unique_key", "latitude", "longitude")
     return geocode.nearest_zip(missing, src.zip_points).select("unique_key", "zip_code", "distance_miles")
 
 
@@ -124,7 +124,7 @@ def geocode_match_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Nearest-ZIP outcomes (matched, beyond the radius, no coordinates) per point source."""
     src = ProfileInputs(spark, input_dir)
     stores = geocode.nearest_zip(src.food_stores.select("latitude", "longitude"), src.zip_points)
-    requests = geocode.nearest_zip(src.complaints_latest.select("latitude", "longitude"), src.zip_points)
+    requests = geocode.nearest_zip(src.complaints_latest("latitude", "longitude").select("latitude", "longitude"), src.zip_points)
     parts = [
         quality.geocode_outcomes("bike_stations", src.bikes_geocoded, "latitude", "longitude"),
         quality.geocode_outcomes("subway_stations", src.stations_geocoded, "station_lat", "station_lon"),
@@ -220,7 +220,9 @@ RAW_NULL_AUDIT_SQL = " UNION ALL ".join(
 
 def approx_median_price_per_sqft_by_zip(spark: SparkSession, input_dir: str) -> DataFrame:
     """Approximate median untruncated price per square foot of land per ZIP, sales after 2013."""
-    sales = housing.typed_sales(load_table(spark, input_dir, "property_sales"))
+    sales = housing.typed_sales(
+        load_table(spark, input_dir, "property_sales"), ["zip_code", "sale_year", "sale_price", "land_square_feet"]
+    )
     return housing.approx_median_price_per_sqft(sales)
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -24,6 +26,7 @@ def local_session(cores: int = 8, app_name: str = "zipscope", shuffle_partitions
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(parts))
         .config("spark.default.parallelism", str(parts))
         .config("spark.sql.adaptive.enabled", "true")
@@ -62,6 +65,14 @@ def work_dir(spark: SparkSession) -> str:
     return folder
 
 
-def table_dir(spark: SparkSession, name: str) -> str:
-    """Location of a published table inside the work folder."""
-    return f"{work_dir(spark)}/tables/{name}"
+def dataset_key(input_dir: str) -> str:
+    """A readable, stable folder name for an input dataset (its last folder name plus a hash)."""
+    clean = input_dir.rstrip("/")
+    tail = re.sub(r"[^A-Za-z0-9._-]", "_", os.path.basename(clean))[:40] or "input"
+    return f"{tail}-{hashlib.sha1(clean.encode()).hexdigest()[:10]}"
+
+
+def table_dir(spark: SparkSession, name: str, input_dir: str | None = None) -> str:
+    """Location of a published table inside the work folder, kept apart per input dataset."""
+    scope = dataset_key(input_dir) if input_dir else "default"
+    return f"{work_dir(spark)}/tables/{scope}/{name}"
