@@ -7,7 +7,7 @@ usual dirt; sf0.001 is the smallest regular scale.
 import pytest
 
 from tests.oracle import assert_same
-from zipscope.operators import amenities, census, complaints, crime, health, housing
+from zipscope.operators import amenities, census, complaints, crime, health, housing, noise
 from zipscope.plans import forecast_job, profile_job, staging_job
 
 CASES = {
@@ -45,6 +45,7 @@ CASES = {
     "zip_code_normalization": (staging_job.zip_code_normalization, staging_job.ZIP_CODE_NORMALIZATION_SQL),
     "zip_key_conformance": (staging_job.zip_key_conformance, staging_job.ZIP_KEY_CONFORMANCE_SQL),
     "raw_null_audit": (staging_job.raw_null_audit, staging_job.RAW_NULL_AUDIT_SQL),
+    "daily_noise_counts": (staging_job.daily_noise_counts, noise.DAILY_NOISE_COUNTS_SQL),
     "yearly_sales_panel": (forecast_job.yearly_sales_panel, housing.YEARLY_SALES_PANEL_SQL),
     "next_year_price_label": (forecast_job.next_year_price_label, housing.NEXT_YEAR_PRICE_LABEL_SQL),
     "price_history_growth": (forecast_job.price_history_growth, housing.PRICE_HISTORY_GROWTH_SQL),

@@ -72,7 +72,8 @@ def _stable(train: DataFrame) -> DataFrame:
 
 def _pipeline(seed: int) -> tuple[Pipeline, RandomForestRegressor]:
     assembler = VectorAssembler(inputCols=_feature_names(), outputCol="features")
-    forest = RandomForestRegressor(featuresCol="features", labelCol="label", seed=seed)
+    # Caching node ids avoids walking every tree from the root at each level of deep trees.
+    forest = RandomForestRegressor(featuresCol="features", labelCol="label", seed=seed, cacheNodeIds=True)
     return Pipeline(stages=[assembler, forest]), forest
 
 

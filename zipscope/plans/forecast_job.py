@@ -17,7 +17,7 @@ from zipscope.operators import features, forecast, housing
 from zipscope.operators.features import FEATURE_COLUMNS, IMPUTED_COLUMNS, PANEL_COLUMNS
 from zipscope.plans.profile_job import SUBWAY_STATIONS_BY_ZIP_SQL, ProfileInputs
 from zipscope.operators.amenities import FOOD_STORES_BY_ZIP_SQL
-from zipscope.session import table_dir
+from zipscope.session import reliable_checkpoint, table_dir
 from zipscope.sources.sinks import write_and_read
 
 SCORE_YEAR = 2019
@@ -41,8 +41,11 @@ class ForecastInputs(ProfileInputs):
 
     @cached_property
     def feature_panel(self) -> DataFrame:
-        return features.feature_panel(
-            self.labelled, self.raw("gdp_yearly"), self.raw("income_yearly"), self.food_counts, self.subway_counts
+        # One row per ZIP and year: small, and read by imputation, splits, training and scoring.
+        return reliable_checkpoint(
+            features.feature_panel(
+                self.labelled, self.raw("gdp_yearly"), self.raw("income_yearly"), self.food_counts, self.subway_counts
+            )
         )
 
     @cached_property

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipscope.operators import amenities, census, complaints, crime, geocode, health, housing, profile
-from zipscope.session import table_dir
+from zipscope.session import reliable_checkpoint, table_dir
 from zipscope.sources.sinks import write_and_read
 from zipscope.sources.tables import load_table
 
@@ -291,7 +291,8 @@ def county_profile_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def recommend_zips(spark: SparkSession, input_dir: str) -> DataFrame:
     """Top ten New York ZIPs for the default preference profile."""
-    return profile.recommend_zips(ProfileInputs(spark, input_dir).profile)
+    # The profile (one row per ZIP) is read twice: for the scaling bounds and for the ranking.
+    return profile.recommend_zips(reliable_checkpoint(ProfileInputs(spark, input_dir).profile))
 
 
 # SQL statements of what the published tables hold, written for DuckDB over

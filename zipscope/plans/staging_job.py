@@ -229,3 +229,14 @@ def approx_median_price_per_sqft_by_zip(spark: SparkSession, input_dir: str) ->
 def approx_distinct_properties_by_zip(spark: SparkSession, input_dir: str) -> DataFrame:
     """Approximate number of distinct properties (normalised addresses) sold per ZIP."""
     return housing.approx_distinct_properties(load_table(spark, input_dir, "property_sales"))
+
+
+def daily_noise_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """On-time noise requests per ZIP and creation day over the whole complaints table.
+
+    Same rule as the streaming job (a request more than three days behind the
+    newest earlier arrival is dropped), for backfilling or reprocessing history.
+    """
+    from zipscope.operators.noise import daily_noise_counts as counts
+
+    return counts(load_table(spark, input_dir, "complaints"))

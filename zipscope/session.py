@@ -76,3 +76,13 @@ def table_dir(spark: SparkSession, name: str, input_dir: str | None = None) -> s
     """Location of a published table inside the work folder, kept apart per input dataset."""
     scope = dataset_key(input_dir) if input_dir else "default"
     return f"{work_dir(spark)}/tables/{scope}/{name}"
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediates that several later steps read (the forecast
+    panel, the ZIP profile): they are computed once and survive lost executors.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
