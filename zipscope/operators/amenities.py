@@ -42,11 +42,17 @@ def station_routes(subway: DataFrame) -> DataFrame:
 
     Routes of all records are kept as written, repeats included, sorted by
     binary text order; a position whose records all lack routes gets NULL.
+    Records are first counted per distinct route value (combined map-side), so
+    a position with very many records gathers one entry per distinct value.
     """
-    routes = F.collect_list("daytime_routes")
-    return subway.groupBy("station_id", "station_lat", "station_lon").agg(
-        F.when(F.size(routes) > 0, F.array_join(F.array_sort(routes), " ")).alias("daytime_routes")
+    key = ["station_id", "station_lat", "station_lon"]
+    per_value = subway.groupBy(*key, "daytime_routes").agg(F.count(F.lit(1)).alias("n"))
+    values = F.array_sort(
+        F.filter(F.collect_list(F.struct("daytime_routes", "n")), lambda v: v["daytime_routes"].isNotNull())
     )
+    grouped = per_value.groupBy(*key).agg(values.alias("_values"))
+    repeated = F.flatten(F.transform("_values", lambda v: F.array_repeat(v["daytime_routes"], v["n"].cast("int"))))
+    return grouped.select(*key, F.when(F.size("_values") > 0, F.array_join(repeated, " ")).alias("daytime_routes"))
 
 
 SUBWAY_STATION_ROUTES_SQL = """

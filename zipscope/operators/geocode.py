@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from zipscope.functions.geo import EARTH_RADIUS_MILES, haversine_miles
 
 DEFAULT_RADIUS_MILES = 3.0
-# Candidate rows broadcast to every task at most; beyond it the join shuffles.
-MAX_BROADCAST_CANDIDATES = 200_000
+# Packed candidate entries (ZIP points times the cells they cover) broadcast to
+# every task at most; beyond it both sides shuffle on the cell key.
+MAX_BROADCAST_CANDIDATES = 2_000_000
 
 
 def _grid(radius_miles: float) -> tuple[float, int, float]:
@@ -101,13 +102,15 @@ def nearest_zip(
 
     ``centroids`` holds (zip_code, lat, lon). A point with a NULL coordinate or
     no candidate in reach gets NULL in both new columns. One output row per
-    input row. ``broadcast_candidates=None`` counts the candidate points (a
-    small dimension) and broadcasts them when at most ``MAX_BROADCAST_CANDIDATES``.
+    input row. ``broadcast_candidates=None`` measures the packed candidate
+    table (one small aggregate) and broadcasts it when it holds at most
+    ``MAX_BROADCAST_CANDIDATES`` entries.
     """
     height, n_lon, width = _grid(radius_miles)
     cells = candidate_cells(centroids, radius_miles)
     if broadcast_candidates is None:
-        broadcast_candidates = centroids.count() <= MAX_BROADCAST_CANDIDATES
+        entries = cells.agg(F.sum(F.size("candidates"))).first()[0] or 0
+        broadcast_candidates = entries <= MAX_BROADCAST_CANDIDATES
     if broadcast_candidates:
         cells = F.broadcast(cells)
     lat = F.col(lat_col)

@@ -2,9 +2,12 @@
 
 A request is late when its ``created_date`` is more than three days before the
 newest ``created_date`` among requests received strictly earlier. That running
-maximum is computed without one global sort: arrivals are bucketed by minute,
-each bucket's maximum is carried forward over the (short) list of buckets,
-and within a bucket a window ordered by arrival time adds the earlier rows.
+maximum is computed without one global sort: rows are first reduced to one
+row per distinct arrival time (combined map-side, so a burst of arrivals at
+one instant becomes one row), those are bucketed by minute, each bucket's
+maximum is carried forward over the short list of buckets, a window within
+each bucket adds the earlier arrival times, and the result joins back to the
+rows on their arrival time.
 """
 
 from __future__ import annotations
@@ -31,19 +34,26 @@ def prior_max_created(rows: DataFrame, carried: Column | None = None) -> DataFra
     ``carried`` is the maximum seen before these rows (for a stream, before
     this micro-batch).
     """
-    bucketed = rows.withColumn("_bucket", F.date_trunc(BUCKET, "received_at"))
-    per_bucket = bucketed.groupBy("_bucket").agg(F.max("created_date").alias("_bucket_max"))
+    instants = (
+        rows.groupBy("received_at")
+        .agg(F.max("created_date").alias("_at_max"))
+        .withColumn("_bucket", F.date_trunc(BUCKET, "received_at"))
+    )
+    per_bucket = instants.groupBy("_bucket").agg(F.max("_at_max").alias("_bucket_max"))
     # One row per minute of arrivals: a short list whatever the row count.
     before = per_bucket.select(
         "_bucket",
         F.max("_bucket_max").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
     )
-    within = Window.partitionBy("_bucket").orderBy(F.unix_micros("received_at")).rangeBetween(Window.unboundedPreceding, -1)
-    out = bucketed.join(before, "_bucket").withColumn(
-        "prior_max",
-        F.greatest(F.col("_before"), F.max("created_date").over(within), *([carried] if carried is not None else [])),
+    # Arrival times are distinct here, so the preceding rows are exactly the earlier instants.
+    within = Window.partitionBy("_bucket").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
+    prior = instants.join(before, "_bucket").select(
+        "received_at",
+        F.greatest(F.col("_before"), F.max("_at_max").over(within), *([carried] if carried is not None else [])).alias(
+            "prior_max"
+        ),
     )
-    return out.drop("_bucket", "_before")
+    return rows.join(prior, "received_at", "left")
 
 
 def kept_noise_rows(rows_with_prior: DataFrame) -> DataFrame:
