@@ -79,6 +79,18 @@ def candidate_cells(centroids: DataFrame, radius_miles: float = DEFAULT_RADIUS_M
     )
 
 
+def fits_broadcast(cells: DataFrame) -> bool:
+    """Whether a packed candidate table is small enough to copy to every task (one small aggregate)."""
+    entries = cells.agg(F.sum(F.size("candidates"))).first()[0] or 0
+    return entries <= MAX_BROADCAST_CANDIDATES
+
+
+def prepared_cells(centroids: DataFrame, radius_miles: float = DEFAULT_RADIUS_MILES) -> DataFrame:
+    """Candidate table for ``nearest_zip(cells=...)``, marked for broadcast when it fits."""
+    cells = candidate_cells(centroids, radius_miles)
+    return F.broadcast(cells) if fits_broadcast(cells) else cells
+
+
 def zip_points(zip_areas: DataFrame) -> DataFrame:
     """Candidate points of every ZIP, all states: (zip_code, lat, lon)."""
     return zip_areas.select(
@@ -97,6 +109,7 @@ def nearest_zip(
     zip_col: str = "zip_code",
     distance_col: str = "distance_miles",
     broadcast_candidates: bool | None = None,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """Add the nearest candidate ZIP within ``radius_miles`` and its distance to every point.
 
@@ -104,15 +117,17 @@ def nearest_zip(
     no candidate in reach gets NULL in both new columns. One output row per
     input row. ``broadcast_candidates=None`` measures the packed candidate
     table (one small aggregate) and broadcasts it when it holds at most
-    ``MAX_BROADCAST_CANDIDATES`` entries.
+    ``MAX_BROADCAST_CANDIDATES`` entries. ``cells`` may pass a candidate table
+    already built by ``candidate_cells`` for the same radius (and, when
+    broadcast, already sized), so several point sources share it.
     """
     height, n_lon, width = _grid(radius_miles)
-    cells = candidate_cells(centroids, radius_miles)
-    if broadcast_candidates is None:
-        entries = cells.agg(F.sum(F.size("candidates"))).first()[0] or 0
-        broadcast_candidates = entries <= MAX_BROADCAST_CANDIDATES
-    if broadcast_candidates:
-        cells = F.broadcast(cells)
+    if cells is None:
+        cells = candidate_cells(centroids, radius_miles)
+        if broadcast_candidates is None:
+            broadcast_candidates = fits_broadcast(cells)
+        if broadcast_candidates:
+            cells = F.broadcast(cells)
     lat = F.col(lat_col)
     lon = F.col(lon_col)
     keyed = points.withColumns(

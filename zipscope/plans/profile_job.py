@@ -40,6 +40,14 @@ class ProfileInputs:
     def zip_points(self) -> DataFrame:
         return geocode.zip_points(self.zip_areas)
 
+    @cached_property
+    def zip_cells(self) -> DataFrame:
+        return geocode.prepared_cells(self.zip_points)
+
+    def geocoded(self, points: DataFrame, lat: str = "latitude", lon: str = "longitude", zip_col: str = "zip_code") -> DataFrame:
+        """Nearest ZIP point within three miles, sharing one candidate table per job."""
+        return geocode.nearest_zip(points, self.zip_points, lat, lon, zip_col=zip_col, cells=self.zip_cells)
+
     @cached_property
     def spine(self) -> DataFrame:
         return census.state_zip_areas(self.zip_areas, self.state)
@@ -60,7 +68,7 @@ class ProfileInputs:
     @cached_property
     def bikes_geocoded(self) -> DataFrame:
         bikes = self.raw("bike_stations").select("station_id", "latitude", "longitude", "name", "region_id")
-        return geocode.nearest_zip(bikes, self.zip_points)
+        return self.geocoded(bikes)
 
     @cached_property
     def bike_counts(self) -> DataFrame:
@@ -72,7 +80,7 @@ class ProfileInputs:
 
     @cached_property
     def stations_geocoded(self) -> DataFrame:
-        return geocode.nearest_zip(self.station_routes, self.zip_points, "station_lat", "station_lon")
+        return self.geocoded(self.station_routes, "station_lat", "station_lon")
 
     @cached_property
     def subway_counts(self) -> DataFrame:
@@ -151,9 +159,10 @@ class ProfileInputs:
     # Profile
     @cached_property
     def profile(self) -> DataFrame:
-        return profile.zip_profile(
-            self.base, self.bike_counts, self.prices, self.crime, self.food_counts, self.complaint_scores
-        )
+        return self.profile_with(self.complaint_scores)
+
+    def profile_with(self, scores: DataFrame) -> DataFrame:
+        return profile.zip_profile(self.base, self.bike_counts, self.prices, self.crime, self.food_counts, scores)
 
 
 def _publish(spark: SparkSession, df: DataFrame, name: str, output_dir: str | None, input_dir: str) -> DataFrame:
@@ -271,11 +280,13 @@ def zip_amenity_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 def run_profile_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> dict[str, DataFrame]:
     """Publish the profile, subway, hospital and complaint tables; return them as stored."""
     src = ProfileInputs(spark, input_dir)
+    complaint = _publish(spark, src.complaint_scores, "complaint", output_dir, input_dir)
     return {
         "subway": _publish(spark, src.subway_routes, "subway", output_dir, input_dir),
-        "complaint": _publish(spark, src.complaint_scores, "complaint", output_dir, input_dir),
+        "complaint": complaint,
         "hospital": _publish(spark, src.hospital, "hospital", output_dir, input_dir),
-        "profile": _publish(spark, src.profile, "profile", output_dir, input_dir),
+        # Built from the stored complaint table rather than recomputing request state.
+        "profile": _publish(spark, src.profile_with(complaint), "profile", output_dir, input_dir),
     }
 
 

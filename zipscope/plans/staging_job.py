@@ -79,7 +79,7 @@ def complaint_zip_backfill(spark: SparkSession, input_dir: str) -> DataFrame:
     """Nearest ZIP point for current requests whose stated ZIP is missing or invalid."""
     src = ProfileInputs(spark, input_dir)
     missing = src.complaints_latest("incident_zip", "latitude", "longitude").where(zip5_text("incident_zip").isNull()).select("unique_key", "latitude", "longitude")
-    return geocode.nearest_zip(missing, src.zip_points).select("unique_key", "zip_code", "distance_miles")
+    return src.geocoded(missing).select("unique_key", "zip_code", "distance_miles")
 
 
 _LATEST_NO_ZIP_SQL = f"""
@@ -100,7 +100,7 @@ def food_store_zip_check(spark: SparkSession, input_dir: str) -> DataFrame:
     located = amenities.food_store_zips(src.food_stores).where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     ).select("license_number", F.col("zip_code").alias("stated_zip"), "latitude", "longitude")
-    nearest = geocode.nearest_zip(located, src.zip_points, zip_col="nearest_zip")
+    nearest = src.geocoded(located, zip_col="nearest_zip")
     return nearest.where(~F.col("stated_zip").eqNullSafe(F.col("nearest_zip"))).select(
         "license_number", "stated_zip", "nearest_zip", "distance_miles"
     )
@@ -123,8 +123,8 @@ WHERE s.stated_zip IS DISTINCT FROM n.zip_code
 def geocode_match_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Nearest-ZIP outcomes (matched, beyond the radius, no coordinates) per point source."""
     src = ProfileInputs(spark, input_dir)
-    stores = geocode.nearest_zip(src.food_stores.select("latitude", "longitude"), src.zip_points)
-    requests = geocode.nearest_zip(src.complaints_latest("latitude", "longitude").select("latitude", "longitude"), src.zip_points)
+    stores = src.geocoded(src.food_stores.select("latitude", "longitude"))
+    requests = src.geocoded(src.complaints_latest("latitude", "longitude").select("latitude", "longitude"))
     parts = [
         quality.geocode_outcomes("bike_stations", src.bikes_geocoded, "latitude", "longitude"),
         quality.geocode_outcomes("subway_stations", src.stations_geocoded, "station_lat", "station_lon"),
