@@ -10,9 +10,11 @@ with the same rows, which makes the outputs exactly-once.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +25,10 @@ from zipscope.operators import complaints, noise
 from zipscope.sources.schemas import schema_of
 from zipscope.sources.sinks import committed_versions, merge_latest, version_path
 
+# The per-request state function runs in Python workers; ship it by value so
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def arrivals(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Stream the Parquet arrival files of ``source_dir`` (oldest first) with the declared schema."""
