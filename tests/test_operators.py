@@ -271,3 +271,45 @@ def test_geocode_plan_has_no_cartesian_product_or_python(spark):
     pts = spark.createDataFrame([(1, 40.749, -74.00)], "id int, latitude double, longitude double")
     plan = geocode.nearest_zip(pts, cents)._jdf.queryExecution().executedPlan().toString()
     assert "Cartesian" not in plan and "NestedLoop" not in plan and "Python" not in plan
+
+
+def test_cleaning_helpers(spark):
+    from zipscope.operators import cleaning
+
+    df = spark.createDataFrame([("1", "2.5", "b"), ("x", None, "a")], "i string, d string, z string")
+    cast = cleaning.cast_columns(df, ["i", "d"], "double")
+    assert [tuple(r) for r in cast.collect()] == [(1.0, 2.5, "b"), (None, None, "a")]
+    assert cleaning.drop_incomplete(cast, ["i"]).count() == 1
+    other = spark.createDataFrame([("a", "3")], "z string, i string")
+    assert cleaning.union_years([df, other, other]).count() == 4
+    assert [r["z"] for r in cleaning.sort_by_zip(df, limit=1, zip_col="z").collect()] == ["a"]
+
+
+def test_separate_scores_and_crime_fan_out(spark):
+    counts = spark.createDataFrame([("10001", "Noise", 4), ("10002", "Street Condition", 5)],
+                                   "zip_code string, complaint_type string, requests bigint")
+    assert rows(complaints.noise_score(counts), "zip_code", "quiet_community") == [("10001", 0.25)]
+    assert rows(complaints.street_score(counts), "zip_code", "good_street_condition") == [("10002", 0.2)]
+    base = spark.createDataFrame([("10001",)], "zip_code string")
+    for c in ["income_level", "age_level", "family_percent_level", "state_code", "city", "county", "state_name"]:
+        base = base.withColumn(c, F.lit(None).cast("string"))
+    for c in ["area_land_meters", "internal_point_lat", "internal_point_lon", "population_density"]:
+        base = base.withColumn(c, F.lit(None).cast("double"))
+    crime_rows = spark.createDataFrame([("10001", 10.0), ("10001", 20.0), ("10001", None)], "zip_code string, crime_index double")
+    empty = spark.createDataFrame([], "zip_code string, citybike_station_num bigint, price_square_feet int, "
+                                      "food_store_num bigint, quiet_community double, good_street_condition double")
+    args = (base, empty, empty, crime_rows, empty, empty)
+    assert rows(profile.zip_profile(*args), "zip_code", "crime_index") == [("10001", 15.0)]
+    assert profile.zip_profile(*args, crime_rollup=None).count() == 3
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from zipscope.sources.tables import load_table
+
+    raw = load_table(spark, sf001, "complaints")
+    a = complaints.complaint_type_counts(complaints.latest_state(raw))
+    b = complaints.complaint_type_counts(complaints.latest_state(raw.repartition(13, "received_at")))
+    def keyed(df):
+        return sorted((r["zip_code"] or "", r["complaint_type"], r["requests"]) for r in df.collect())
+
+    assert keyed(a) == keyed(b)

@@ -17,6 +17,11 @@ def count_by_zip(df: DataFrame, name: str, zip_col: str = "zip_code") -> DataFra
     )
 
 
+def bike_station_extract(stations: DataFrame) -> DataFrame:
+    """The bike-station columns the jobs use: id, position, name and region."""
+    return stations.select("station_id", "latitude", "longitude", "name", "region_id")
+
+
 def food_store_zips(stores: DataFrame) -> DataFrame:
     """Stores with their stated ZIP normalised; four digits regain the leading zero."""
     return stores.withColumn("zip_code", zip5_text("zipcode", pad_four_digits=True))

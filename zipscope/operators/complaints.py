@@ -61,6 +61,24 @@ FROM ({COMPLAINTS_LATEST_STATE_SQL}) l GROUP BY ALL
 """
 
 
+def noise_score(type_counts: DataFrame) -> DataFrame:
+    """Per ZIP: requests of the five noise types and quiet_community = 1 / that count."""
+    return (
+        complaint_scores(type_counts)
+        .where(F.col("noise_count").isNotNull())
+        .select("zip_code", "noise_count", "quiet_community")
+    )
+
+
+def street_score(type_counts: DataFrame) -> DataFrame:
+    """Per ZIP: 'Street Condition' requests and good_street_condition = 1 / that count."""
+    return (
+        complaint_scores(type_counts)
+        .where(F.col("street_condition_count").isNotNull())
+        .select("zip_code", "street_condition_count", "good_street_condition")
+    )
+
+
 def complaint_scores(type_counts: DataFrame) -> DataFrame:
     """Noise and street-condition counts per ZIP and their reciprocal scores.
 

@@ -21,14 +21,21 @@ def zip_profile(
     food: DataFrame,
     scores: DataFrame,
     country: str = "United States",
+    crime_rollup: str | None = "avg",
 ) -> DataFrame:
     """One row per spine ZIP with every indicator left-attached; absent indicators stay NULL.
 
-    A ZIP in several precincts has several crime rows; they are averaged first
-    (NULLs ignored) so the profile keeps one row per ZIP. Every indicator is
-    already aggregated to one row per ZIP, so the joins are between ZIP-sized tables.
+    A ZIP in several precincts has several crime rows; with ``crime_rollup="avg"``
+    they are averaged first (NULLs ignored) so the profile keeps one row per ZIP.
+    ``crime_rollup=None`` keeps one profile row per crime row instead. Every
+    indicator is already aggregated per ZIP, so the joins are between ZIP-sized tables.
     """
-    crime_per_zip = crime.groupBy("zip_code").agg(F.avg("crime_index").alias("crime_index"))
+    if crime_rollup == "avg":
+        crime_per_zip = crime.groupBy("zip_code").agg(F.avg("crime_index").alias("crime_index"))
+    elif crime_rollup is None:
+        crime_per_zip = crime.select("zip_code", "crime_index")
+    else:
+        raise ValueError("crime_rollup must be 'avg' or None")
     return (
         base.join(bikes.select("zip_code", "citybike_station_num"), "zip_code", "left")
         .join(prices.select("zip_code", "price_square_feet"), "zip_code", "left")

@@ -67,8 +67,7 @@ class ProfileInputs:
     # Transit and stores
     @cached_property
     def bikes_geocoded(self) -> DataFrame:
-        bikes = self.raw("bike_stations").select("station_id", "latitude", "longitude", "name", "region_id")
-        return self.geocoded(bikes)
+        return self.geocoded(amenities.bike_station_extract(self.raw("bike_stations")))
 
     @cached_property
     def bike_counts(self) -> DataFrame:
