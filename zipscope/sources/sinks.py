@@ -1,10 +1,10 @@
 """Sinks: replaceable tables, partitioned staging, key-merged tables and JDBC.
 
-All writers are safe to rerun after a failure: a table write replaces the
-earlier content instead of appending to it, a partitioned write replaces only
-the partitions present in the run, and a merge builds a new version of the
-table from the previous committed version, so a repeated merge leaves the same
-rows behind.
+All writers are safe to rerun after a failure: a published table gets a new
+version folder and readers take the newest committed one, a partitioned write
+replaces only the partitions present in the run, and a merge builds a new
+version of the table from the previous committed version, so a repeated merge
+leaves the same rows behind.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 _VERSION = re.compile(r"^v(\d{10})$")
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
-    """Store a result for the next stage, replacing an earlier run by default."""
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
+    """Store a result for the next stage as Parquet or headered CSV; ``mode`` as in Spark's writer."""
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True)
@@ -26,9 +26,24 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
 
 
 def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` and return the stored table."""
-    write_table(df, path)
-    return spark.read.parquet(path)
+    """Publish ``df`` as the new content of the table at ``path`` and return the stored rows.
+
+    The rows go to a fresh version folder; the table is its newest committed
+    version, so readers never see a half-written table, a rerun after a stop
+    simply publishes again (no duplicates), and earlier runs' files are never
+    deleted.
+    """
+    target = version_path(path, _next_version(spark, path))
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest committed version of a published or merged table."""
+    table = read_merged(spark, path)
+    if table is None:
+        raise FileNotFoundError(f"no committed version under {path}")
+    return table
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -79,6 +94,15 @@ def version_path(path: str, version: int) -> str:
     return f"{path.rstrip('/')}/v{version:010d}"
 
 
+def _next_version(spark: SparkSession, path: str) -> int:
+    """One past every version folder present, committed or left behind by a stopped run."""
+    fs, jpath, _ = _hadoop_fs(spark, path)
+    if not fs.exists(jpath):
+        return 1
+    found = [int(m.group(1)) for st in fs.listStatus(jpath) if (m := _VERSION.match(st.getPath().getName()))]
+    return max(found, default=0) + 1
+
+
 def read_merged(spark: SparkSession, path: str) -> DataFrame | None:
     """The latest committed version of a merged table, or None before the first merge."""
     versions = committed_versions(spark, path)
@@ -108,7 +132,7 @@ def merge_latest(
     if base_version is None:
         base_version = versions[-1] if versions else None
     if version is None:
-        version = (versions[-1] + 1) if versions else 1
+        version = _next_version(spark, path)
     combined = updates
     if base_version is not None and base_version in versions:
         combined = spark.read.parquet(version_path(path, base_version)).unionByName(updates)

@@ -171,17 +171,17 @@ def start_daily_noise_counts(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         base = _base_version(spark, progress_path, batch_id)
-        prev_max = None
+        prev_max = None  # newest created_date so far, in epoch microseconds
         if base is not None:
-            prev_max = spark.read.parquet(version_path(progress_path, base)).first()["max_created"]
-        carried = F.lit(prev_max).cast("timestamp") if prev_max is not None else None
+            prev_max = spark.read.parquet(version_path(progress_path, base)).first()["max_created_us"]
+        carried = F.timestamp_micros(F.lit(prev_max)) if prev_max is not None else None
         kept = noise.kept_noise_rows(noise.prior_max_created(batch, carried))
         open_prev = read_version(spark, open_path, base)
         open_now = (kept if open_prev is None else open_prev.unionByName(kept)).distinct()
-        batch_max = batch.agg(F.max("created_date")).first()[0]
+        batch_max = batch.agg(F.max(F.unix_micros("created_date"))).first()[0]
         newest = max([t for t in (prev_max, batch_max) if t is not None], default=None)
         if newest is not None:
-            cutoff = F.lit(newest).cast("timestamp") - F.expr(f"INTERVAL {noise.LATENESS}")
+            cutoff = F.timestamp_micros(F.lit(newest)) - F.expr(f"INTERVAL {noise.LATENESS}")
             closed = F.col("day").cast("timestamp") + F.expr("INTERVAL 1 DAY") <= cutoff
         else:
             closed = F.lit(False)
@@ -200,7 +200,7 @@ def start_daily_noise_counts(
             version_path(open_path, batch_id + 1)
         )
         open_now.unpersist()
-        spark.createDataFrame([(newest,)], "max_created timestamp").write.mode("overwrite").parquet(
+        spark.createDataFrame([(newest,)], "max_created_us bigint").write.mode("overwrite").parquet(
             version_path(progress_path, batch_id + 1)
         )
 
