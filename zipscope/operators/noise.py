@@ -4,9 +4,8 @@ A request is late when its ``created_date`` is more than three days before the
 newest ``created_date`` among requests received strictly earlier. That running
 maximum is computed without one global sort: rows are first reduced to one
 row per distinct arrival time (combined map-side, so a burst of arrivals at
-one instant becomes one row), those are bucketed by minute, each bucket's
-maximum is carried forward over the short list of buckets, a window within
-each bucket adds the earlier arrival times, and the result joins back to the
+one instant becomes one row), maxima are carried forward over days, minutes
+within a day and instants within a minute, and the result joins back to the
 rows on their arrival time.
 """
 
@@ -20,7 +19,6 @@ from zipscope.operators.complaints import NOISE_TYPES
 from zipscope.operators.housing import zip_rule_sql
 
 LATENESS = "3 days"
-BUCKET = "minute"
 
 
 def utc_day(ts: Column) -> Column:
@@ -32,27 +30,39 @@ def prior_max_created(rows: DataFrame, carried: Column | None = None) -> DataFra
     """Add ``prior_max``: the greatest created_date among rows received strictly earlier.
 
     ``carried`` is the maximum seen before these rows (for a stream, before
-    this micro-batch).
+    this micro-batch). Running maxima are taken level by level: over days
+    (the only window without a partition, one row per day of arrivals), over
+    minutes within a day, and over arrival instants within a minute.
     """
     instants = (
         rows.groupBy("received_at")
         .agg(F.max("created_date").alias("_at_max"))
-        .withColumn("_bucket", F.date_trunc(BUCKET, "received_at"))
+        .withColumns({"_minute": F.date_trunc("minute", "received_at"), "_day": F.date_trunc("day", "received_at")})
     )
-    per_bucket = instants.groupBy("_bucket").agg(F.max("_at_max").alias("_bucket_max"))
-    # One row per minute of arrivals: a short list whatever the row count.
-    before = per_bucket.select(
-        "_bucket",
-        F.max("_bucket_max").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+    minutes = instants.groupBy("_day", "_minute").agg(F.max("_at_max").alias("_minute_max"))
+    days = minutes.groupBy("_day").agg(F.max("_minute_max").alias("_day_max"))
+    earlier = Window.unboundedPreceding
+    before_day = days.select(
+        "_day", F.max("_day_max").over(Window.orderBy("_day").rowsBetween(earlier, -1)).alias("_before_day")
     )
-    # Arrival times are distinct here, so the preceding rows are exactly the earlier instants.
-    within = Window.partitionBy("_bucket").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
-    prior = instants.join(before, "_bucket").select(
-        "received_at",
-        F.greatest(F.col("_before"), F.max("_at_max").over(within), *([carried] if carried is not None else [])).alias(
-            "prior_max"
+    before_minute = minutes.select(
+        "_minute",
+        F.max("_minute_max").over(Window.partitionBy("_day").orderBy("_minute").rowsBetween(earlier, -1)).alias(
+            "_before_minute"
         ),
     )
+    # Arrival times are distinct here, so the preceding rows are exactly the earlier instants.
+    before_instant = F.max("_at_max").over(Window.partitionBy("_minute").orderBy("received_at").rowsBetween(earlier, -1))
+    prior = (
+        instants.join(before_day, "_day")
+        .join(before_minute, "_minute")
+        .select(
+            "received_at",
+            F.greatest(
+                F.col("_before_day"), F.col("_before_minute"), before_instant, *([carried] if carried is not None else [])
+            ).alias("prior_max"),
+        )
+    )
     return rows.join(prior, "received_at", "left")
 
 
