@@ -106,3 +106,23 @@ def test_approx_distinct_properties_within_five_percent(spark, sf001):
     assert set(approx) == set(exact)
     good = sum(1 for z in exact if abs(approx[z] - exact[z]) <= 0.05 * exact[z])
     assert good >= 0.95 * len(exact)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_census_bands_scan_the_census_once(spark, sf0001):
+    plan = _plan(profile_job.ProfileInputs(spark, sf0001).levels)
+    assert plan.count("FileScan parquet") == 1
+
+
+def test_request_counts_never_read_the_long_text_columns(spark, sf0001):
+    plan = _plan(profile_job.ProfileInputs(spark, sf0001).complaint_counts)
+    assert "resolution_description" not in plan and "incident_address" not in plan
+    assert "Python" not in plan
+
+
+def test_profile_joins_are_not_cartesian(spark, sf0001):
+    plan = _plan(profile_job.ProfileInputs(spark, sf0001).profile)
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
