@@ -313,3 +313,46 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         return sorted((r["zip_code"] or "", r["complaint_type"], r["requests"]) for r in df.collect())
 
     assert keyed(a) == keyed(b)
+
+
+def _zip_rule(value, pad):
+    import re
+
+    if value is None:
+        return None
+    t = value.strip(" ")
+    if re.fullmatch(r"[0-9]{5}(-[0-9]{4})?", t):
+        return t[:5]
+    if pad and re.fullmatch(r"[0-9]{4}", t):
+        return "0" + t
+    return None
+
+
+def _number_rule(value):
+    import re
+
+    if value is None:
+        return None
+    t = value.strip(" ").replace(",", "")
+    return float(t) if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", t) else None
+
+
+def test_text_rules_equal_a_plain_python_rule(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    chars = st.sampled_from(list("0123456789- ,.ab"))
+    values = st.lists(st.one_of(st.none(), st.text(chars, max_size=11)), min_size=50, max_size=200)
+
+    @settings(max_examples=5, deadline=None)
+    @given(values)
+    def check(batch):
+        df = spark.createDataFrame([(v,) for v in batch], "s string")
+        got = df.select(
+            zip5_text("s").alias("a"), zip5_text("s", pad_four_digits=True).alias("b"), parse_numeric_text("s").alias("n")
+        ).collect()
+        for v, r in zip(batch, got):
+            assert (r["a"], r["b"]) == (_zip_rule(v, False), _zip_rule(v, True)), v
+            assert r["n"] == _number_rule(v), v
+
+    check()

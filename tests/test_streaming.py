@@ -4,7 +4,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from zipscope.operators import complaints, noise
 from zipscope.sources.schemas import schema_of

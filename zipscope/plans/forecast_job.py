@@ -159,8 +159,8 @@ def forecast_regression_metrics(spark: SparkSession, input_dir: str) -> DataFram
     return ForecastInputs(spark, input_dir).test_metrics()
 
 
-def forecast_reference_split_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Metrics when training on the latest labelled year and testing on earlier years."""
+def latest_year_split_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Metrics when the forest is tuned on the latest labelled year and tested on the earlier years."""
     return ForecastInputs(spark, input_dir).test_metrics(train_on="latest")
 
 

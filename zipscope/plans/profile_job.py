@@ -12,7 +12,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zipscope.operators import amenities, census, complaints, crime, geocode, health, housing, profile
 from zipscope.session import reliable_checkpoint, table_dir
