@@ -63,3 +63,17 @@ def test_forecast_rows_have_complete_features_and_growth(spark, split, tuned):
         if r["price_square_feet"]:
             expected = (r["prediction"] - r["price_square_feet"]) * 100 / r["price_square_feet"]
             assert math.isclose(r["price_growth_rate"], expected)
+
+
+def test_forecast_job_publishes_report_and_timeline(spark, sf0001, scratch):
+    from zipscope.plans.forecast_job import run_forecast_job
+
+    out = run_forecast_job(spark, sf0001, scratch)
+    m = out["metrics"].first()
+    assert m["rmse"] is None or m["rmse"] >= 0
+    assert out["importances"].count() == len(FEATURE_COLUMNS)
+    timeline = out["timeline"]
+    assert timeline.columns == ["zip_code", "sale_year", "price_square_feet", "price_growth_rate"]
+    assert timeline.count() == timeline.select("zip_code", "sale_year").distinct().count()
+    again = run_forecast_job(spark, sf0001, scratch)["timeline"]
+    assert again.count() == timeline.count()

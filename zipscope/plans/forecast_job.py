@@ -182,12 +182,34 @@ def forecast_next_year_prices(spark: SparkSession, input_dir: str) -> DataFrame:
     return ForecastInputs(spark, input_dir).forecast
 
 
-def price_forecast_timeline(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Whole forecast job: price history plus the next-year forecast, written as the timeline table."""
+def run_forecast_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> dict[str, DataFrame]:
+    """Whole forecast job: tune and refit the forest (fixed seed), report, forecast, publish.
+
+    Publishes the price timeline (history plus the next-year forecast) and a
+    report of the test-year RMSE and R-squared, the winning settings and the
+    feature importances; returns them as stored.
+    """
     src = ForecastInputs(spark, input_dir)
-    timeline = forecast.price_timeline(src.panel, src.forecast, FORECAST_YEAR)
-    path = f"{output_dir.rstrip('/')}/price_timeline" if output_dir else table_dir(spark, "price_timeline", input_dir)
-    return write_and_read(spark, timeline, path)
+
+    def path(name: str) -> str:
+        return f"{output_dir.rstrip('/')}/{name}" if output_dir else table_dir(spark, name, input_dir)
+
+    tuned = src.tuned()
+    metrics = src.test_metrics().select(
+        F.lit(tuned.num_trees).alias("num_trees"), F.lit(tuned.max_depth).alias("max_depth"), "n_test", "rmse", "r2"
+    )
+    return {
+        "metrics": write_and_read(spark, metrics, path("forecast_metrics")),
+        "importances": write_and_read(
+            spark, spark.createDataFrame(tuned.importances(), "feature string, importance double"), path("forecast_importances")
+        ),
+        "timeline": write_and_read(spark, forecast.price_timeline(src.panel, src.forecast, FORECAST_YEAR), path("price_timeline")),
+    }
+
+
+def price_forecast_timeline(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Whole forecast job; returns the stored price timeline table."""
+    return run_forecast_job(spark, input_dir, output_dir)["timeline"]
 
 
 # What the panel tables hold, as DuckDB statements over the raw tables.
