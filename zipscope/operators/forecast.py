@@ -9,13 +9,14 @@ rather than a random split for the same reason.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,31 +100,46 @@ def tune_forest(
     trees: tuple[int, ...] = TREE_COUNTS,
     depths: tuple[int, ...] = TREE_DEPTHS,
     folds: int = 3,
-    parallelism: int = 9,
+    parallelism: int | None = None,
 ) -> FittedForest:
-    """Cross-validated search over tree count and depth by RMSE, then refit on all training rows."""
+    """Cross-validated search over tree count and depth by RMSE, then refit on all training rows.
+
+    Folds come from a hash of (ZIP, year). Every (setting, fold) fit is
+    submitted at once (``parallelism`` concurrent Spark jobs, all of them by
+    default) over cached fold splits: the panel is small, so single fits are
+    short and mostly wait on scheduling, and running folds one after another
+    would triple the wall time. Metrics equal a sequential cross-validation.
+    """
     train, means = _prepared_train(train_rows)
     train = train.withColumn("fold", F.pmod(F.xxhash64("zip_code", "sale_year"), F.lit(folds)).cast("int"))
     pipeline, forest = _pipeline(seed)
     grid = ParamGridBuilder().addGrid(forest.numTrees, list(trees)).addGrid(forest.maxDepth, list(depths)).build()
-    cv = CrossValidator(
-        estimator=pipeline,
-        estimatorParamMaps=grid,
-        evaluator=RegressionEvaluator(metricName="rmse", labelCol="label", predictionCol="prediction"),
-        numFolds=folds,
-        foldCol="fold",
-        seed=seed,
-        parallelism=parallelism,
+    evaluator = RegressionEvaluator(metricName="rmse", labelCol="label", predictionCol="prediction")
+    splits = [
+        (train.where(F.col("fold") != f).persist(), train.where(F.col("fold") == f).persist()) for f in range(folds)
+    ]
+
+    def fold_rmse(job: tuple[int, int]) -> tuple[int, float]:
+        setting, fold = job
+        fit_rows, held_out = splits[fold]
+        return setting, evaluator.evaluate(pipeline.fit(fit_rows, grid[setting]).transform(held_out))
+
+    # Largest forests first, so the longest fits start early.
+    jobs = sorted(
+        ((i, f) for f in range(folds) for i in range(len(grid))),
+        key=lambda j: -grid[j[0]][forest.numTrees] * grid[j[0]][forest.maxDepth],
     )
-    cv_model: CrossValidatorModel = cv.fit(train)
+    with ThreadPoolExecutor(max_workers=parallelism or len(jobs)) as pool:
+        results = list(pool.map(fold_rmse, jobs))
+    for fit_rows, held_out in splits:
+        fit_rows.unpersist()
+        held_out.unpersist()
+    avg = [sum(m for i, m in results if i == setting) / folds for setting in range(len(grid))]
+    best = min(range(len(grid)), key=lambda i: avg[i])
+    model = pipeline.fit(train, grid[best])
     train.unpersist()
-    metrics = [
-        (int(pm[forest.numTrees]), int(pm[forest.maxDepth]), float(m))
-        for pm, m in zip(grid, cv_model.avgMetrics)
-    ]
-    best = cv_model.bestModel
-    best_forest = best.stages[-1]
-    return FittedForest(best, means, int(best_forest.getNumTrees), int(best_forest.getMaxDepth()), metrics)
+    metrics = [(int(pm[forest.numTrees]), int(pm[forest.maxDepth]), float(m)) for pm, m in zip(grid, avg)]
+    return FittedForest(model, means, int(grid[best][forest.numTrees]), int(grid[best][forest.maxDepth]), metrics)
 
 
 def regression_metrics(predictions: DataFrame) -> DataFrame:
