@@ -114,11 +114,12 @@ def _request_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
 def start_complaint_scores(
     spark: SparkSession, stream: DataFrame, counts_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep (ZIP, complaint type) request counts current; scores derive from them.
+    """Keep (ZIP, complaint type) request counts and the ZIP scores current.
 
     The newest version of each request lives in the streaming state store,
     partitioned by request key; each micro-batch only emits the count changes
-    of requests that moved, and those are added to the small counts table.
+    of requests that moved, adds them to the small counts table and rewrites
+    the scores table (one row per ZIP) from it, under ``<counts_path>/scores``.
     """
     versions = stream.select(
         "unique_key",
@@ -140,14 +141,19 @@ def start_complaint_scores(
             .where(F.col("requests") != 0)
         )
         totals.write.mode("overwrite").parquet(version_path(counts_path, batch_id + 1))
+        stored = spark.read.parquet(version_path(counts_path, batch_id + 1))
+        complaints.complaint_scores(stored).write.mode("overwrite").parquet(
+            version_path(f"{counts_path}/scores", batch_id + 1)
+        )
 
     return _run(deltas, apply, checkpoint, "complaint_scores", available_now)
 
 
 def current_scores(spark: SparkSession, counts_path: str) -> DataFrame:
-    versions = committed_versions(spark, counts_path)
-    counts = spark.read.parquet(version_path(counts_path, versions[-1]))
-    return complaints.complaint_scores(counts)
+    """The scores table as of the last committed micro-batch."""
+    scores_path = f"{counts_path}/scores"
+    versions = committed_versions(spark, scores_path)
+    return spark.read.parquet(version_path(scores_path, versions[-1]))
 
 
 # Daily noise counts -------------------------------------------------------------------
