@@ -126,3 +126,15 @@ def test_request_counts_never_read_the_long_text_columns(spark, sf0001):
 def test_profile_joins_are_not_cartesian(spark, sf0001):
     plan = _plan(profile_job.ProfileInputs(spark, sf0001).profile)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_csv_export_round_trip(spark, scratch):
+    from zipscope.sources.sinks import write_table
+
+    df = spark.createDataFrame([("10001", 5, 1.5), ("00501", None, None)], "zip_code string, n bigint, x double")
+    path = os.path.join(scratch, "export_csv")
+    write_table(df, path, fmt="csv")
+    back = csv_scan(spark, path, "zip_code string, n bigint, x double")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+    with pytest.raises(Exception):
+        write_table(df, path, fmt="csv")
