@@ -16,7 +16,7 @@ from zipscope.plans.profile_job import ProfileInputs
 from zipscope.session import table_dir
 from zipscope.sources.schemas import RAW_SCHEMAS, RAW_TABLES, schema_of
 from zipscope.sources.sinks import merge_latest, overwrite_partitions, write_and_read
-from zipscope.sources.tables import load_table
+from zipscope.sources.tables import load_table, table_path
 
 
 def _path(spark: SparkSession, name: str, output_dir: str | None, input_dir: str) -> str:
@@ -206,8 +206,8 @@ GROUP BY source
 
 
 def raw_null_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Null share of every column of the twelve raw input tables."""
-    return quality.null_audit({n: load_table(spark, input_dir, n) for n in RAW_TABLES})
+    """Null share of every column of the twelve raw input tables, as stored (extra columns included)."""
+    return quality.null_audit({n: spark.read.parquet(table_path(input_dir, n)) for n in RAW_TABLES})
 
 
 RAW_NULL_AUDIT_SQL = " UNION ALL ".join(
