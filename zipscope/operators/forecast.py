@@ -104,20 +104,26 @@ def tune_forest(
 ) -> FittedForest:
     """Cross-validated search over tree count and depth by RMSE, then refit on all training rows.
 
-    Folds come from a hash of (ZIP, year). Every (setting, fold) fit is
-    submitted at once (``parallelism`` concurrent Spark jobs, all of them by
-    default) over cached fold splits: the panel is small, so single fits are
-    short and mostly wait on scheduling, and running folds one after another
-    would triple the wall time. Metrics equal a sequential cross-validation.
+    Folds come from a hash of (ZIP, year); a fold left empty (tiny inputs) is
+    not scored, and settings are compared over the scored folds. Every
+    (setting, fold) fit is submitted at once (``parallelism`` concurrent Spark
+    jobs, all of them by default) over cached fold splits: the panel is small,
+    so single fits are short and mostly wait on scheduling, and running folds
+    one after another would triple the wall time. Metrics equal a sequential
+    cross-validation.
     """
     train, means = _prepared_train(train_rows)
     train = train.withColumn("fold", F.pmod(F.xxhash64("zip_code", "sale_year"), F.lit(folds)).cast("int"))
     pipeline, forest = _pipeline(seed)
     grid = ParamGridBuilder().addGrid(forest.numTrees, list(trees)).addGrid(forest.maxDepth, list(depths)).build()
     evaluator = RegressionEvaluator(metricName="rmse", labelCol="label", predictionCol="prediction")
-    splits = [
-        (train.where(F.col("fold") != f).persist(), train.where(F.col("fold") == f).persist()) for f in range(folds)
-    ]
+    sizes = {r["fold"]: r["n"] for r in train.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(sizes.values())
+    if total == 0:
+        raise ValueError("no training rows to fit the forest on")
+    # A fold is scored only when it has rows both to fit on and to hold out.
+    usable = [f for f in range(folds) if 0 < sizes.get(f, 0) < total]
+    splits = {f: (train.where(F.col("fold") != f).persist(), train.where(F.col("fold") == f).persist()) for f in usable}
 
     def fold_rmse(job: tuple[int, int]) -> tuple[int, float]:
         setting, fold = job
@@ -126,19 +132,23 @@ def tune_forest(
 
     # Largest forests first, so the longest fits start early.
     jobs = sorted(
-        ((i, f) for f in range(folds) for i in range(len(grid))),
+        ((i, f) for f in usable for i in range(len(grid))),
         key=lambda j: -grid[j[0]][forest.numTrees] * grid[j[0]][forest.maxDepth],
     )
-    with ThreadPoolExecutor(max_workers=parallelism or len(jobs)) as pool:
+    with ThreadPoolExecutor(max_workers=parallelism or max(1, len(jobs))) as pool:
         results = list(pool.map(fold_rmse, jobs))
-    for fit_rows, held_out in splits:
+    for fit_rows, held_out in splits.values():
         fit_rows.unpersist()
         held_out.unpersist()
-    avg = [sum(m for i, m in results if i == setting) / folds for setting in range(len(grid))]
-    best = min(range(len(grid)), key=lambda i: avg[i])
+    avg = [
+        sum(m for i, m in results if i == setting) / len(usable) if usable else None for setting in range(len(grid))
+    ]
+    best = min(range(len(grid)), key=lambda i: (avg[i] is None, avg[i] or 0.0))
     model = pipeline.fit(train, grid[best])
     train.unpersist()
-    metrics = [(int(pm[forest.numTrees]), int(pm[forest.maxDepth]), float(m)) for pm, m in zip(grid, avg)]
+    metrics = [
+        (int(pm[forest.numTrees]), int(pm[forest.maxDepth]), None if m is None else float(m)) for pm, m in zip(grid, avg)
+    ]
     return FittedForest(model, means, int(grid[best][forest.numTrees]), int(grid[best][forest.maxDepth]), metrics)
 
 
