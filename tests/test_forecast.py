@@ -77,3 +77,13 @@ def test_forecast_job_publishes_report_and_timeline(spark, sf0001, scratch):
     assert timeline.count() == timeline.select("zip_code", "sale_year").distinct().count()
     again = run_forecast_job(spark, sf0001, scratch)["timeline"]
     assert again.count() == timeline.count()
+
+
+def test_search_skips_an_empty_fold(spark, sf0001):
+    src = ForecastInputs(spark, sf0001)
+    train = src.train_test("latest").where(F.col("split") == "train")
+    folds = {r[0] for r in train.select(F.pmod(F.xxhash64("zip_code", "sale_year"), F.lit(3))).collect()}
+    tuned = forecast.tune_forest(train, trees=(5,), depths=(3, 4))
+    assert len(tuned.cv_metrics) == 2
+    if len(folds) > 1:
+        assert all(m is not None and m >= 0 for _, _, m in tuned.cv_metrics)
