@@ -26,9 +26,13 @@ class ProfileInputs:
         self.spark = spark
         self.input_dir = input_dir
         self.state = state
+        self._raw: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
-        return load_table(self.spark, self.input_dir, name)
+        """A raw table with its declared schema (checked once per job)."""
+        if name not in self._raw:
+            self._raw[name] = load_table(self.spark, self.input_dir, name)
+        return self._raw[name]
 
     # ZIP spine and census
     @cached_property
