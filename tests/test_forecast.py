@@ -87,3 +87,17 @@ def test_search_skips_an_empty_fold(spark, sf0001):
     assert len(tuned.cv_metrics) == 2
     if len(folds) > 1:
         assert all(m is not None and m >= 0 for _, _, m in tuned.cv_metrics)
+
+
+def test_regression_metrics_match_the_formulas(spark):
+    rows = [(1.0, 2.0), (2.0, 2.0), (3.0, 5.0), (6.0, 3.0)]
+    preds = spark.createDataFrame(rows, "label double, prediction double")
+    m = forecast.regression_metrics(preds).first()
+    sse = sum((p - l) ** 2 for l, p in rows)
+    mean = sum(l for l, _ in rows) / len(rows)
+    sst = sum((l - mean) ** 2 for l, _ in rows)
+    assert m["n_test"] == 4
+    assert math.isclose(m["rmse"], math.sqrt(sse / 4))
+    assert math.isclose(m["r2"], 1 - sse / sst)
+    flat = spark.createDataFrame([(2.0, 2.0), (2.0, 3.0)], "label double, prediction double")
+    assert forecast.regression_metrics(flat).first()["r2"] is None
