@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from zipscope.plans import profile_job, staging_job
-from zipscope.sources.sinks import committed_versions, merge_latest, read_merged
+from zipscope.sources.sinks import committed_versions, merge_latest, read_current
 from zipscope.sources.tables import SchemaMismatch, csv_scan, load_table
 
 
@@ -61,11 +61,17 @@ def test_merge_is_idempotent_and_keeps_newest(spark, scratch):
     merge_latest(spark, spark.createDataFrame([(1, "Open", 1), (2, "Open", 1)], schema), target, "unique_key", "received_at")
     update = spark.createDataFrame([(1, "Closed", 2), (3, "Open", 2), (2, "Stale", 0)], schema)
     merge_latest(spark, update, target, "unique_key", "received_at")
-    once = sorted(tuple(r) for r in read_merged(spark, target).collect())
-    merge_latest(spark, update, target, "unique_key", "received_at")
-    twice = sorted(tuple(r) for r in read_merged(spark, target).select("unique_key", "status", "received_at").collect())
-    assert once == twice == [(1, "Closed", 2), (2, "Open", 1), (3, "Open", 2)]
-    assert committed_versions(spark, target) == [1, 2, 3]
+
+    def current():
+        return sorted(tuple(r) for r in read_current(spark, target, "unique_key", "received_at").select("unique_key", "status", "received_at").collect())
+
+    once = current()
+    for _ in range(8):  # crosses a compaction into a full version
+        merge_latest(spark, update, target, "unique_key", "received_at")
+    assert once == current() == [(1, "Closed", 2), (2, "Open", 1), (3, "Open", 2)]
+    assert committed_versions(spark, target) == list(range(1, 11))
+    kinds = sorted(os.listdir(target))
+    assert "v0000000001" in kinds and "d0000000002" in kinds and "v0000000008" in kinds
 
 
 def test_quarantine_reasons_in_order(spark, sf001):

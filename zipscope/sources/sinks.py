@@ -14,7 +14,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"^v(\d{10})$")
+_VERSION = re.compile(r"^([vd])(\d{10})$")
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
@@ -77,38 +77,75 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers under a merged table whose writes completed."""
+def _version_folders(spark: SparkSession, path: str, committed: bool) -> dict[int, str]:
+    """Version number -> kind ('v' full version, 'd' delta) of the folders under a table."""
     fs, jpath, jvm = _hadoop_fs(spark, path)
     if not fs.exists(jpath):
-        return []
-    versions = []
+        return {}
+    found = {}
     for status in fs.listStatus(jpath):
         match = _VERSION.match(status.getPath().getName())
-        if match and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(match.group(1)))
-    return sorted(versions)
+        if match and (not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
+            found[int(match.group(2))] = match.group(1)
+    return found
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Version numbers under a table whose writes completed (full versions and deltas)."""
+    return sorted(_version_folders(spark, path, committed=True))
 
 
 def version_path(path: str, version: int) -> str:
     return f"{path.rstrip('/')}/v{version:010d}"
 
 
+def delta_path(path: str, version: int) -> str:
+    return f"{path.rstrip('/')}/d{version:010d}"
+
+
 def _next_version(spark: SparkSession, path: str) -> int:
     """One past every version folder present, committed or left behind by a stopped run."""
-    fs, jpath, _ = _hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        return 1
-    found = [int(m.group(1)) for st in fs.listStatus(jpath) if (m := _VERSION.match(st.getPath().getName()))]
-    return max(found, default=0) + 1
+    return max(_version_folders(spark, path, committed=False), default=0) + 1
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame | None:
-    """The latest committed version of a merged table, or None before the first merge."""
-    versions = committed_versions(spark, path)
-    if not versions:
+    """The latest committed full version of a table, or None before the first write."""
+    full = [n for n, kind in _version_folders(spark, path, committed=True).items() if kind == "v"]
+    if not full:
         return None
-    return spark.read.parquet(version_path(path, versions[-1]))
+    return spark.read.parquet(version_path(path, max(full)))
+
+
+def newest_per_key(rows: DataFrame, key: str, order_col: str) -> DataFrame:
+    """The row with the greatest ``order_col`` per key (equal key and order value are copies)."""
+    others = [c for c in rows.columns if c != key]
+    return rows.groupBy(key).agg(F.max_by(F.struct(*others), order_col).alias("_row")).select(key, "_row.*")
+
+
+def read_current(
+    spark: SparkSession, path: str, key: str, order_col: str, upto: int | None = None
+) -> DataFrame | None:
+    """A merged table as of version ``upto`` (default: the newest committed one).
+
+    The content is the newest row per key over the last full version and the
+    deltas committed after it; None before the first merge.
+    """
+    folders = _version_folders(spark, path, committed=True)
+    if upto is not None:
+        folders = {n: k for n, k in folders.items() if n <= upto}
+    if not folders:
+        return None
+    full = max((n for n, k in folders.items() if k == "v"), default=None)
+    deltas = sorted(n for n, k in folders.items() if k == "d" and (full is None or n > full))
+    parts = ([spark.read.parquet(version_path(path, full))] if full is not None else []) + [
+        spark.read.parquet(delta_path(path, n)) for n in deltas
+    ]
+    if len(parts) == 1 and not deltas:
+        return parts[0]
+    combined = parts[0]
+    for p in parts[1:]:
+        combined = combined.unionByName(p)
+    return newest_per_key(combined, key, order_col)
 
 
 def merge_latest(
@@ -119,29 +156,28 @@ def merge_latest(
     order_col: str,
     version: int | None = None,
     base_version: int | None = None,
+    compact_every: int = 8,
 ) -> DataFrame:
     """Upsert ``updates`` into the table at ``path``, keeping the newest row per key.
 
-    The new version holds, for every key in the old version or in ``updates``,
-    the row with the greatest ``order_col`` (rows equal in key and order column
-    are copies). It is written to a fresh version folder, so readers never see a
-    half-written table and a retried merge rewrites the same version. Applying
-    the same updates again yields the same rows.
+    Merge on read: a merge writes only the newest row per key of ``updates``
+    as a delta version, so its cost follows the batch, not the table; every
+    ``compact_every``-th version (and the first) is instead a full version,
+    the newest row per key over the previous state and the updates, which
+    bounds the deltas a reader combines. Versions go to fresh folders, so
+    readers never see half-written data and a retried merge rewrites the same
+    version. Applying the same updates again leaves the same rows.
     """
     versions = committed_versions(spark, path)
     if base_version is None:
         base_version = versions[-1] if versions else None
     if version is None:
         version = _next_version(spark, path)
-    combined = updates
-    if base_version is not None and base_version in versions:
-        combined = spark.read.parquet(version_path(path, base_version)).unionByName(updates)
-    others = [c for c in combined.columns if c != key]
-    merged = (
-        combined.groupBy(key)
-        .agg(F.max_by(F.struct(*others), order_col).alias("_row"))
-        .select(key, "_row.*")
-    )
-    target = version_path(path, version)
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    fresh = newest_per_key(updates, key, order_col)
+    current = read_current(spark, path, key, order_col, upto=base_version) if base_version is not None else None
+    if current is None or version % compact_every == 0:
+        merged = fresh if current is None else newest_per_key(current.unionByName(fresh), key, order_col)
+        merged.write.mode("overwrite").parquet(version_path(path, version))
+    else:
+        fresh.write.mode("overwrite").parquet(delta_path(path, version))
+    return read_current(spark, path, key, order_col, upto=version)

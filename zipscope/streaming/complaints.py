@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from zipscope.functions.zips import zip5_text
 from zipscope.operators import complaints, noise
 from zipscope.sources.schemas import schema_of
-from zipscope.sources.sinks import committed_versions, merge_latest, version_path
+from zipscope.sources.sinks import committed_versions, merge_latest, read_current, version_path
 
 # The per-request state function runs in Python workers; ship it by value so
 # executors need not have this package installed.
@@ -78,10 +78,11 @@ def start_latest_state(
 
 
 def current_state(spark: SparkSession, target: str) -> DataFrame:
-    versions = committed_versions(spark, target)
-    if not versions:
+    """The current-state table as of the last committed micro-batch."""
+    state = read_current(spark, target, "unique_key", "received_at")
+    if state is None:
         raise FileNotFoundError(f"no committed version under {target}")
-    return spark.read.parquet(version_path(target, versions[-1])).select(*complaints.COMPLAINT_COLUMNS)
+    return state.select(*complaints.COMPLAINT_COLUMNS)
 
 
 # ZIP scores ---------------------------------------------------------------------------
