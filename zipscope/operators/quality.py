@@ -43,9 +43,23 @@ def null_audit(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def column_null_fractions(df: DataFrame) -> DataFrame:
-    """(column_name, missing_fraction) over one table; NULL fractions when it has no rows."""
-    audit = null_audit({"t": df})
-    return audit.select("column_name", F.col("null_fraction").alias("missing_fraction"))
+    """(column_name, missing_fraction = 1 - non-NULL values / rows) per column; NULL when there are no rows."""
+    counts = df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count(F.col(f"`{c}`")).alias(f"_n{i}") for i, c in enumerate(df.columns)],
+    )
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                (F.lit(1.0) - F.try_divide(F.col(f"_n{i}").cast("double"), F.col("_rows").cast("double"))).alias(
+                    "missing_fraction"
+                ),
+            )
+            for i, c in enumerate(df.columns)
+        ]
+    )
+    return counts.select(F.inline(entries))
 
 
 # Where ZIP codes live in the raw tables; text columns and integer columns.

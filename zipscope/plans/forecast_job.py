@@ -238,7 +238,7 @@ LEFT JOIN sub ON sub.zip_code = l.zip_code
 """
 
 FEATURE_NULL_FRACTIONS_SQL = " UNION ALL ".join(
-    f"SELECT '{c}' AS column_name, (count(*) - count({c})) / nullif(CAST(count(*) AS DOUBLE), 0) AS missing_fraction "
+    f"SELECT '{c}' AS column_name, 1.0e0 - count({c}) / nullif(CAST(count(*) AS DOUBLE), 0) AS missing_fraction "
     f"FROM ({FORECAST_FEATURE_PANEL_SQL}) p"
     for c in PANEL_COLUMNS
 )
