@@ -9,6 +9,7 @@ earlier run) under the session's work folder and return the stored rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -282,14 +283,17 @@ def zip_amenity_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 def run_profile_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> dict[str, DataFrame]:
     """Publish the profile, subway, hospital and complaint tables; return them as stored."""
     src = ProfileInputs(spark, input_dir)
-    complaint = _publish(spark, src.complaint_scores, "complaint", output_dir, input_dir)
-    return {
-        "subway": _publish(spark, src.subway_routes, "subway", output_dir, input_dir),
-        "complaint": complaint,
-        "hospital": _publish(spark, src.hospital, "hospital", output_dir, input_dir),
-        # Built from the stored complaint table rather than recomputing request state.
-        "profile": _publish(spark, src.profile_with(complaint), "profile", output_dir, input_dir),
-    }
+    src.zip_cells  # size the shared geocoding candidates once, before the concurrent writes
+    # The three tables are independent; their (small) Spark jobs run side by side.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        pending = {
+            name: pool.submit(_publish, spark, df, name, output_dir, input_dir)
+            for name, df in [("complaint", src.complaint_scores), ("subway", src.subway_routes), ("hospital", src.hospital)]
+        }
+        stored = {name: job.result() for name, job in pending.items()}
+    # Built from the stored complaint table rather than recomputing request state.
+    stored["profile"] = _publish(spark, src.profile_with(stored["complaint"]), "profile", output_dir, input_dir)
+    return stored
 
 
 def zip_livability_profile(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
