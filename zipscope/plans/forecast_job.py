@@ -8,6 +8,7 @@ search (metrics, importances, best settings, forecast) reuses one fit.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -198,13 +199,18 @@ def run_forecast_job(spark: SparkSession, input_dir: str, output_dir: str | None
     metrics = src.test_metrics().select(
         F.lit(tuned.num_trees).alias("num_trees"), F.lit(tuned.max_depth).alias("max_depth"), "n_test", "rmse", "r2"
     )
-    return {
-        "metrics": write_and_read(spark, metrics, path("forecast_metrics")),
-        "importances": write_and_read(
-            spark, spark.createDataFrame(tuned.importances(), "feature string, importance double"), path("forecast_importances")
+    outputs = {
+        "metrics": (metrics, "forecast_metrics"),
+        "importances": (
+            spark.createDataFrame(tuned.importances(), "feature string, importance double"),
+            "forecast_importances",
         ),
-        "timeline": write_and_read(spark, forecast.price_timeline(src.panel, src.forecast, FORECAST_YEAR), path("price_timeline")),
+        "timeline": (forecast.price_timeline(src.panel, src.forecast, FORECAST_YEAR), "price_timeline"),
     }
+    # All three depend only on the fitted model; their Spark jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        pending = {key: pool.submit(write_and_read, spark, df, path(name)) for key, (df, name) in outputs.items()}
+        return {key: job.result() for key, job in pending.items()}
 
 
 def price_forecast_timeline(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
