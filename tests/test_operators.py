@@ -356,3 +356,38 @@ def test_text_rules_equal_a_plain_python_rule(spark):
             assert r["n"] == _number_rule(v), v
 
     check()
+
+
+def _brute_daily_noise(rows):
+    import datetime as dt
+
+    out = {}
+    for key, created, received, zip_raw, ctype in rows:
+        earlier = [c for _, c, r, _, _ in rows if r < received and c is not None]
+        m = max(earlier) if earlier else None
+        if created is None or (m is not None and created < m - dt.timedelta(days=3)):
+            continue
+        z = _zip_rule(zip_raw, False)
+        if z is None or ctype not in complaints.NOISE_TYPES:
+            continue
+        out.setdefault((z, created.date()), set()).add(key)
+    return sorted((z, d, len(keys)) for (z, d), keys in out.items())
+
+
+def test_daily_noise_equals_a_per_row_brute_force(spark):
+    import datetime as dt
+    import random
+
+    rng = random.Random(3)
+    t0 = dt.datetime(2019, 5, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(400):
+        received = t0 + dt.timedelta(hours=rng.randrange(0, 400))  # many equal arrival times
+        created = None if rng.random() < 0.05 else received - dt.timedelta(hours=rng.choice([0, 5, 30, 80, 200]))
+        rows.append((rng.randrange(0, 300), created, received, rng.choice(["10001", " 10002 ", "10003-1234", "N/A", None]),
+                     rng.choice(["Noise", "Noise - Vehicle", "Noise - Park", "Street Condition"])))
+    df = spark.createDataFrame(rows, "unique_key bigint, created_date timestamp, received_at timestamp, incident_zip string, complaint_type string")
+    from zipscope.operators import noise
+
+    got = sorted(tuple(r) for r in noise.daily_noise_counts(df).collect())
+    assert got == _brute_daily_noise(rows)
