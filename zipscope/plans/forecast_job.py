@@ -20,11 +20,14 @@ from zipscope.plans.profile_job import SUBWAY_STATIONS_BY_ZIP_SQL, ProfileInputs
 from zipscope.operators.amenities import FOOD_STORES_BY_ZIP_SQL
 from zipscope.session import reliable_checkpoint, table_dir
 from zipscope.sources.sinks import write_and_read
+from zipscope.sources.tables import table_path
 
 SCORE_YEAR = 2019
 TEST_YEAR = 2018
 FORECAST_YEAR = 2020
 
+FORECAST_TABLES = ("property_sales", "gdp_yearly", "income_yearly", "food_stores", "subway_stations", "zip_areas")
+
 _TUNED: dict[tuple, forecast.FittedForest] = {}
 
 
@@ -60,8 +63,21 @@ class ForecastInputs(ProfileInputs):
     def train_test(self, train_on: str = "earlier") -> DataFrame:
         return features.tag_train_test(self.tagged, TEST_YEAR, train_on)
 
+    def fingerprint(self) -> tuple:
+        """Sizes and modification times of the input files, so a changed input refits the forest."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        marks = []
+        for name in FORECAST_TABLES:
+            path = jvm.org.apache.hadoop.fs.Path(table_path(self.input_dir, name))
+            files = path.getFileSystem(conf).listFiles(path, True)
+            while files.hasNext():
+                status = files.next()
+                marks.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
+        return tuple(sorted(marks))
+
     def tuned(self, train_on: str = "earlier", seed: int = forecast.DEFAULT_SEED) -> forecast.FittedForest:
-        key = (id(self.spark.sparkContext._jsc), self.input_dir, train_on, seed)
+        key = (id(self.spark.sparkContext._jsc), self.input_dir, self.fingerprint(), train_on, seed)
         if key not in _TUNED:
             train = self.train_test(train_on).where(F.col("split") == "train")
             _TUNED[key] = forecast.tune_forest(train, seed=seed)
