@@ -26,7 +26,8 @@ from zipscope.operators.features import FEATURE_COLUMNS, fill_with_mean, fit_mea
 TREE_COUNTS = (10, 30, 50)
 TREE_DEPTHS = (5, 15, 25)
 DEFAULT_SEED = 42
-TRAIN_PARTITIONS = 4
+TRAIN_PARTITIONS = 4  # at least; one more per ROWS_PER_PARTITION training rows
+ROWS_PER_PARTITION = 100_000
 
 
 def numeric_features(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -67,8 +68,10 @@ class FittedForest:
         return list(zip(FEATURE_COLUMNS, values))
 
 
-def _stable(train: DataFrame) -> DataFrame:
-    return train.repartition(TRAIN_PARTITIONS, "zip_code").sortWithinPartitions("zip_code", "sale_year")
+def _stable(train: DataFrame, rows: int) -> DataFrame:
+    """Hash partitions by ZIP, sorted within: the same rows always give the same layout."""
+    parts = max(TRAIN_PARTITIONS, -(-rows // ROWS_PER_PARTITION))
+    return train.repartition(parts, "zip_code").sortWithinPartitions("zip_code", "sale_year")
 
 
 def _pipeline(seed: int) -> tuple[Pipeline, RandomForestRegressor]:
@@ -82,7 +85,7 @@ def _prepared_train(train_rows: DataFrame) -> tuple[DataFrame, dict[str, float |
     numeric = numeric_features(train_rows)
     means = fit_means(numeric, _feature_names())
     prepared = fill_with_mean(numeric, _feature_names(), means).fillna(0.0, subset=_feature_names())
-    return _stable(prepared).persist(), means
+    return _stable(prepared, numeric.count()).persist(), means
 
 
 def fit_forest(train_rows: DataFrame, seed: int = DEFAULT_SEED, num_trees: int = 20, max_depth: int = 5) -> FittedForest:
