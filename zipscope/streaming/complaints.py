@@ -189,7 +189,9 @@ def start_daily_noise_counts(
         newest = max([t for t in (prev_max, batch_max) if t is not None], default=None)
         if newest is not None:
             cutoff = F.timestamp_micros(F.lit(newest)) - F.expr(f"INTERVAL {noise.LATENESS}")
-            closed = F.col("day").cast("timestamp") + F.expr("INTERVAL 1 DAY") <= cutoff
+            # The UTC instant at which the day ends, whatever the session time zone.
+            day_end = F.timestamp_micros((F.unix_date("day") + 1).cast("bigint") * F.lit(86_400_000_000))
+            closed = day_end <= cutoff
         else:
             closed = F.lit(False)
         open_now = open_now.withColumn("_closed", closed).persist()
