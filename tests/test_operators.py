@@ -391,3 +391,16 @@ def test_daily_noise_equals_a_per_row_brute_force(spark):
 
     got = sorted(tuple(r) for r in noise.daily_noise_counts(df).collect())
     assert got == _brute_daily_noise(rows)
+
+
+def test_amenity_counts_fill_zero_and_hospital_keeps_empty_zips(spark):
+    zips = spark.createDataFrame([("10001",), ("10002",)], "zip_code string")
+    bikes = spark.createDataFrame([("10001", 3)], "zip_code string, citybike_station_num bigint")
+    subway = spark.createDataFrame([("10009", 2)], "zip_code string, sub_station_num bigint")
+    food = spark.createDataFrame([], "zip_code string, food_store_num bigint")
+    got = rows(amenities.zip_amenity_counts(zips, bikes, subway, food), "zip_code", "bike_stations", "subway_stations", "food_stores")
+    assert got == [("10001", 3, 0, 0), ("10002", 0, 0, 0)]
+    summary = spark.createDataFrame([("10001", "hospital", 2, "inpatient", 5.0), ("10009", "hospital", 1, None, None)],
+                                    "zip_code string, hospital_type string, hospital_count bigint, patient_type string, average_payment double")
+    got = rows(health.hospital_by_zip(zips, summary), "zip_code", "hospital_type", "patient_type")
+    assert got == [("10001", "hospital", "inpatient"), ("10002", None, None)]
