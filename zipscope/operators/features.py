@@ -34,15 +34,16 @@ def feature_panel(
     """Left-attach GDP growth by year, income measures by (ZIP, year) and amenity counts by ZIP.
 
     Copies in the income table are dropped first so no panel row multiplies.
-    The GDP table has one row per year and is broadcast. ``label`` is next
-    year's price per square foot as double.
+    The GDP table has one row per year; adaptive execution broadcasts it once
+    its measured size is known. ``label`` is next year's price per square foot
+    as double.
     """
     gdp_by_year = gdp.select(F.col("gdp_year").alias("sale_year"), "gdp_growth_rate")
     income_by_year = income.dropDuplicates(["zip_code", "year"]).select(
         "zip_code", F.col("year").alias("sale_year"), *INCOME_MEASURES
     )
     return (
-        labelled.join(F.broadcast(gdp_by_year), "sale_year", "left")
+        labelled.join(gdp_by_year, "sale_year", "left")
         .join(income_by_year, ["zip_code", "sale_year"], "left")
         .join(food_counts.select("zip_code", "food_store_num"), "zip_code", "left")
         .join(subway_counts.select("zip_code", "sub_station_num"), "zip_code", "left")
