@@ -40,6 +40,7 @@ CASES = {
     "sales_staged_by_year": (staging_job.sales_staged_by_year, staging_job.SALES_STAGED_BY_YEAR_SQL),
     "complaints_latest_state": (staging_job.complaints_latest_state, complaints.COMPLAINTS_LATEST_STATE_SQL),
     "complaint_zip_backfill": (staging_job.complaint_zip_backfill, staging_job.COMPLAINT_ZIP_BACKFILL_SQL),
+    "complaint_scores_backfilled": (staging_job.complaint_scores_backfilled, staging_job.COMPLAINT_SCORES_BACKFILLED_SQL),
     "food_store_zip_check": (staging_job.food_store_zip_check, staging_job.FOOD_STORE_ZIP_CHECK_SQL),
     "geocode_match_audit": (staging_job.geocode_match_audit, staging_job.GEOCODE_MATCH_AUDIT_SQL),
     "zip_code_normalization": (staging_job.zip_code_normalization, staging_job.ZIP_CODE_NORMALIZATION_SQL),

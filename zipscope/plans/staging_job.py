@@ -240,3 +240,41 @@ def daily_noise_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     from zipscope.operators.noise import daily_noise_counts as counts
 
     return counts(load_table(spark, input_dir, "complaints"))
+
+
+def complaint_scores_backfilled(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Complaint scores counting every current request under its stated ZIP or, when that is
+    missing or invalid, the nearest ZIP point within three miles of its coordinates.
+
+    ZIPs whose requests often carry unusable ZIP values are otherwise under-counted.
+    """
+    from zipscope.operators.complaints import complaint_scores
+
+    src = ProfileInputs(spark, input_dir)
+    stated = src.complaints_latest("incident_zip", "complaint_type", "latitude", "longitude").withColumn(
+        "zip_code", zip5_text("incident_zip")
+    )
+    recovered = src.geocoded(
+        stated.where(F.col("zip_code").isNull()).select("unique_key", "complaint_type", "latitude", "longitude")
+    )
+    effective = stated.where(F.col("zip_code").isNotNull()).select("zip_code", "complaint_type").unionByName(
+        recovered.select("zip_code", "complaint_type")
+    )
+    counts = effective.groupBy("zip_code", "complaint_type").agg(F.count(F.lit(1)).alias("requests"))
+    return complaint_scores(counts)
+
+
+COMPLAINT_SCORES_BACKFILLED_SQL = f"""
+WITH l AS ({complaints.COMPLAINTS_LATEST_STATE_SQL}),
+b AS ({COMPLAINT_ZIP_BACKFILL_SQL}),
+e AS (SELECT coalesce({housing.zip_rule_sql('l.incident_zip')}, b.zip_code) AS zip_code, l.complaint_type
+      FROM l LEFT JOIN b ON l.unique_key = b.unique_key),
+s AS (SELECT zip_code,
+             CAST(sum(CASE WHEN complaint_type IN ('Noise', 'Noise - Residential', 'Noise - Commercial',
+                                                   'Noise - Vehicle', 'Noise - Street/Sidewalk') THEN 1 END) AS BIGINT) AS noise_count,
+             CAST(sum(CASE WHEN complaint_type = 'Street Condition' THEN 1 END) AS BIGINT) AS street_condition_count
+      FROM e WHERE zip_code IS NOT NULL GROUP BY zip_code)
+SELECT zip_code, noise_count, street_condition_count, 1.0e0 / noise_count AS quiet_community,
+       1.0e0 / street_condition_count AS good_street_condition
+FROM s WHERE noise_count IS NOT NULL OR street_condition_count IS NOT NULL
+"""
