@@ -67,7 +67,9 @@ def test_matches_sql_on_odd_tables(spark, odd_dir, scratch, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["zip_livability_profile", "hospital_by_zip", "subway_route_table", "assembled_features", "raw_null_audit"]
+    "name",
+    ["zip_livability_profile", "hospital_by_zip", "subway_route_table", "assembled_features", "raw_null_audit",
+     "complaint_scores_backfilled", "daily_noise_counts"],
 )
 def test_matches_sql_at_smallest_scale(spark, sf0001, name):
     fn, sql = CASES[name]
