@@ -144,3 +144,11 @@ def test_csv_export_round_trip(spark, scratch):
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
     with pytest.raises(Exception):
         write_table(df, path, fmt="csv")
+
+
+def test_sales_panel_reads_only_the_columns_it_uses(spark, sf0001):
+    from zipscope.plans.forecast_job import ForecastInputs
+
+    plan = _plan(ForecastInputs(spark, sf0001).panel)
+    assert "address" not in plan and "neighborhood" not in plan and "building_class_category" not in plan
+    assert "PushedFilters: [IsNotNull(sale_year)" in plan
