@@ -404,3 +404,14 @@ def test_amenity_counts_fill_zero_and_hospital_keeps_empty_zips(spark):
                                     "zip_code string, hospital_type string, hospital_count bigint, patient_type string, average_payment double")
     got = rows(health.hospital_by_zip(zips, summary), "zip_code", "hospital_type", "patient_type")
     assert got == [("10001", "hospital", "inpatient"), ("10002", None, None)]
+
+
+def test_recommend_with_filter_and_custom_weights(spark):
+    prof = spark.createDataFrame(
+        [("10001", 100, 5.0, "County A"), ("10002", 300, 1.0, "County A"), ("10003", 50, 9.0, "County B")],
+        "zip_code string, price_square_feet int, crime_index double, county string",
+    )
+    top = profile.recommend_zips(prof, {"crime_index": -1.0}, k=5, filters=F.col("county") == "County A")
+    assert [(r["rank"], r["zip_code"], r["score"]) for r in top.collect()] == [(1, "10002", 1.0), (2, "10001", 0.0)]
+    cheap = profile.recommend_zips(prof, {"price_square_feet": -1.0}, k=1)
+    assert [r["zip_code"] for r in cheap.collect()] == ["10003"]
