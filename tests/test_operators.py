@@ -415,3 +415,13 @@ def test_recommend_with_filter_and_custom_weights(spark):
     assert [(r["rank"], r["zip_code"], r["score"]) for r in top.collect()] == [(1, "10002", 1.0), (2, "10001", 0.0)]
     cheap = profile.recommend_zips(prof, {"price_square_feet": -1.0}, k=1)
     assert [r["zip_code"] for r in cheap.collect()] == ["10003"]
+
+
+def test_property_identity_ignores_case_and_spacing(spark):
+    # Made-up addresses for the test.
+    sales = spark.createDataFrame(
+        [(1, "10001", " 12  Main St"), (2, "10001", "12 main st "), (3, "10001", "14 Main St"), (4, "bad", "1 X St")],
+        "sale_id bigint, zip_code string, address string",
+    )
+    got = rows(housing.approx_distinct_properties(sales), "zip_code", "properties")
+    assert got == [("10001", 2)]
