@@ -425,3 +425,11 @@ def test_property_identity_ignores_case_and_spacing(spark):
     )
     got = rows(housing.approx_distinct_properties(sales), "zip_code", "properties")
     assert got == [("10001", 2)]
+
+
+def test_nearest_zip_refuses_to_shadow_a_column(spark):
+    cents = spark.createDataFrame(CENTROIDS, "zip_code string, lat double, lon double")
+    pts = spark.createDataFrame([(1, "10001", 40.749, -74.00)], "id int, zip_code string, latitude double, longitude double")
+    with pytest.raises(ValueError):
+        geocode.nearest_zip(pts, cents)
+    assert geocode.nearest_zip(pts, cents, zip_col="nearest_zip").first()["nearest_zip"] == "10001"

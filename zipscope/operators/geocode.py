@@ -121,6 +121,9 @@ def nearest_zip(
     already built by ``candidate_cells`` for the same radius (and, when
     broadcast, already sized), so several point sources share it.
     """
+    clash = {zip_col, distance_col} & set(points.columns)
+    if clash:
+        raise ValueError(f"points already have column(s) {sorted(clash)}; choose other output names")
     height, n_lon, width = _grid(radius_miles)
     if cells is None:
         cells = candidate_cells(centroids, radius_miles)
