@@ -16,15 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zipscope.llm.tables import map_batches, stored
-
-#: Lower-cases A-Z and turns every other ASCII character that is no letter or digit into a space.
-_PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
-
-
-def words_of(text: str | None) -> list[bytes]:
-    """Normalised words: runs of a-z, 0-9 and characters beyond ASCII, in UTF-8."""
-    # Only the separators are white space here, as UTF-8 has no such byte beyond ASCII.
-    return (text or "").encode("utf-8", "surrogatepass").translate(_PLAIN).split()
+from zipscope.llm.words import words_of
 
 
 class ItemAutomaton:

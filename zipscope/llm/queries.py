@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zipscope.llm import decontamination, packing, personal_data, quality_classifier, quality_rules, secret_scan, token_files, toxicity
+from zipscope.llm import decontamination, near_duplicates, packing, personal_data, quality_classifier, quality_rules, secret_scan, token_files, toxicity
 from zipscope.llm.tables import corpus_table, new_folder
 
 
@@ -53,6 +53,11 @@ def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     return scored.select("doc_id", (_fold() == 2).alias("held_out"), "quality_score", (F.col("quality_score") >= 0.5).alias("kept"))
 
 
+def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Group of near duplicates of each document, and its number of links."""
+    return near_duplicates.near_duplicates(corpus_table(spark, input_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4096 tokens."""
     return packing.pack_documents(corpus_table(spark, input_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1, size=4096)
