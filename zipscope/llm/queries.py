@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zipscope.llm import decontamination, near_duplicates, packing, personal_data, quality_classifier, quality_rules, secret_scan, token_files, toxicity
+from zipscope.llm import decontamination, near_duplicates, packing, personal_data, quality_classifier, quality_rules, repeated_text, secret_scan, token_files, toxicity
 from zipscope.llm.tables import corpus_table, new_folder
 
 
@@ -22,10 +22,15 @@ def _fold():
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4))
 
 
+def training_labels(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Labels of the folds that models may learn from."""
+    return corpus_table(spark, input_dir, "labels").where(_fold() != 2)
+
+
 def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Toxicity score of each document, learned from the labels of three of four folds."""
     docs = corpus_table(spark, input_dir, "documents")
-    model = toxicity.fit_toxicity(docs, corpus_table(spark, input_dir, "labels").where(_fold() != 2))
+    model = toxicity.fit_toxicity(docs, training_labels(spark, input_dir))
     return toxicity.score_toxicity(docs, model).select("doc_id", (_fold() == 2).alias("held_out"), "score", "predicted")
 
 
@@ -48,7 +53,7 @@ def personal_data_spans(spark: SparkSession, input_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Quality score of each document, learned from the labels of three of four folds."""
     docs = corpus_table(spark, input_dir, "documents")
-    model = quality_classifier.fit_quality(docs, corpus_table(spark, input_dir, "labels").where(_fold() != 2))
+    model = quality_classifier.fit_quality(docs, training_labels(spark, input_dir))
     scored = quality_classifier.score_quality(docs, model, F.col("doc_id")).withColumnRenamed("keep", "doc_id")
     return scored.select("doc_id", (_fold() == 2).alias("held_out"), "quality_score", (F.col("quality_score") >= 0.5).alias("kept"))
 
@@ -58,6 +63,11 @@ def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(corpus_table(spark, input_dir, "documents"))
 
 
+def repeats_removed(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes or more that occur elsewhere."""
+    return repeated_text.remove_repeats(corpus_table(spark, input_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4096 tokens."""
     return packing.pack_documents(corpus_table(spark, input_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1, size=4096)
