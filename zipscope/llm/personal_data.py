@@ -142,7 +142,7 @@ def fit_field(texts: list[str]) -> FieldModel:
     samples = [Tokens.of(t, pattern_spans(t)) for t in texts]
     samples = [s for s in samples if s.keys]
     n = len(KINDS) + 1
-    pairs = np.stack([np.ones((n, n)), np.ones((n, n)) + 20 * np.eye(n)])
+    pairs = np.stack([np.ones((n, n)), np.ones((n, n)) + 200 * np.eye(n)])
     for s in samples:
         a, b, kind = s.edges()
         np.add.at(pairs, (kind, s.labels[a], s.labels[b]), 1)
@@ -217,7 +217,7 @@ def redact_documents(docs: DataFrame, model: FieldModel, text_col: str = "text")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t and redact(t, sum(find_spans(t, model), [])) for t in map(pa.Scalar.as_py, batch.column(text_col))]
+            texts = [t and redact(t, sum(find_spans(t, model), [])) for t in batch.column(text_col).to_pylist()]
             k = batch.schema.get_field_index(text_col)
             yield batch.set_column(k, batch.schema.field(k), pa.array(texts, batch.schema.field(k).type))
 

@@ -51,6 +51,14 @@ def _found(text: Column, p: Pattern) -> Column:
     return F.when(F.size(between) > 1, spans)
 
 
+def _numbered(matches: Column, kind: int) -> Column:
+    return F.transform(F.coalesce(matches, F.array()), lambda m: F.struct(F.lit(kind).alias("kind"), m["gap"].alias("gap"), m["size"].alias("size"), m["counts"].alias("counts")))
+
+
+def _count(spans: Column, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def scan_secrets(docs: DataFrame, scope: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Secret spans of every whole text; one row per row of ``docs``.
 
@@ -63,8 +71,8 @@ def scan_secrets(docs: DataFrame, scope: int = 200, id_col: str = "doc_id", text
     matches = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), *[_found(text, p).alias(p.kind) for p in PATTERNS])
     matches = stored(matches, "secret-matches")  # the only pass over the texts; it also fixes the row numbers
 
-    kinds = [F.transform(F.coalesce(F.col(p.kind), F.array()), lambda m, k=k: F.struct(F.lit(k).alias("kind"), m["gap"].alias("gap"), m["size"].alias("size"), m["counts"].alias("counts"))) for k, p in enumerate(PATTERNS)]
     some = F.coalesce(*[F.col(p.kind) for p in PATTERNS]).isNotNull()
+    kinds = [_numbered(F.col(p.kind), k) for k, p in enumerate(PATTERNS)]
     each = matches.where(some).select("row", F.posexplode(F.concat(*kinds)).alias("nth", "m")).select("row", "nth", "m.*")
     end = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy("row", "kind").orderBy("nth"))
     spans = each.withColumn("end", end).where("counts").select("row", "kind", (F.col("end") - F.col("size")).alias("start"), "end")
@@ -84,6 +92,6 @@ def scan_secrets(docs: DataFrame, scope: int = 200, id_col: str = "doc_id", text
     joined = matches.select("row", "id").join(reported, "row", "left").withColumn("found", F.coalesce("found", F.array().cast(reported.schema["found"].dataType)))
     names = lambda found: F.array_join(F.transform(found, lambda s: s["text"]), ",")
     base = [k for k, p in enumerate(PATTERNS) if not p.needs]
-    counts = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{PATTERNS[k].kind}") for k in base]
+    counts = [_count(F.col("found"), k).alias(f"n_{PATTERNS[k].kind}") for k in base]
     digest = F.sha2(names(F.filter("found", lambda s: s["kind"].isin(base))), 256)
     return joined.select(F.col("id").alias(id_col), *counts, digest.alias("base_sha256"), names(F.col("found")).alias("spans"))
