@@ -4,8 +4,9 @@ Texts with the same shingles become one entry. MinHash bands bring similar entri
 together; candidates lose MinHash comparisons step by step as soon as it is improbable
 that they reach the threshold (Bayesian pruning), and the rest are compared exactly.
 
-A band that many entries share is not expanded into pairs: its entries first meet one hub,
-and only entries that are still in different groups meet each other afterwards.
+A band that many entries share is not expanded into pairs. Its entries first meet one hub.
+Those still in different groups are then compared block by block, and a block gives out only
+the pairs that pass the MinHash comparison.
 """
 
 from __future__ import annotations
@@ -16,19 +17,23 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zipscope.llm.tables import map_batches, stored
+from zipscope.llm.tables import map_batches, ship_package, stored
 from zipscope.llm.tokens import bounded
 from zipscope.llm.words import shingle_sets
 
 #: MinHash values per band, and bands. At a similarity of 0.8 a pair shares no band once in 300,000 times.
 _ROWS, _BANDS = 5, 32
-_VALUES = _ROWS * _BANDS
+#: MinHash values in all, the ones in bands included, and after how many of them pairs are judged.
+_VALUES = 256
+_STEPS = (32, 64, 128, 256)
 #: A pair is dropped when the probability that it reaches the threshold falls below this.
-_TOLERANCE = 1e-7
+_TOLERANCE = 1e-3
+#: Entries of one band that are compared in one block.
+_BLOCK = 1000
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(1, 2**63, _VALUES, np.uint64) | np.uint64(1)
 _SHIFTS = _RANDOM.integers(0, 2**63, _VALUES, np.uint64)
@@ -49,7 +54,7 @@ def least_matches(compared: int, share: float, tolerance: float = _TOLERANCE) ->
 
 
 def minhash(shingles: np.ndarray) -> np.ndarray:
-    """MinHash values of a non-empty set of 64-bit hashes."""
+    """MinHash values of a non-empty set of 64-bit hashes. Only bands need all bits; comparisons use the last byte."""
     best = np.full(_VALUES, np.iinfo(np.uint32).max, np.uint32)
     for k in range(0, len(shingles), 512):  # a long text needs no large table
         mixed = (shingles[k : k + 512, None] * _FACTORS + _SHIFTS) >> np.uint64(32)
@@ -58,7 +63,7 @@ def minhash(shingles: np.ndarray) -> np.ndarray:
 
 
 def _described(docs: DataFrame, id_col: str, text_col: str, size: int, keep: bool) -> DataFrame:
-    """Each row's number and id, and its entry: key of the shingle set (null without words), MinHash values, bands, and one bit of each value."""
+    """Each row's number and id, and its entry: key of the shingle set (null without words), MinHash values, and bands."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = np.arange(_BANDS, dtype=np.uint32)[:, None]
@@ -67,45 +72,82 @@ def _described(docs: DataFrame, id_col: str, text_col: str, size: int, keep: boo
                 rows = []
                 for shingles in shingle_sets(texts, size):
                     if not len(shingles):
-                        rows.append((None,) * 5)
+                        rows.append((None,) * 3)
                         continue
                     values = minhash(shingles)
-                    bands = [xxhash.xxh3_64_intdigest(b.tobytes()) for b in np.hstack([marks, values.reshape(_BANDS, _ROWS)])]
-                    bits = np.packbits((values[:128] & 1).astype(bool)).view(np.int64)
-                    rows.append((xxhash.xxh3_128_digest(shingles.tobytes()), values.view(np.int32), np.array(bands, np.uint64).view(np.int64), int(bits[0]), int(bits[1])))
-                kinds = [pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.int64(), pa.int64()]
+                    bands = [xxhash.xxh3_64_intdigest(b.tobytes()) for b in np.hstack([marks, values[: _BANDS * _ROWS].reshape(_BANDS, _ROWS)])]
+                    rows.append((xxhash.xxh3_128_digest(shingles.tobytes()), values.astype(np.uint8).tobytes(), np.array(bands, np.uint64).view(np.int64)))
+                kinds = [pa.binary(), pa.binary(), pa.list_(pa.int64())]
                 columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), *(c.slice(first, len(texts)) for c in batch.columns[2:]), *columns], names=names)
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"), *[F.struct(*docs.columns).alias("kept")] * keep)
     schema = rows.drop("text").schema
-    for field in StructType.fromDDL("key binary, values array<int>, bands array<long>, bits0 long, bits1 long"):
+    for field in StructType.fromDDL("key binary, values binary, bands array<long>"):
         schema.add(field)
     names = schema.names
     return map_batches(rows, describe, schema)
 
 
+def _judge(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray, least: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs of rows (a, b) outlast the comparison step by step, and their matches."""
+    alive, matches, done = np.arange(len(a)), np.zeros(len(a), np.int64), 0
+    for n, fewest in zip(_STEPS, least):
+        matches[alive] += (left[a[alive], done:n] == right[b[alive], done:n]).sum(axis=1)
+        alive, done = alive[matches[alive] >= fewest], n
+    return alive, matches[alive]
+
+
+def _rows(values: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(values.to_pylist()), np.uint8).reshape(-1, _VALUES)
+
+
 def _probable(pairs: DataFrame, entries: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) that outlast the comparison of MinHash values in steps of 32."""
-    steps = [(n, least_matches(n, threshold)) for n in range(32, _VALUES + 1, 32)]
+    """Pairs (a, b) that outlast the comparison of MinHash values."""
+    least = [least_matches(n, threshold) for n in _STEPS]
     values = entries.select("key", "values")
     both = pairs.join(values.toDF("a", "left"), "a").join(values.toDF("b", "right"), "b").select("a", "b", "left", "right")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (c.flatten().to_numpy().reshape(-1, _VALUES) for c in batch.columns[2:])
-            alive, matches, done = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64), 0
-            for n, least in steps:
-                matches[alive] += (left[alive, done:n] == right[alive, done:n]).sum(axis=1)
-                alive, done = alive[matches[alive] >= least], n
+            same = np.arange(batch.num_rows)
+            alive, _ = _judge(_rows(batch.column(2)), _rows(batch.column(3)), same, same, least)
             yield batch.select(["a", "b"]).take(pa.array(alive))
 
     return map_batches(both, compare, "a binary, b binary")
 
 
+def _probable_across(grouped: DataFrame, threshold: float) -> DataFrame:
+    """(a, b, matches) of probable pairs that share a band but not a group.
+
+    ``grouped`` has band, key, group and values. Entries of a band are dealt into slices; each
+    two slices make a block, so a band of any size is spread over many small blocks.
+    """
+    least = [least_matches(n, threshold) for n in _STEPS]
+    slices = grouped.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).alias("slices"))
+    own = F.pmod(F.xxhash64("key"), F.col("slices"))
+    dealt = grouped.join(slices, "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    dealt = dealt.select("band", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), (F.col("own") <= F.col("other")).alias("left"), "key", "group", "values")
+
+    def compare(block: pa.Table) -> pa.Table:
+        keys, groups, values = block["key"].to_pylist(), block["group"].combine_chunks().dictionary_encode(), _rows(block["values"])
+        groups = (groups.combine_chunks() if isinstance(groups, pa.ChunkedArray) else groups).indices.to_numpy()
+        left = block["left"].to_numpy()
+        inner = block["first"][0].as_py() == block["second"][0].as_py()
+        others = np.arange(len(left)) if inner else np.flatnonzero(~left)
+        found: list[tuple[bytes, bytes, int]] = []
+        for i in np.flatnonzero(left):
+            b = others[(groups[others] != groups[i]) & ((others > i) | (not inner))]
+            alive, matches = _judge(values, values, np.full(len(b), i), b, least)
+            found += [(*sorted((keys[i], keys[j])), int(m)) for j, m in zip(b[alive], matches)]
+        return pa.table([pa.array([f[k] for f in found], t) for k, t in enumerate((pa.binary(), pa.binary(), pa.int64()))], names=["a", "b", "matches"])
+
+    ship_package(grouped.sparkSession)
+    return dealt.groupBy("band", "first", "second").applyInArrow(compare, "a binary, b binary, matches long").distinct()
+
+
 def _verified(pairs: DataFrame, entries: DataFrame, docs: DataFrame, id_col: str, text_col: str, size: int, threshold: float) -> DataFrame:
     """Pairs whose shingle sets have a Jaccard similarity of at least ``threshold``, with that similarity."""
-    pairs = stored(_probable(pairs, entries, threshold), "probable-pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts = entries.join(involved, "key", "left_semi").select(F.col("id").alias("wanted"), "key")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -163,27 +205,27 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, id_c
     ``docs`` come back, and the other three in one struct, ``duplicates``.
     """
     rows = stored(_described(docs, id_col, text_col, size, keep), "minhash")
-    entries = stored(rows.where("key is not null").select("id", "key", "values", "bands", "bits0", "bits1").dropDuplicates(["key"]), "minhash-entries")
-    banded = entries.select("key", "bits0", "bits1", F.explode("bands").alias("band"))
+    entries = stored(rows.where("key is not null").select("id", "key", "values", "bands").dropDuplicates(["key"]), "minhash-entries")
+    banded = entries.select("key", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("key").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").select("band", "a")
     shared = stored(banded.join(hubs, "band"), "shared-bands")
-    verify = lambda pairs: _verified(pairs, entries, docs, id_col, text_col, size, threshold)
-    links = stored(verify(shared.select("a", F.col("key").alias("b")).where("a < b").distinct()), "near-links")
+    verify = lambda pairs: stored(_verified(pairs, entries, docs, id_col, text_col, size, threshold), "near-links")
+    links = verify(stored(_probable(shared.select("a", F.col("key").alias("b")).where("a < b").distinct(), entries, threshold), "probable-pairs"))
     groups = connected(links)
 
-    # Entries of one band that are not in one group yet: compared with each other, not only with the hub.
-    grouped = shared.join(groups, "key", "left").select("band", "key", "bits0", "bits1", F.coalesce("group", "key").alias("group"))
+    grouped = shared.join(groups, "key", "left").select("band", "key", F.coalesce("group", "key").alias("group"))
     mixed = grouped.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("band")
-    grouped = stored(grouped.join(mixed, "band", "left_semi"), "mixed-bands")
-    left, right = grouped.toDF("band", "a", "a0", "a1", "of_a"), grouped.toDF("band", "b", "b0", "b1", "of_b")
-    differing: Column = F.bit_count(F.col("a0").bitwiseXOR(F.col("b0"))) + F.bit_count(F.col("a1").bitwiseXOR(F.col("b1")))
-    alike = differing <= 128 - least_matches(128, (1 + threshold) / 2)
-    across = left.join(right, (left["band"] == right["band"]) & (F.col("of_a") < F.col("of_b")) & alike)
-    ordered = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = stored(verify(ordered.join(links.select("a", "b"), ["a", "b"], "left_anti")), "near-links")
-    if not more.isEmpty():
-        links = links.unionByName(more)
-        groups = connected(links)
+    grouped = grouped.join(mixed, "band", "left_semi").join(entries.select("key", "values"), "key")
+    across = stored(_probable_across(grouped, threshold), "probable-pairs")
+    # The best partner of each entry comes first, as it may make its other pairs needless.
+    best = across.groupBy("a").agg(F.max_by("b", "matches").alias("b"))
+    for pairs in (best, across.select("a", "b")):
+        of_a, of_b = groups.toDF("a", "of_a"), groups.toDF("b", "of_b")
+        apart = pairs.join(of_a, "a", "left").join(of_b, "b", "left").where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+        more = verify(stored(apart, "probable-pairs"))
+        if not more.isEmpty():
+            links = links.unionByName(more).dropDuplicates(["a", "b"])
+            groups = connected(links)
 
     degree = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n_links"))
     first = rows.where("key is not null").groupBy("key").agg(F.min(F.struct("id", "row")).alias("first"))
