@@ -116,7 +116,7 @@ def encoder(tokenizer_json: str) -> PieceEncoder:
     return _ENCODERS[key]
 
 
-def bounded(texts: pa.Array, limit: int = 32 << 20):
+def bounded(texts: pa.Array, limit: int = 8 << 20):
     """Cut a text column into (first row, slice) of at most about ``limit`` bytes, whole texts each."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     block = np.cumsum(sizes) // limit
