@@ -101,3 +101,25 @@ def test_regression_metrics_match_the_formulas(spark):
     assert math.isclose(m["r2"], 1 - sse / sst)
     flat = spark.createDataFrame([(2.0, 2.0), (2.0, 3.0)], "label double, prediction double")
     assert forecast.regression_metrics(flat).first()["r2"] is None
+
+
+def test_a_feature_without_values_stops_the_fit_by_name(split):
+    _, train, _ = split
+    with pytest.raises(ValueError, match="median_income"):
+        forecast.fit_forest(train.withColumn("median_income", F.lit(None).cast("double")), num_trees=2, max_depth=2)
+
+
+def test_search_leaves_no_cached_rows(spark, split):
+    _, train, _ = split
+    cached = lambda: spark.sparkContext._jsc.getPersistentRDDs().size()
+    before = cached()
+    forecast.tune_forest(train, trees=(2,), depths=(2,))
+    assert cached() <= before
+
+
+def test_scoring_rows_have_no_label(spark, sf001):
+    from zipscope.plans.forecast_job import assembled_features, labelled_scoring_split
+
+    rows = assembled_features(spark, sf001).join(labelled_scoring_split(spark, sf001), ["zip_code", "sale_year"])
+    assert rows.where("split = 'scoring'").count() > 0
+    assert rows.where("split = 'scoring' and label is not null").isEmpty()

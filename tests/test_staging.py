@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from zipscope.plans import profile_job, staging_job
-from zipscope.sources.sinks import committed_versions, merge_latest, read_current
+from zipscope.sources.sinks import committed_versions, merge_latest, read_current, read_table
 from zipscope.sources.tables import SchemaMismatch, csv_scan, load_table
 
 
@@ -152,3 +152,56 @@ def test_sales_panel_reads_only_the_columns_it_uses(spark, sf0001):
     plan = _plan(ForecastInputs(spark, sf0001).panel)
     assert "address" not in plan and "neighborhood" not in plan and "building_class_category" not in plan
     assert "PushedFilters: [IsNotNull(sale_year)" in plan
+
+
+def test_rerun_on_changed_input_holds_only_that_input(spark, sf0001, scratch):
+    for name in ("property_sales", "complaints"):
+        load_table(spark, sf0001, name).write.parquet(f"{scratch}/{name}.parquet")
+    before = staging_job.complaints_latest_state(spark, scratch).count(), staging_job.sales_staged_by_year(spark, scratch).count()
+    for name, part in (("property_sales", "sale_year = 2018"), ("complaints", "unique_key % 3 = 0")):
+        load_table(spark, sf0001, name).where(part).write.mode("overwrite").parquet(f"{scratch}/{name}.parquet")
+    keys = load_table(spark, scratch, "complaints").select("unique_key").distinct().count()
+    assert staging_job.complaints_latest_state(spark, scratch).count() == keys < before[0]
+    assert [r["sale_year"] for r in staging_job.sales_staged_by_year(spark, scratch).collect()] == [2018]
+    assert before[1] > 1
+
+
+def test_merged_table_is_read_with_its_deltas(spark, scratch):
+    schema = "unique_key int, status string, received_at int"
+    for rows in ([(1, "Open", 1)], [(1, "Closed", 2), (2, "Open", 2)]):
+        merge_latest(spark, spark.createDataFrame(rows, schema), f"{scratch}/t", "unique_key", "received_at")
+    table = read_table(spark, f"{scratch}/t", "unique_key", "received_at")
+    assert sorted(tuple(r) for r in table.collect()) == [(1, "Closed", 2), (2, "Open", 2)]
+    with pytest.raises(ValueError, match="merged table"):
+        read_table(spark, f"{scratch}/t")
+
+
+def test_tables_load_the_same_from_csv(spark, sf0001, scratch):
+    raw = load_table(spark, sf0001, "property_sales")
+    raw.write.option("header", True).csv(f"{scratch}/property_sales.csv")
+    assert staging_job.sales_staged_by_year(spark, scratch).exceptAll(staging_job.sales_staged_by_year(spark, sf0001)).count() == 0
+    assert load_table(spark, scratch, "property_sales").schema == raw.schema
+
+
+def test_long_integer_zips_stay_whole(spark):
+    from zipscope.functions.zips import zip5_int
+
+    rows = spark.createDataFrame([(501,), (10025,), (123456,), (None,)], "z int").select(zip5_int("z")).collect()
+    assert [r[0] for r in rows] == ["00501", "10025", "123456", None]
+
+
+def test_text_with_a_fraction_casts_to_whole_numbers(spark):
+    from zipscope.operators.cleaning import cast_columns, union_years
+
+    df = spark.createDataFrame([("2018.0",), ("7",), ("x",), (None,)], "y string")
+    assert [r[0] for r in cast_columns(df, ["y"], "int").collect()] == [2018, 7, None, None]
+    with pytest.raises(Exception, match="y"):
+        union_years([df, df.withColumnRenamed("y", "year")]).collect()
+
+
+def test_ranking_a_published_profile_reads_no_raw_table(spark):
+    from zipscope.plans.profile_job import recommend_zips
+
+    published = spark.createDataFrame([("10001", 1.0), ("10002", 3.0), ("10003", 2.0)], "zip_code string, crime_index double")
+    best = recommend_zips(spark, "no such folder", {"crime_index": -1.0}, k=2, published=published)
+    assert [r["zip_code"] for r in best.collect()] == ["10001", "10003"]

@@ -79,9 +79,9 @@ def test_latest_state_stream_restarts_without_loss(spark, arrival_dirs):
 def test_scores_stream_moves_requests_and_restarts(spark, arrival_dirs):
     scratch, first, second = arrival_dirs
     counts, ckpt = f"{scratch}/counts", f"{scratch}/ckpt"
-    streams.start_complaint_scores(spark, streams.arrivals(spark, first), counts, ckpt).awaitTermination()
+    streams.start_complaint_scores(spark, streams.arrivals(spark, first, files_per_batch=1), counts, ckpt).awaitTermination()
     add_later_files(first, second)
-    streams.start_complaint_scores(spark, streams.arrivals(spark, first), counts, ckpt).awaitTermination()
+    streams.start_complaint_scores(spark, streams.arrivals(spark, first, files_per_batch=1), counts, ckpt).awaitTermination()
     got = streams.current_scores(spark, counts)
     want = complaints.complaint_scores(complaints.complaint_type_counts(complaints.latest_state(whole(spark, first))))
     cols = ("zip_code", "noise_count", "street_condition_count")
@@ -115,3 +115,9 @@ def test_replayed_batch_rewrites_the_same_version(spark, arrival_dirs):
         os.rename(f"{ckpt}/commits/.{last}.crc", f"{scratch}/dropped-commit-{last}.crc")
     streams.start_latest_state(spark, streams.arrivals(spark, first), target, ckpt).awaitTermination()
     assert sorted_rows(streams.current_state(spark, target), "unique_key", "status") == before
+
+
+def test_noise_counts_before_any_day_has_closed(spark, scratch):
+    stage(spark, f"{scratch}/source", ARRIVALS[:1])
+    streams.start_daily_noise_counts(spark, streams.arrivals(spark, f"{scratch}/source"), f"{scratch}/noise", f"{scratch}/ckpt").awaitTermination()
+    assert sorted_rows(streams.current_daily_noise_counts(spark, f"{scratch}/noise"), "zip_code", "noise_requests") == [("10001", 2)]

@@ -29,12 +29,13 @@ def zip5_text(col: Column | str, pad_four_digits: bool = False) -> Column:
 
 
 def zip5_int(col: Column | str, strict: bool = False) -> Column:
-    """An integer ZIP written as text and left-padded with zeros to five characters.
+    """An integer ZIP written as text; texts shorter than five characters get leading zeros, longer ones stay whole.
 
     With ``strict`` only values 1..99999 are ZIPs; others give NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
-    padded = F.lpad(c.cast("string"), 5, "0")
+    written = c.cast("string")
+    padded = F.when(F.length(written) < 5, F.lpad(written, 5, "0")).otherwise(written)
     if strict:
         return F.when((c >= 1) & (c <= 99999), padded)
     return F.when(c.isNotNull(), padded)

@@ -28,6 +28,7 @@ TREE_DEPTHS = (5, 15, 25)
 DEFAULT_SEED = 42
 TRAIN_PARTITIONS = 4  # at least; one more per ROWS_PER_PARTITION training rows
 ROWS_PER_PARTITION = 100_000
+CONCURRENT_FITS = 8  # forests that grow in the driver's memory at the same time
 
 
 def numeric_features(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -56,8 +57,7 @@ class FittedForest:
     cv_metrics: list[tuple[int, int, float]] | None = None
 
     def prepare(self, rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-        filled = fill_with_mean(numeric_features(rows, keep), _feature_names(), self.means)
-        return filled.fillna(0.0, subset=_feature_names())
+        return fill_with_mean(numeric_features(rows, keep), _feature_names(), self.means)
 
     def transform(self, rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         return self.model.transform(self.prepare(rows, keep))
@@ -83,9 +83,11 @@ def _pipeline(seed: int) -> tuple[Pipeline, RandomForestRegressor]:
 
 def _prepared_train(train_rows: DataFrame) -> tuple[DataFrame, dict[str, float | None]]:
     numeric = numeric_features(train_rows)
-    means = fit_means(numeric, _feature_names())
-    prepared = fill_with_mean(numeric, _feature_names(), means).fillna(0.0, subset=_feature_names())
-    return _stable(prepared, numeric.count()).persist(), means
+    rows, means = numeric.count(), fit_means(numeric, _feature_names())
+    empty = [c for c, m in zip(FEATURE_COLUMNS, means.values()) if m is None]
+    if rows and empty:
+        raise ValueError(f"features without a single value in the training rows: {', '.join(empty)}")
+    return _stable(fill_with_mean(numeric, _feature_names(), means), rows).persist(), means
 
 
 def fit_forest(train_rows: DataFrame, seed: int = DEFAULT_SEED, num_trees: int = 20, max_depth: int = 5) -> FittedForest:
@@ -103,20 +105,34 @@ def tune_forest(
     trees: tuple[int, ...] = TREE_COUNTS,
     depths: tuple[int, ...] = TREE_DEPTHS,
     folds: int = 3,
-    parallelism: int | None = None,
+    parallelism: int = CONCURRENT_FITS,
 ) -> FittedForest:
     """Cross-validated search over tree count and depth by RMSE, then refit on all training rows.
 
     Folds come from a hash of (ZIP, year); a fold left empty (tiny inputs) is
     not scored, and settings are compared over the scored folds. Every
-    (setting, fold) fit is submitted at once (``parallelism`` concurrent Spark
-    jobs, all of them by default) over cached fold splits: the panel is small,
-    so single fits are short and mostly wait on scheduling, and running folds
-    one after another would triple the wall time. Metrics equal a sequential
-    cross-validation.
+    (setting, fold) fit is a job of its own over cached fold splits, and
+    ``parallelism`` of them run at once: single fits are short and mostly wait
+    on scheduling, but each grows its trees in the driver's memory. Metrics
+    equal a sequential cross-validation.
     """
-    train, means = _prepared_train(train_rows)
-    train = train.withColumn("fold", F.pmod(F.xxhash64("zip_code", "sale_year"), F.lit(folds)).cast("int"))
+    cached, means = _prepared_train(train_rows)
+    try:
+        return _search(cached, means, seed, trees, depths, folds, parallelism)
+    finally:
+        cached.unpersist()
+
+
+def _search(
+    cached: DataFrame,
+    means: dict[str, float | None],
+    seed: int,
+    trees: tuple[int, ...],
+    depths: tuple[int, ...],
+    folds: int,
+    parallelism: int,
+) -> FittedForest:
+    train = cached.withColumn("fold", F.pmod(F.xxhash64("zip_code", "sale_year"), F.lit(folds)).cast("int"))
     pipeline, forest = _pipeline(seed)
     grid = ParamGridBuilder().addGrid(forest.numTrees, list(trees)).addGrid(forest.maxDepth, list(depths)).build()
     evaluator = RegressionEvaluator(metricName="rmse", labelCol="label", predictionCol="prediction")
@@ -138,17 +154,18 @@ def tune_forest(
         ((i, f) for f in usable for i in range(len(grid))),
         key=lambda j: -grid[j[0]][forest.numTrees] * grid[j[0]][forest.maxDepth],
     )
-    with ThreadPoolExecutor(max_workers=parallelism or max(1, len(jobs))) as pool:
-        results = list(pool.map(fold_rmse, jobs))
-    for fit_rows, held_out in splits.values():
-        fit_rows.unpersist()
-        held_out.unpersist()
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            results = list(pool.map(fold_rmse, jobs))
+    finally:
+        for split in splits.values():
+            for rows in split:
+                rows.unpersist()
     avg = [
         sum(m for i, m in results if i == setting) / len(usable) if usable else None for setting in range(len(grid))
     ]
     best = min(range(len(grid)), key=lambda i: (avg[i] is None, avg[i] or 0.0))
     model = pipeline.fit(train, grid[best])
-    train.unpersist()
     metrics = [
         (int(pm[forest.numTrees]), int(pm[forest.maxDepth]), None if m is None else float(m)) for pm, m in zip(grid, avg)
     ]

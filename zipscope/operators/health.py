@@ -26,7 +26,7 @@ def payments_by_zip(charges: DataFrame, state: str = "NY") -> DataFrame:
 
 
 _NY_CHARGES_SQL = """
-SELECT lpad(CAST(provider_zipcode AS VARCHAR), 5, '0') AS zip_code, patient_type, charge_year, average_total_payments
+SELECT lpad(CAST(provider_zipcode AS VARCHAR), greatest(5, length(CAST(provider_zipcode AS VARCHAR)))::INT, '0') AS zip_code, patient_type, charge_year, average_total_payments
 FROM medicare_charges WHERE provider_state = 'NY' AND provider_zipcode IS NOT NULL
 """
 
@@ -62,7 +62,7 @@ def facility_counts(facilities: DataFrame) -> DataFrame:
 
 
 FACILITY_COUNTS_BY_ZIP_SQL = """
-SELECT lpad(CAST(zip_code AS VARCHAR), 5, '0') AS zip_code, hospital_type, count(*) AS hospital_count
+SELECT lpad(CAST(zip_code AS VARCHAR), greatest(5, length(CAST(zip_code AS VARCHAR)))::INT, '0') AS zip_code, hospital_type, count(*) AS hospital_count
 FROM health_facilities WHERE zip_code IS NOT NULL GROUP BY ALL
 """
 

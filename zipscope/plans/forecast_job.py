@@ -20,7 +20,7 @@ from zipscope.plans.profile_job import SUBWAY_STATIONS_BY_ZIP_SQL, ProfileInputs
 from zipscope.operators.amenities import FOOD_STORES_BY_ZIP_SQL
 from zipscope.session import reliable_checkpoint, table_dir
 from zipscope.sources.sinks import write_and_read
-from zipscope.sources.tables import table_path
+from zipscope.sources.tables import input_fingerprint
 
 SCORE_YEAR = 2019
 TEST_YEAR = 2018
@@ -63,18 +63,9 @@ class ForecastInputs(ProfileInputs):
     def train_test(self, train_on: str = "earlier") -> DataFrame:
         return features.tag_train_test(self.tagged, TEST_YEAR, train_on)
 
-    def fingerprint(self) -> tuple:
-        """Sizes and modification times of the input files, so a changed input refits the forest."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        marks = []
-        for name in FORECAST_TABLES:
-            path = jvm.org.apache.hadoop.fs.Path(table_path(self.input_dir, name))
-            files = path.getFileSystem(conf).listFiles(path, True)
-            while files.hasNext():
-                status = files.next()
-                marks.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
-        return tuple(sorted(marks))
+    def fingerprint(self) -> str:
+        """Changes with the input files, so a changed input refits the forest."""
+        return input_fingerprint(self.spark, self.input_dir, *FORECAST_TABLES)
 
     def tuned(self, train_on: str = "earlier", seed: int = forecast.DEFAULT_SEED) -> forecast.FittedForest:
         key = (id(self.spark.sparkContext._jsc), self.input_dir, self.fingerprint(), train_on, seed)
@@ -143,7 +134,10 @@ def temporal_train_test_split(spark: SparkSession, input_dir: str) -> DataFrame:
 def assembled_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Model feature list (18 doubles, NULLs kept) and label per labelled or scoring row."""
     return ForecastInputs(spark, input_dir).tagged.select(
-        "zip_code", "sale_year", features.feature_array().alias("features"), "label"
+        "zip_code",
+        "sale_year",
+        features.feature_array().alias("features"),
+        F.when(F.col("split") != "scoring", F.col("label")).alias("label"),
     )
 
 
@@ -303,6 +297,7 @@ FROM ({_TAGGED_SQL}) t WHERE split = 'labelled' AND sale_year <= {TEST_YEAR}
 
 ASSEMBLED_FEATURES_SQL = f"""
 SELECT zip_code, sale_year,
-       [{', '.join(f'TRY_CAST({c} AS DOUBLE)' for c in FEATURE_COLUMNS)}] AS features, label
+       [{', '.join(f'TRY_CAST({c} AS DOUBLE)' for c in FEATURE_COLUMNS)}] AS features,
+       CASE WHEN split <> 'scoring' THEN label END AS label
 FROM ({_TAGGED_SQL}) t
 """

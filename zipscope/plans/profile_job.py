@@ -306,10 +306,21 @@ def county_profile_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     return profile.county_summary(ProfileInputs(spark, input_dir).profile)
 
 
-def recommend_zips(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Top ten New York ZIPs for the default preference profile."""
+def recommend_zips(
+    spark: SparkSession,
+    input_dir: str,
+    weights: dict[str, float] | None = None,
+    k: int = 10,
+    filters: F.Column | None = None,
+    published: DataFrame | None = None,
+) -> DataFrame:
+    """Top ``k`` New York ZIPs for a user's preferences, or for the default ones.
+
+    With a ``published`` profile table the raw tables are not read.
+    """
     # The profile (one row per ZIP) is read twice: for the scaling bounds and for the ranking.
-    return profile.recommend_zips(reliable_checkpoint(ProfileInputs(spark, input_dir).profile))
+    rows = published if published is not None else reliable_checkpoint(ProfileInputs(spark, input_dir).profile)
+    return profile.recommend_zips(rows, weights, k, filters)
 
 
 # SQL statements of what the published tables hold, written for DuckDB over

@@ -16,7 +16,12 @@ from zipscope.plans.profile_job import ProfileInputs
 from zipscope.session import table_dir
 from zipscope.sources.schemas import RAW_SCHEMAS, RAW_TABLES, schema_of
 from zipscope.sources.sinks import merge_latest, overwrite_partitions, write_and_read
-from zipscope.sources.tables import load_table, table_path
+from zipscope.sources.tables import input_fingerprint, load_table, table_path
+
+
+def _state_path(spark: SparkSession, name: str, input_dir: str, *tables: str) -> str:
+    """Default place of a table that later runs add to: another one once the input files change."""
+    return table_dir(spark, f"{name}-{input_fingerprint(spark, input_dir, *tables)}", input_dir)
 
 
 def _path(spark: SparkSession, name: str, output_dir: str | None, input_dir: str) -> str:
@@ -50,11 +55,17 @@ def sales_quarantine(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 def sales_staged_by_year(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Typed sales written as folders per sale year (only this run's years replaced); rows per year."""
-    path = _path(spark, "sales_by_year", output_dir, input_dir)
+    """Typed sales written as folders per sale year (only this run's years replaced); rows per year of this run.
+
+    Rows are gathered by year before the write, so a year has few files; large years are split.
+    """
+    path = f"{output_dir.rstrip('/')}/sales_by_year" if output_dir else _state_path(spark, "sales_by_year", input_dir, "property_sales")
     typed = housing.typed_sales(load_table(spark, input_dir, "property_sales"))
-    overwrite_partitions(typed, path, ["sale_year"])
-    return spark.read.parquet(path).groupBy("sale_year").agg(F.count(F.lit(1)).alias("rows"))
+    overwrite_partitions(typed.hint("rebalance", "sale_year"), path, ["sale_year"])
+    stored = spark.read.parquet(path)
+    if output_dir:  # years of earlier runs may lie there too
+        stored = stored.join(F.broadcast(typed.select("sale_year").distinct().alias("t")), stored["sale_year"].eqNullSafe(F.col("t.sale_year")), "left_semi")
+    return stored.groupBy("sale_year").agg(F.count(F.lit(1)).alias("rows"))
 
 
 SALES_STAGED_BY_YEAR_SQL = f"""
@@ -69,8 +80,8 @@ def complaints_latest_state(spark: SparkSession, input_dir: str, target: str | N
     the same rows again leaves the same rows.
     """
     raw = load_table(spark, input_dir, "complaints")
-    path = target or table_dir(spark, "complaints_current", input_dir)
-    return merge_latest(spark, complaints.latest_state(raw), path, "unique_key", "received_at").select(
+    path = target or _state_path(spark, "complaints_current", input_dir, "complaints")
+    return merge_latest(spark, raw, path, "unique_key", "received_at").select(
         *complaints.COMPLAINT_COLUMNS
     )
 

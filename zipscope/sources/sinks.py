@@ -38,9 +38,12 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The newest committed version of a published or merged table."""
-    table = read_merged(spark, path)
+def read_table(spark: SparkSession, path: str, key: str | None = None, order_col: str | None = None) -> DataFrame:
+    """The current content of a published table or, given its key and order column, of a merged one."""
+    newest = _version_folders(spark, path, committed=True)
+    if newest and newest[max(newest)] == "d" and not (key and order_col):
+        raise ValueError(f"{path} is a merged table: its key and order column are needed to read it")
+    table = read_current(spark, path, key or "", order_col or "")
     if table is None:
         raise FileNotFoundError(f"no committed version under {path}")
     return table
@@ -108,14 +111,6 @@ def _next_version(spark: SparkSession, path: str) -> int:
     return max(_version_folders(spark, path, committed=False), default=0) + 1
 
 
-def read_merged(spark: SparkSession, path: str) -> DataFrame | None:
-    """The latest committed full version of a table, or None before the first write."""
-    full = [n for n, kind in _version_folders(spark, path, committed=True).items() if kind == "v"]
-    if not full:
-        return None
-    return spark.read.parquet(version_path(path, max(full)))
-
-
 def newest_per_key(rows: DataFrame, key: str, order_col: str) -> DataFrame:
     """The row with the greatest ``order_col`` per key (equal key and order value are copies)."""
     others = [c for c in rows.columns if c != key]
@@ -157,27 +152,38 @@ def merge_latest(
     version: int | None = None,
     base_version: int | None = None,
     compact_every: int = 8,
+    compact_share: float = 0.5,
 ) -> DataFrame:
     """Upsert ``updates`` into the table at ``path``, keeping the newest row per key.
 
     Merge on read: a merge writes only the newest row per key of ``updates``
-    as a delta version, so its cost follows the batch, not the table; every
-    ``compact_every``-th version (and the first) is instead a full version,
-    the newest row per key over the previous state and the updates, which
-    bounds the deltas a reader combines. Versions go to fresh folders, so
+    as a delta version, so its cost follows the batch, not the table. The first
+    is a full version, and so is any ``compact_every``-th one once the deltas
+    hold ``compact_share`` of the last full version's bytes: the newest row per
+    key over the previous state and the updates. Versions go to fresh folders, so
     readers never see half-written data and a retried merge rewrites the same
     version. Applying the same updates again leaves the same rows.
     """
-    versions = committed_versions(spark, path)
-    if base_version is None:
-        base_version = versions[-1] if versions else None
     if version is None:
         version = _next_version(spark, path)
-    fresh = newest_per_key(updates, key, order_col)
-    current = read_current(spark, path, key, order_col, upto=base_version) if base_version is not None else None
-    if current is None or version % compact_every == 0:
-        merged = fresh if current is None else newest_per_key(current.unionByName(fresh), key, order_col)
+        base_version = max(committed_versions(spark, path), default=None)
+    if base_version is None:
+        newest_per_key(updates, key, order_col).write.mode("overwrite").parquet(version_path(path, version))
+    elif version % compact_every == 0 and _delta_share(spark, path, base_version) >= compact_share:
+        current = read_current(spark, path, key, order_col, upto=base_version)
+        merged = newest_per_key(current.unionByName(updates.select(*current.columns)), key, order_col)
         merged.write.mode("overwrite").parquet(version_path(path, version))
     else:
-        fresh.write.mode("overwrite").parquet(delta_path(path, version))
+        newest_per_key(updates, key, order_col).write.mode("overwrite").parquet(delta_path(path, version))
     return read_current(spark, path, key, order_col, upto=version)
+
+
+def _delta_share(spark: SparkSession, path: str, upto: int) -> float:
+    """Bytes of the deltas after the last full version, as a share of that version."""
+    folders = {n: k for n, k in _version_folders(spark, path, committed=True).items() if n <= upto}
+    full = max((n for n, k in folders.items() if k == "v"), default=None)
+    if full is None:
+        return 1.0
+    fs, _, jvm = _hadoop_fs(spark, path)
+    size = lambda folder: fs.getContentSummary(jvm.org.apache.hadoop.fs.Path(folder)).getLength()
+    return sum(size(delta_path(path, n)) for n, k in folders.items() if k == "d" and n > full) / max(size(version_path(path, full)), 1)

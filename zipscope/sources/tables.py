@@ -1,6 +1,7 @@
 """Loaders for raw and staged tables.
 
-Every raw table is one Parquet dataset named ``<input_dir>/<table>.parquet``.
+Every raw table is one Parquet dataset named ``<input_dir>/<table>.parquet``, or
+headered CSV named ``<input_dir>/<table>.csv``.
 Loads compare the stored schema with the declared one first, so the jobs fail
 loudly on a renamed column or a changed type, then read with the declared
 schema so that projections and filters reach the Parquet scan.
@@ -8,6 +9,8 @@ schema so that projections and filters reach the Parquet scan.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -44,10 +47,34 @@ def table_path(input_dir: str, name: str) -> str:
     return f"{input_dir.rstrip('/')}/{name}.parquet"
 
 
+def _stored_path(spark: SparkSession, input_dir: str, name: str):
+    """Hadoop path and file system of a raw table: its Parquet dataset or, without one, its CSV."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    parquet = jvm.org.apache.hadoop.fs.Path(table_path(input_dir, name))
+    csv = jvm.org.apache.hadoop.fs.Path(f"{input_dir.rstrip('/')}/{name}.csv")
+    files = parquet.getFileSystem(conf)
+    return (csv if not files.exists(parquet) and files.exists(csv) else parquet), files
+
+
+def input_fingerprint(spark: SparkSession, input_dir: str, *names: str) -> str:
+    """A short text that changes with the names, sizes or times of the tables' files."""
+    marks = []
+    for name in names:
+        path, files = _stored_path(spark, input_dir, name)
+        found = files.listFiles(path, True)
+        while found.hasNext():
+            status = found.next()
+            marks.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
+    return hashlib.sha1(repr(sorted(marks)).encode()).hexdigest()[:12]
+
+
 def load_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Load one raw table by name with its declared schema."""
+    """Load one raw table by name with its declared schema, from Parquet or headered CSV."""
     if name not in RAW_SCHEMAS:
         raise KeyError(f"unknown raw table {name!r}")
+    path, _ = _stored_path(spark, input_dir, name)
+    if str(path.getName()).endswith(".csv"):
+        return csv_scan(spark, str(path), schema_of(name))
     return read_parquet_checked(spark, table_path(input_dir, name), schema_of(name))
 
 

@@ -30,19 +30,23 @@ from zipscope.sources.sinks import committed_versions, merge_latest, read_curren
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def arrivals(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet arrival files of ``source_dir`` (oldest first) with the declared schema."""
-    return (
-        spark.readStream.schema(schema_of("complaints"))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+def arrivals(spark: SparkSession, source_dir: str, files_per_batch: int | None = None, pattern: str | None = None) -> DataFrame:
+    """Stream the Parquet arrival files of ``source_dir`` (oldest first) with the declared schema.
+
+    A micro-batch takes all waiting files unless ``files_per_batch`` limits it.
+    ``pattern`` selects files by name.
+    """
+    reader = spark.readStream.schema(schema_of("complaints"))
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if pattern is not None:
+        reader = reader.option("pathGlobFilter", pattern)
+    return reader.parquet(source_dir)
 
 
-def _base_version(spark: SparkSession, path: str, batch_id: int) -> int | None:
-    """Newest committed version written before this batch (versions are batch ids + 1)."""
-    earlier = [v for v in committed_versions(spark, path) if v <= batch_id]
-    return earlier[-1] if earlier else None
+def _base_version(batch_id: int) -> int | None:
+    """Version that the batch before this one wrote (versions are batch ids + 1)."""
+    return batch_id or None
 
 
 def read_version(spark: SparkSession, path: str, version: int | None) -> DataFrame | None:
@@ -52,7 +56,18 @@ def read_version(spark: SparkSession, path: str, version: int | None) -> DataFra
 def _run(query_df: DataFrame, fn, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
     writer = query_df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    # State per request outgrows memory, so it is kept on disk. A query takes the setting when it starts.
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    conf = query_df.sparkSession.conf
+    before = conf.get(setting, None)
+    conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return writer.start()
+    finally:
+        if before is None:
+            conf.unset(setting)
+        else:
+            conf.set(setting, before)
 
 
 # Current state of every request -------------------------------------------------------
@@ -66,12 +81,12 @@ def start_latest_state(
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_latest(
             spark,
-            complaints.latest_state(batch),
+            batch,
             target,
             "unique_key",
             "received_at",
             version=batch_id + 1,
-            base_version=_base_version(spark, target, batch_id),
+            base_version=_base_version(batch_id),
         )
 
     return _run(stream, merge, checkpoint, "complaints_latest_state", available_now)
@@ -133,7 +148,7 @@ def start_complaint_scores(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        base = read_version(spark, counts_path, _base_version(spark, counts_path, batch_id))
+        base = read_version(spark, counts_path, _base_version(batch_id))
         changes = batch.select("zip_code", "complaint_type", F.col("delta").alias("requests"))
         merged = changes if base is None else base.unionByName(changes)
         totals = (
@@ -177,7 +192,7 @@ def start_daily_noise_counts(
     closed_path = f"{out_path}/closed"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        base = _base_version(spark, progress_path, batch_id)
+        base = _base_version(batch_id)
         prev_max = None  # newest created_date so far, in epoch microseconds
         if base is not None:
             prev_max = spark.read.parquet(version_path(progress_path, base)).first()["max_created_us"]
@@ -223,7 +238,7 @@ def current_daily_noise_counts(spark: SparkSession, out_path: str) -> DataFrame:
     open_counts = open_rows.groupBy("zip_code", "day").agg(F.count_distinct("unique_key").alias("noise_requests"))
     parts = [open_counts]
     try:
-        closed = spark.read.parquet(f"{out_path}/closed")
+        closed = spark.read.schema("zip_code string, day date, noise_requests long, batch long").parquet(f"{out_path}/closed")
         parts.append(closed.where(F.col("batch") < progress[-1]).drop("batch"))
     except Exception as missing:
         if "PATH_NOT_FOUND" not in str(missing):
