@@ -8,6 +8,8 @@ white space are encoded whole, because there the cut would change the result.
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,9 +17,9 @@ import pyarrow.compute as pc
 #: A space next to other white space, as the tokenizers' patterns see it.
 _SPACE_RUN = r"[\s\v\p{Z}\x{85}] | [\s\v\p{Z}\x{85}]"
 #: Distinct pieces that a worker remembers (about 150 bytes each).
-_REMEMBERED = 1_000_000
-#: Pieces sent to the tokenizer in one string.
-_JOINED = 256
+_REMEMBERED = 400_000
+#: Pieces sent to the tokenizer in one string, and strings sent at once: results take far more memory than texts.
+_JOINED, _AT_ONCE = 256, 32
 
 
 class PieceEncoder:
@@ -26,6 +28,7 @@ class PieceEncoder:
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads would only take memory
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         special = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
         if not special:
@@ -61,10 +64,12 @@ class PieceEncoder:
             ids = self._whole(odd)
             self._remember(odd, np.concatenate(ids), np.array([len(x) for x in ids]))
         groups = [plain[i : i + _JOINED] for i in range(0, len(plain), _JOINED)]
-        for group, ids in zip(groups, self._whole([self.separator.join(g) for g in groups])):
-            cuts = np.flatnonzero(ids == self.separator_id)
-            lengths = np.diff(np.concatenate([[-1], cuts, [len(ids)]])) - 1
-            self._remember(group, ids[ids != self.separator_id], lengths)
+        for k in range(0, len(groups), _AT_ONCE):
+            some = groups[k : k + _AT_ONCE]
+            for group, ids in zip(some, self._whole([self.separator.join(g) for g in some])):
+                cuts = np.flatnonzero(ids == self.separator_id)
+                lengths = np.diff(np.concatenate([[-1], cuts, [len(ids)]])) - 1
+                self._remember(group, ids[ids != self.separator_id], lengths)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a text column one after the other, and the number of ids of each text.
@@ -116,7 +121,7 @@ def encoder(tokenizer_json: str) -> PieceEncoder:
     return _ENCODERS[key]
 
 
-def bounded(texts: pa.Array, limit: int = 8 << 20):
+def bounded(texts: pa.Array, limit: int = 4 << 20):
     """Cut a text column into (first row, slice) of at most about ``limit`` bytes, whole texts each."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     block = np.cumsum(sizes) // limit
