@@ -68,7 +68,7 @@ def _described(docs: DataFrame, id_col: str, text_col: str, size: int, keep: boo
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = np.arange(_BANDS, dtype=np.uint32)[:, None]
         for batch in batches:
-            for first, texts in bounded(batch.column(1), 8 << 20):
+            for first, texts in bounded(batch.column(1), 2 << 20):
                 rows = []
                 for shingles in shingle_sets(texts, size):
                     if not len(shingles):
@@ -155,7 +155,7 @@ def _verified(pairs: DataFrame, entries: DataFrame, docs: DataFrame, id_col: str
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, part in bounded(batch.column(0), 8 << 20):
+            for _, part in bounded(batch.column(0), 2 << 20):
                 sets = [s for s in shingle_sets(part, size) if len(s)]
                 yield pa.RecordBatch.from_arrays([pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())], names=["key", "shingles"])
 

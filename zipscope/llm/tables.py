@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -31,9 +33,22 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def map_batches(df: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for functions that import from this package."""
+    """``mapInArrow`` for functions that import from this package.
+
+    Workers outlive their tasks, so a task returns its free memory to the system when it ends.
+    """
+
+    def tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from function(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+            if trim:  # only some C libraries have it
+                trim(0)
+
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(tidy, schema)
 
 
 def corpus_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 #: A space next to other white space, as the tokenizers' patterns see it.
 _SPACE_RUN = r"[\s\v\p{Z}\x{85}] | [\s\v\p{Z}\x{85}]"
 #: Distinct pieces that a worker remembers (about 150 bytes each).
-_REMEMBERED = 400_000
+_REMEMBERED = 250_000
 #: Pieces sent to the tokenizer in one string, and strings sent at once: results take far more memory than texts.
 _JOINED, _AT_ONCE = 256, 32
 
