@@ -5,8 +5,8 @@ together; candidates lose MinHash comparisons step by step as soon as it is impr
 that they reach the threshold (Bayesian pruning), and the rest are compared exactly.
 
 A band that many entries share is not expanded into pairs. Its entries first meet one hub.
-Those still in different groups are then compared block by block, and a block gives out only
-the pairs that pass the MinHash comparison.
+Those still in different groups are then compared block by block. A block verifies its
+candidates itself and gives out only links that join groups, fewer than it has entries.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ _VALUES = 256
 _STEPS = (32, 64, 128, 256)
 #: A pair is dropped when the probability that it reaches the threshold falls below this.
 _TOLERANCE = 1e-3
-#: Entries of one band that are compared in one block.
-_BLOCK = 1000
+#: Entries of one band in a slice, and bytes of their shingles; two slices are compared in one block.
+_SLICE_ROWS, _SLICE_BYTES = 1000, 32 << 20
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(1, 2**63, _VALUES, np.uint64) | np.uint64(1)
 _SHIFTS = _RANDOM.integers(0, 2**63, _VALUES, np.uint64)
@@ -117,41 +117,58 @@ def _probable(pairs: DataFrame, entries: DataFrame, threshold: float) -> DataFra
     return map_batches(both, compare, "a binary, b binary")
 
 
-def _probable_across(grouped: DataFrame, threshold: float) -> DataFrame:
-    """(a, b, matches) of probable pairs that share a band but not a group.
+def _similarity(x: np.ndarray, y: np.ndarray) -> float:
+    """Jaccard similarity of two sorted sets."""
+    shared = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
+    return shared / (len(x) + len(y) - shared)
 
-    ``grouped`` has band, key, group and values. Entries of a band are dealt into slices; each
-    two slices make a block, so a band of any size is spread over many small blocks.
+
+def _links_across(grouped: DataFrame, threshold: float) -> DataFrame:
+    """Verified links (a, b) that join all similar entries which share a band but not a group.
+
+    ``grouped`` has band, key, group, values, bands and shingles. A pair of different groups has a
+    member outside the band's largest group. So only those entries, the few that no hub caught,
+    are copied to every slice of their band; those of the largest group meet only them.
     """
     least = [least_matches(n, threshold) for n in _STEPS]
-    slices = grouped.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).alias("slices"))
-    own = F.pmod(F.xxhash64("key"), F.col("slices"))
-    dealt = grouped.join(slices, "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    dealt = dealt.select("band", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), (F.col("own") <= F.col("other")).alias("left"), "key", "group", "values")
+    size = lambda large: F.greatest(F.count(F.when(large, 1)) / _SLICE_ROWS, F.coalesce(F.sum(F.when(large, F.length("shingles"))), F.lit(0)) / _SLICE_BYTES)
+    largest = grouped.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(F.max_by("group", F.struct("n", "group")).alias("largest"))
+    grouped = grouped.join(largest, "band").withColumn("large", F.col("group") == F.col("largest")).drop("largest")
+    slices = grouped.groupBy("band").agg(F.ceil(size(~F.col("large"))).alias("few"), F.ceil(size(F.col("large"))).alias("many"))
+    draw = lambda n: F.pmod(F.xxhash64("key"), F.col(n))
+    own = F.when(F.col("large"), F.col("few") + draw("many")).otherwise(draw("few"))
+    last = F.col("few") - 1 + F.when(F.col("large"), 0).otherwise(F.col("many"))
+    dealt = grouped.join(slices, "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    dealt = dealt.select("band", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), (F.col("own") <= F.col("other")).alias("left"), "key", "group", "values", "bands", "shingles")
 
     def compare(block: pa.Table) -> pa.Table:
-        keys, groups, values = block["key"].to_pylist(), block["group"].combine_chunks().dictionary_encode(), _rows(block["values"])
-        groups = (groups.combine_chunks() if isinstance(groups, pa.ChunkedArray) else groups).indices.to_numpy()
-        left = block["left"].to_numpy()
-        inner = block["first"][0].as_py() == block["second"][0].as_py()
+        keys, values = block["key"].to_pylist(), _rows(block["values"])
+        groups = np.unique(np.array([g.hex() for g in block["group"].to_pylist()]), return_inverse=True)[1]
+        bands = np.array(block["bands"].to_pylist())
+        earlier = bands[:, : int(np.flatnonzero(bands[0] == block["band"][0].as_py())[0])]
+        shingles = [np.frombuffer(v.as_buffer(), np.uint64) for v in block["shingles"]]
+        left, inner = block["left"].to_numpy(), block["first"][0].as_py() == block["second"][0].as_py()
         others = np.arange(len(left)) if inner else np.flatnonzero(~left)
-        found: list[tuple[bytes, bytes, int]] = []
+        found = []
         for i in np.flatnonzero(left):
             b = others[(groups[others] != groups[i]) & ((others > i) | (not inner))]
             alive, matches = _judge(values, values, np.full(len(b), i), b, least)
-            found += [(*sorted((keys[i], keys[j])), int(m)) for j, m in zip(b[alive], matches)]
-        return pa.table([pa.array([f[k] for f in found], t) for k, t in enumerate((pa.binary(), pa.binary(), pa.int64()))], names=["a", "b", "matches"])
+            b = b[alive[np.argsort(-matches, kind="stable")]]
+            for j in b[~(earlier[b] == earlier[i]).any(axis=1)]:  # the first band that a pair shares judges it
+                if groups[i] != groups[j] and _similarity(shingles[i], shingles[j]) >= threshold:
+                    found.append(sorted((keys[i], keys[j])))
+                    groups[groups == groups[j]] = groups[i]
+        return pa.table([pa.array([f[k] for f in found], pa.binary()) for k in range(2)], names=["a", "b"])
 
     ship_package(grouped.sparkSession)
-    return dealt.groupBy("band", "first", "second").applyInArrow(compare, "a binary, b binary, matches long").distinct()
+    return dealt.groupBy("band", "first", "second").applyInArrow(compare, "a binary, b binary")
 
 
-def _verified(pairs: DataFrame, entries: DataFrame, docs: DataFrame, id_col: str, text_col: str, size: int, threshold: float) -> DataFrame:
-    """Pairs whose shingle sets have a Jaccard similarity of at least ``threshold``, with that similarity."""
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = entries.join(involved, "key", "left_semi").select(F.col("id").alias("wanted"), "key")
+def _shingles(keys: DataFrame, entries: DataFrame, docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
+    """Shingle sets of some entries, cut anew from one document of each. Columns key, shingles."""
+    wanted = entries.join(keys, "key", "left_semi").select(F.col("id").alias("wanted")).distinct()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = rows.join(texts.select("wanted").distinct(), F.col("id").eqNullSafe(F.col("wanted")), "left_semi").select("text")
+    rows = rows.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi").select("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,20 +176,20 @@ def _verified(pairs: DataFrame, entries: DataFrame, docs: DataFrame, id_col: str
                 sets = [s for s in shingle_sets(part, size) if len(s)]
                 yield pa.RecordBatch.from_arrays([pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())], names=["key", "shingles"])
 
-    sets = map_batches(rows, cut, "key binary, shingles binary").join(involved, "key", "left_semi").dropDuplicates(["key"])
-    sets = stored(sets, "shingle-sets")
+    sets = map_batches(rows, cut, "key binary, shingles binary").join(keys, "key", "left_semi")
+    return stored(sets.dropDuplicates(["key"]), "shingle-sets")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) whose shingle sets have a Jaccard similarity of at least ``threshold``."""
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b").select("a", "b", "left", "right")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar = []
-            for left, right in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (left, right))
-                shared = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
-                similar.append(shared / (len(x) + len(y) - shared))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(similar, pa.float64())], names=["a", "b", "similarity"])
+            similar = [_similarity(*(np.frombuffer(v.as_buffer(), np.uint64) for v in pair)) >= threshold for pair in zip(batch.column(2), batch.column(3))]
+            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    return map_batches(both, compare, "a binary, b binary, similarity double").where(F.col("similarity") >= threshold)
+    return map_batches(both, compare, "a binary, b binary")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -207,25 +224,24 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, id_c
     rows = stored(_described(docs, id_col, text_col, size, keep), "minhash")
     entries = stored(rows.where("key is not null").select("id", "key", "values", "bands").dropDuplicates(["key"]), "minhash-entries")
     banded = entries.select("key", F.explode("bands").alias("band"))
-    hubs = banded.groupBy("band").agg(F.min("key").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").select("band", "a")
+    # Each band draws its own hub, so an entry meets several members of its group.
+    hubs = banded.groupBy("band").agg(F.min_by("key", F.xxhash64("band", "key")).alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").select("band", "hub")
     shared = stored(banded.join(hubs, "band"), "shared-bands")
-    verify = lambda pairs: stored(_verified(pairs, entries, docs, id_col, text_col, size, threshold), "near-links")
-    links = verify(stored(_probable(shared.select("a", F.col("key").alias("b")).where("a < b").distinct(), entries, threshold), "probable-pairs"))
+    met = shared.where("key != hub").select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct()
+    probable = stored(_probable(met, entries, threshold), "probable-pairs")
+    sets = _shingles(probable.select(F.explode(F.array("a", "b")).alias("key")).distinct(), entries, docs, id_col, text_col, size)
+    links = stored(_verified(probable, sets, threshold), "near-links")
     groups = connected(links)
 
     grouped = shared.join(groups, "key", "left").select("band", "key", F.coalesce("group", "key").alias("group"))
     mixed = grouped.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("band")
-    grouped = grouped.join(mixed, "band", "left_semi").join(entries.select("key", "values"), "key")
-    across = stored(_probable_across(grouped, threshold), "probable-pairs")
-    # The best partner of each entry comes first, as it may make its other pairs needless.
-    best = across.groupBy("a").agg(F.max_by("b", "matches").alias("b"))
-    for pairs in (best, across.select("a", "b")):
-        of_a, of_b = groups.toDF("a", "of_a"), groups.toDF("b", "of_b")
-        apart = pairs.join(of_a, "a", "left").join(of_b, "b", "left").where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
-        more = verify(stored(apart, "probable-pairs"))
-        if not more.isEmpty():
-            links = links.unionByName(more).dropDuplicates(["a", "b"])
-            groups = connected(links)
+    grouped = stored(grouped.join(mixed, "band", "left_semi"), "mixed-bands")
+    sets = _shingles(grouped.select("key").distinct(), entries, docs, id_col, text_col, size)
+    grouped = grouped.join(entries.select("key", "values", "bands"), "key").join(sets, "key")
+    across = stored(_links_across(grouped, threshold), "near-links")
+    if not across.isEmpty():
+        links = links.unionByName(across).distinct()
+        groups = connected(links)
 
     degree = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n_links"))
     first = rows.where("key is not null").groupBy("key").agg(F.min(F.struct("id", "row")).alias("first"))
