@@ -8,7 +8,7 @@ import pytest
 
 from tests.oracle import assert_same
 from zipscope.operators import amenities, census, complaints, crime, health, housing, noise
-from zipscope.plans import forecast_job, profile_job, staging_job
+from zipscope.plans import forecast_job, history_job, profile_job, staging_job
 
 CASES = {
     "state_zip_areas": (profile_job.state_zip_areas, census.STATE_ZIP_AREAS_SQL),
@@ -35,6 +35,8 @@ CASES = {
     "zip_livability_profile": (profile_job.zip_livability_profile, profile_job.ZIP_LIVABILITY_PROFILE_SQL),
     "county_profile_summary": (profile_job.county_profile_summary, profile_job.COUNTY_PROFILE_SUMMARY_SQL),
     "recommend_zips": (profile_job.recommend_zips, profile_job.RECOMMEND_ZIPS_SQL),
+    "livability_history_by_year": (history_job.livability_history_by_year, history_job.LIVABILITY_HISTORY_BY_YEAR_SQL),
+    "sales_with_complaint_history": (history_job.sales_with_complaint_history, history_job.SALES_WITH_COMPLAINT_HISTORY_SQL),
     "sales_typed_load": (staging_job.sales_typed_load, housing.TYPED_SALES_SQL),
     "sales_quarantine": (staging_job.sales_quarantine, housing.SALES_QUARANTINE_SQL),
     "sales_staged_by_year": (staging_job.sales_staged_by_year, staging_job.SALES_STAGED_BY_YEAR_SQL),

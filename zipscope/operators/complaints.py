@@ -46,11 +46,11 @@ WHERE rn = 1
 """
 
 
-def complaint_type_counts(latest: DataFrame) -> DataFrame:
-    """Requests per (ZIP, complaint type); an invalid ZIP forms its own NULL group."""
+def complaint_type_counts(latest: DataFrame, *keys: str) -> DataFrame:
+    """Requests per (ZIP, complaint type) and any further ``keys``; an invalid ZIP forms its own NULL group."""
     return (
-        latest.select(zip5_text("incident_zip").alias("zip_code"), "complaint_type")
-        .groupBy("zip_code", "complaint_type")
+        latest.select(zip5_text("incident_zip").alias("zip_code"), *keys, "complaint_type")
+        .groupBy("zip_code", *keys, "complaint_type")
         .agg(F.count(F.lit(1)).alias("requests"))
     )
 
@@ -79,8 +79,8 @@ def street_score(type_counts: DataFrame) -> DataFrame:
     )
 
 
-def complaint_scores(type_counts: DataFrame) -> DataFrame:
-    """Noise and street-condition counts per ZIP and their reciprocal scores.
+def complaint_scores(type_counts: DataFrame, *keys: str) -> DataFrame:
+    """Noise and street-condition counts per ZIP (and ``keys``) and their reciprocal scores.
 
     One aggregation instead of two tables and a full outer join: a ZIP with
     only one kind keeps its row, the absent count and score are NULL.
@@ -89,11 +89,12 @@ def complaint_scores(type_counts: DataFrame) -> DataFrame:
     street = F.sum(F.when(F.col("complaint_type") == STREET_CONDITION, F.col("requests")))
     return (
         type_counts.where(F.col("zip_code").isNotNull())
-        .groupBy("zip_code")
+        .groupBy("zip_code", *keys)
         .agg(noise.cast("bigint").alias("noise_count"), street.cast("bigint").alias("street_condition_count"))
         .where(F.col("noise_count").isNotNull() | F.col("street_condition_count").isNotNull())
         .select(
             "zip_code",
+            *keys,
             "noise_count",
             "street_condition_count",
             (F.lit(1.0) / F.col("noise_count")).alias("quiet_community"),

@@ -10,19 +10,27 @@ from zipscope.operators.census import POPULATION_BY_ZIP_SQL
 from zipscope.operators.housing import CRIME_COLUMNS, zip_rule_sql
 
 
-def populated_sales(raw_sales: DataFrame, population: DataFrame, year: int = 2018) -> DataFrame:
+def populated_sales(raw_sales: DataFrame, population: DataFrame, year: int | None = 2018) -> DataFrame:
     """Raw sales of ``year`` with a precinct and a valid ZIP that has a population row.
 
+    Without a year, sales of every year come with their ``sale_year``, and the
+    functions below then work within each year.
+
     Repeated deliveries are kept; every consumer below reduces to distinct values.
     """
-    sales = raw_sales.where((F.col("sale_year") == year) & F.col("precinct").isNotNull()).select(
-        zip5_text("zip_code").alias("zip_code"), "precinct", *CRIME_COLUMNS
+    wanted = F.col("sale_year").isNotNull() if year is None else F.col("sale_year") == year
+    sales = raw_sales.where(wanted & F.col("precinct").isNotNull()).select(
+        zip5_text("zip_code").alias("zip_code"), *["sale_year"] * (year is None), "precinct", *CRIME_COLUMNS
     )
     return sales.where(F.col("zip_code").isNotNull()).join(
         population.select("zip_code", "population"), "zip_code"
     )
 
 
+def _year(df: DataFrame) -> list[str]:
+    return [c for c in df.columns if c == "sale_year"]
+
+
 def precinct_crimes(kept: DataFrame) -> DataFrame:
     """Distinct (ZIP, precinct, population, crime sum) of the kept sales.
 
@@ -31,12 +39,12 @@ def precinct_crimes(kept: DataFrame) -> DataFrame:
     share one scan and one shuffle.
     """
     crimes = F.col("misdemeanor") + F.col("non_major_felony") + F.col("major_felony") + F.col("violation")
-    return kept.select("zip_code", "precinct", "population", crimes.alias("crimes")).distinct()
+    return kept.select("zip_code", *_year(kept), "precinct", "population", crimes.alias("crimes")).distinct()
 
 
 def precinct_zip_counts(per_zip: DataFrame) -> DataFrame:
     """Distinct populated ZIPs with a sale in each precinct (from ``precinct_crimes`` or kept sales)."""
-    return per_zip.groupBy("precinct").agg(F.count_distinct("zip_code").alias("zip_count"))
+    return per_zip.groupBy(*_year(per_zip), "precinct").agg(F.count_distinct("zip_code").alias("zip_count"))
 
 
 def crime_index(per_zip: DataFrame, zip_counts: DataFrame, cap: float = 100.0) -> DataFrame:
@@ -51,9 +59,9 @@ def crime_index(per_zip: DataFrame, zip_counts: DataFrame, cap: float = 100.0) -
         F.col("crimes"), (F.col("population") * F.col("zip_count")).cast("double")
     ) * F.lit(1000.0)
     return (
-        per_zip.join(zip_counts, "precinct")
-        .select("zip_code", index.alias("crime_index"))
-        .select("zip_code", F.when(F.col("crime_index") >= cap, F.lit(cap)).otherwise(F.col("crime_index")).alias("crime_index"))
+        per_zip.join(zip_counts, [*_year(per_zip), "precinct"])
+        .select("zip_code", *_year(per_zip), index.alias("crime_index"))
+        .select("zip_code", *_year(per_zip), F.when(F.col("crime_index") >= cap, F.lit(cap)).otherwise(F.col("crime_index")).alias("crime_index"))
         .distinct()
     )
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,3 +117,42 @@ def recommend_zips(
     # At most k rows remain, so this ranking window is tiny.
     rank = F.row_number().over(Window.orderBy(F.col("score").desc(), F.col("zip_code").asc()))
     return top.select(rank.cast("int").alias("rank"), "zip_code", "score")
+
+
+def recommend_zips_for_users(profile: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best ZIPs of every user, by that user's own filter and weights.
+
+    ``users`` has user_id, age_level (the wanted level, NULL for any) and one weight per
+    indicator of ``DEFAULT_WEIGHTS``; negative weights prefer low values. Indicators are scaled
+    over the rows of the wanted level, as in ``recommend_zips``. Scores are rounded to nine
+    decimals; ties go to the smaller ZIP. A user without any weight has no rows.
+
+    Users with equal preferences share one ranking. It sorts an array that holds the ZIPs of a
+    level, whose length the number of ZIPs bounds, so users never meet ZIPs in a join.
+    """
+    indicators = list(DEFAULT_WEIGHTS)
+    level = Window.partitionBy("wanted")
+    rows = profile.withColumn("wanted", F.explode(F.array_distinct(F.array(F.lit(None).cast("string"), "age_level"))))
+
+    def scaled(c: str) -> F.Column:
+        value, low, high = F.col(c).cast("double"), F.min(c).over(level), F.max(c).over(level)
+        return F.coalesce(F.when(high > low, (value - low) / (high - low)), F.lit(0.5)).alias(c)
+
+    rows = rows.select("wanted", "zip_code", *[scaled(c) for c in indicators])
+    levels = rows.groupBy("wanted").agg(F.collect_list(F.struct("zip_code", *indicators)).alias("zips"))
+
+    weight = {c: F.col("preference")[c] for c in indicators}
+    total = reduce(add, [F.abs(w) for w in weight.values()])
+
+    def rated(row: F.Column) -> F.Column:
+        parts = [F.abs(w) * F.when(w < 0, 1 - row[c]).otherwise(row[c]) for c, w in weight.items()]
+        return F.struct((-F.round(reduce(add, parts) / total, 9)).alias("below"), row["zip_code"].alias("zip_code"))
+
+    wishes = users.select("user_id", F.struct("age_level", *[F.col(c).cast("double").alias(c) for c in indicators]).alias("preference"))
+    best = (
+        wishes.select("preference").distinct().where(total > 0)
+        .join(levels, F.col("preference.age_level").eqNullSafe(F.col("wanted")))
+        .select("preference", F.slice(F.array_sort(F.transform("zips", rated)), 1, k).alias("best"))
+    )
+    ranked = wishes.join(best, "preference").select("user_id", F.posexplode("best").alias("place", "zip"))
+    return ranked.select("user_id", (F.col("place") + 1).alias("rank"), "zip.zip_code", (-F.col("zip.below")).alias("score"))
