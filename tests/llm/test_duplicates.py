@@ -48,6 +48,27 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert all(r["keeper"] == (r["doc_id"] == r["class_id"]) for r in found)
 
 
+def test_every_link_of_a_large_group_counts(spark, monkeypatch):
+    rng = random.Random(3)
+    words = invented(rng, 300).split()
+    texts = []
+    for k in range(90):  # slightly edited copies of one text
+        changed = list(words)
+        for _ in range(rng.randint(1, 4)):
+            changed[rng.randrange(len(words))] = f"new{k}"
+        texts.append(" ".join(changed))
+    texts += texts[:5] + [invented(rng, 100) for _ in range(5)]
+    sets = [frozenset(shingles(t)) for t in texts]
+    want = {k: sum(5 * len(a & b) >= 4 * len(a | b) for b in set(sets) - {a}) for k, a in enumerate(sets)}
+    assert max(want.values()) > 80
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    for rows in (1000, 30):  # one slice, and several that meet in blocks
+        monkeypatch.setattr(near_duplicates, "_SLICE_ROWS", rows)
+        found = near_duplicates.near_duplicates(docs).collect()
+        assert {r["doc_id"]: r["n_links"] for r in found} == want
+        assert {r["doc_id"]: r["class_id"] for r in found} == brute_groups(list(enumerate(texts)))
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -4,9 +4,9 @@ Texts with the same shingles become one entry. MinHash bands bring similar entri
 together; candidates lose MinHash comparisons step by step as soon as it is improbable
 that they reach the threshold (Bayesian pruning), and the rest are compared exactly.
 
-A band that many entries share is not expanded into pairs. Its entries first meet one hub.
-Those still in different groups are then compared block by block. A block verifies its
-candidates itself and gives out only links that join groups, fewer than it has entries.
+A band that many entries share is not expanded into pairs. Its entries are compared block by
+block. A block verifies all its candidates itself and gives out the number of links of each
+entry, and of the links only as many as it takes to join the entries, fewer than there are.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ _VALUES = 256
 _STEPS = (32, 64, 128, 256)
 #: A pair is dropped when the probability that it reaches the threshold falls below this.
 _TOLERANCE = 1e-3
+#: A band with more entries than this is crowded: blocks compare its entries.
+_CROWD = 16
 #: Entries of one band in a slice, and bytes of their shingles; two slices are compared in one block.
 _SLICE_ROWS, _SLICE_BYTES = 1000, 32 << 20
 _RANDOM = np.random.default_rng(11)
@@ -123,45 +125,57 @@ def _similarity(x: np.ndarray, y: np.ndarray) -> float:
     return shared / (len(x) + len(y) - shared)
 
 
-def _links_across(grouped: DataFrame, threshold: float) -> DataFrame:
-    """Verified links (a, b) that join all similar entries which share a band but not a group.
+def _links_in_crowds(crowded: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Links of all similar entries that share a crowded band: their number per entry, and enough links to join them.
 
-    ``grouped`` has band, key, group, values, bands and shingles. A pair of different groups has a
-    member outside the band's largest group. So only those entries, the few that no hub caught,
-    are copied to every slice of their band; those of the largest group meet only them.
+    ``crowded`` has band, key, crowded (all crowded bands of the entry), values and shingles. The
+    entries of a band are dealt to slices, and any two slices meet in one block.
     """
     least = [least_matches(n, threshold) for n in _STEPS]
-    size = lambda large: F.greatest(F.count(F.when(large, 1)) / _SLICE_ROWS, F.coalesce(F.sum(F.when(large, F.length("shingles"))), F.lit(0)) / _SLICE_BYTES)
-    largest = grouped.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(F.max_by("group", F.struct("n", "group")).alias("largest"))
-    grouped = grouped.join(largest, "band").withColumn("large", F.col("group") == F.col("largest")).drop("largest")
-    slices = grouped.groupBy("band").agg(F.ceil(size(~F.col("large"))).alias("few"), F.ceil(size(F.col("large"))).alias("many"))
-    draw = lambda n: F.pmod(F.xxhash64("key"), F.col(n))
-    own = F.when(F.col("large"), F.col("few") + draw("many")).otherwise(draw("few"))
-    last = F.col("few") - 1 + F.when(F.col("large"), 0).otherwise(F.col("many"))
-    dealt = grouped.join(slices, "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
-    dealt = dealt.select("band", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), (F.col("own") <= F.col("other")).alias("left"), "key", "group", "values", "bands", "shingles")
+    slices = crowded.groupBy("band").agg(F.ceil(F.greatest(F.count(F.lit(1)) / _SLICE_ROWS, F.sum(F.length("shingles")) / _SLICE_BYTES)).alias("slices"))
+    dealt = crowded.join(slices, "band").withColumn("own", F.pmod(F.xxhash64("key"), F.col("slices"))).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    dealt = dealt.select("band", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), (F.col("own") <= F.col("other")).alias("left"), "key", "crowded", "values", "shingles")
 
     def compare(block: pa.Table) -> pa.Table:
-        keys, values = block["key"].to_pylist(), _rows(block["values"])
-        groups = np.unique(np.array([g.hex() for g in block["group"].to_pylist()]), return_inverse=True)[1]
-        bands = np.array(block["bands"].to_pylist())
-        earlier = bands[:, : int(np.flatnonzero(bands[0] == block["band"][0].as_py())[0])]
-        shingles = [np.frombuffer(v.as_buffer(), np.uint64) for v in block["shingles"]]
+        keys, values, band = block["key"].to_pylist(), _rows(block["values"]), block["band"][0].as_py()
+        # The smallest crowded band that a pair shares judges it. Each row marks its smaller ones.
+        smaller = [[x for x in own if x < band] for own in block["crowded"].to_pylist()]
+        numbers = {x: k for k, x in enumerate({x for own in smaller for x in own})}
+        earlier = np.full((len(keys), _BANDS), -1)
+        for i, own in enumerate(smaller):
+            earlier[i, : len(own)] = [numbers[x] for x in own]
+        sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in block["shingles"]]
+        sizes = np.array([len(x) for x in sets])
+        codes = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32), np.cumsum(sizes)[:-1])
+        held, judged = np.zeros(1 + max(int(c.max()) for c in codes), bool), np.zeros(len(numbers) + 1, bool)
         left, inner = block["left"].to_numpy(), block["first"][0].as_py() == block["second"][0].as_py()
         others = np.arange(len(left)) if inner else np.flatnonzero(~left)
-        found = []
+        groups, degree, joining = np.arange(len(keys)), np.zeros(len(keys), np.int64), []
         for i in np.flatnonzero(left):
-            b = others[(groups[others] != groups[i]) & ((others > i) | (not inner))]
-            alive, matches = _judge(values, values, np.full(len(b), i), b, least)
-            b = b[alive[np.argsort(-matches, kind="stable")]]
-            for j in b[~(earlier[b] == earlier[i]).any(axis=1)]:  # the first band that a pair shares judges it
-                if groups[i] != groups[j] and _similarity(shingles[i], shingles[j]) >= threshold:
-                    found.append(sorted((keys[i], keys[j])))
-                    groups[groups == groups[j]] = groups[i]
-        return pa.table([pa.array([f[k] for f in found], pa.binary()) for k in range(2)], names=["a", "b"])
-
-    ship_package(grouped.sparkSession)
-    return dealt.groupBy("band", "first", "second").applyInArrow(compare, "a binary, b binary")
+            own = earlier[i][earlier[i] >= 0]
+            judged[own] = True
+            b = others[others > i] if inner else others
+            b = b[~judged[earlier[b]].any(axis=1)]  # the last mark, which -1 reads, is never set
+            judged[own] = False
+            b = b[_judge(values, values, np.full(len(b), i), b, least)[0]]
+            held[codes[i]] = True
+            shared = np.array([np.count_nonzero(held[codes[j]]) for j in b], np.int64)
+            held[codes[i]] = False
+            b = b[shared / (sizes[i] + sizes[b] - shared) >= threshold]
+            degree[i] += len(b)
+            degree[b] += 1
+            met, at = np.unique(groups[b], return_index=True)
+            at = at[met != groups[i]]
+            if len(at):
+                joining += [(keys[i], keys[j]) for j in b[at]]
+                groups[np.isin(groups, groups[b[at]])] = groups[i]
+        linked = np.flatnonzero(degree)
+        rows = [(keys[i], None, int(degree[i])) for i in linked] + [(*sorted(pair), 0) for pair in joining]
+        return pa.table([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.binary(), pa.binary(), pa.int64()))], names=["a", "b", "n"])
+
+    ship_package(crowded.sparkSession)
+    found = stored(dealt.groupBy("band", "first", "second").applyInArrow(compare, "a binary, b binary, n long"), "crowded-links")
+    return found.where("b is null").select(F.col("a").alias("key"), "n"), found.where("b is not null").select("a", "b")
 
 
 def _shingles(keys: DataFrame, entries: DataFrame, docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
@@ -213,37 +227,35 @@ def connected(links: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, id_col: str = "doc_id", text_col: str = "text", keep: bool = False) -> DataFrame:
     """Groups of documents that near-duplicate links connect; one row per row of ``docs``.
 
-    Columns: the id; class_id, the smallest id of its group; n_links, the verified links that
-    join its text to different texts; keeper, true for one row of each group. Two texts are
+    Columns: the id; class_id, the smallest id of its group; n_links, the number of
+    different texts that its text is linked to; keeper, true for one row of each group. Two texts are
     linked from a Jaccard similarity of ``threshold`` on over runs of ``size`` words. Texts with
-    the same runs are copies, not links. Links that would only connect texts already in one
-    group are not sought, so their number grows with the texts and not with their square.
+    the same runs are copies, not links.
     Texts without words, null ones too, are groups of their own. With ``keep``, all columns of
     ``docs`` come back, and the other three in one struct, ``duplicates``.
     """
     rows = stored(_described(docs, id_col, text_col, size, keep), "minhash")
     entries = stored(rows.where("key is not null").select("id", "key", "values", "bands").dropDuplicates(["key"]), "minhash-entries")
     banded = entries.select("key", F.explode("bands").alias("band"))
-    # Each band draws its own hub, so an entry meets several members of its group.
-    hubs = banded.groupBy("band").agg(F.min_by("key", F.xxhash64("band", "key")).alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").select("band", "hub")
-    shared = stored(banded.join(hubs, "band"), "shared-bands")
-    met = shared.where("key != hub").select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct()
-    probable = stored(_probable(met, entries, threshold), "probable-pairs")
-    sets = _shingles(probable.select(F.explode(F.array("a", "b")).alias("key")).distinct(), entries, docs, id_col, text_col, size)
+    sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stored(banded.join(sizes, "band"), "shared-bands")
+    crowds = stored(shared.where(F.col("n") > _CROWD).groupBy("key").agg(F.collect_list("band").alias("crowded")), "crowded-bands")
+
+    # Pairs that share a crowded band too are left to its blocks.
+    few = stored(shared.where(F.col("n") <= _CROWD).join(crowds, "key", "left").select("band", "key", F.coalesce("crowded", F.array().cast("array<long>")).alias("crowded")), "small-bands")
+    pairs = few.toDF("band", "a", "crowded_a").join(few.toDF("band", "b", "crowded_b"), "band").where("a < b and not arrays_overlap(crowded_a, crowded_b)").select("a", "b").distinct()
+    probable = stored(_probable(pairs, entries, threshold), "probable-pairs")
+    compared = probable.select(F.explode(F.array("a", "b")).alias("key")).unionByName(crowds.select("key")).distinct()
+    sets = _shingles(compared, entries, docs, id_col, text_col, size)
     links = stored(_verified(probable, sets, threshold), "near-links")
+    degree = links.select(F.explode(F.array("a", "b")).alias("key"), F.lit(1).cast("long").alias("n"))
+    if not crowds.isEmpty():
+        crowded = crowds.join(entries.select("key", "values"), "key").join(sets, "key").withColumn("band", F.explode("crowded"))
+        counts, joining = _links_in_crowds(crowded, threshold)
+        degree, links = degree.unionByName(counts), links.unionByName(joining)
     groups = connected(links)
 
-    grouped = shared.join(groups, "key", "left").select("band", "key", F.coalesce("group", "key").alias("group"))
-    mixed = grouped.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("band")
-    grouped = stored(grouped.join(mixed, "band", "left_semi"), "mixed-bands")
-    sets = _shingles(grouped.select("key").distinct(), entries, docs, id_col, text_col, size)
-    grouped = grouped.join(entries.select("key", "values", "bands"), "key").join(sets, "key")
-    across = stored(_links_across(grouped, threshold), "near-links")
-    if not across.isEmpty():
-        links = links.unionByName(across).distinct()
-        groups = connected(links)
-
-    degree = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n_links"))
+    degree = degree.groupBy("key").agg(F.sum("n").alias("n_links"))
     first = rows.where("key is not null").groupBy("key").agg(F.min(F.struct("id", "row")).alias("first"))
     of = first.join(groups, "key", "left").join(degree, "key", "left").withColumn("group", F.coalesce("group", "key"))
     leading = of.groupBy("group").agg(F.min("first").alias("leading"))
