@@ -40,6 +40,14 @@ def test_misspelled_terms_match_and_others_do_not():
     assert [lexicon.match(w) for w in ("idiotic", "idi0tic", "idiotc", "idioticc", "idotc", "vilest", "wilest", "of")] == [0, 1, 1, 1, -1, 0, -1, -1]
 
 
+def test_learned_words_match_misspelled(spark):
+    # Made-up texts; each insult shares its beginning with longer ones.
+    rows = [(f"you {w} and {w}ic {invented(random.Random(k), 20)}", 1) for k in range(10) for w in ("idiot", "moron", "stupid")]
+    rows += [(invented(random.Random(k), 30), 0) for k in range(100, 160)]
+    lexicon = toxicity.LexiconAutomaton(list(toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))))
+    assert [lexicon.match(w) for w in ("idiot", "idiots", "1diot", "m0ron", "sttupid", "table")] == [0, 0, 1, 1, 1, -1]
+
+
 def test_quotations_count_apart():
     import pyarrow as pa
 

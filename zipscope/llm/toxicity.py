@@ -167,7 +167,8 @@ def learn_lexicon(sample: DataFrame, min_docs: int = 4, lift: float = 12.0, most
     """Words and beginnings that mark toxic documents of ``sample`` (text, toxic).
 
     A term needs ``min_docs`` toxic documents and must be ``lift`` times as frequent in toxic
-    documents as in others. Terms that a shorter chosen one covers are left out.
+    documents as in others. Beginnings that a shorter chosen one covers are left out. Whole words
+    stay beside their beginnings, as only they match with edits.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,10 +188,11 @@ def learn_lexicon(sample: DataFrame, min_docs: int = 4, lift: float = 12.0, most
     stems: set[str] = set()
     for term in sorted((r["term"] for r in found), key=lambda t: (len(t.rstrip("*")), t)):
         bare = term.rstrip("*")
-        if not any(bare[:k] in stems for k in range(_STEM[0], len(bare) + 1)):
+        if term == bare:
             chosen.append(term)
-            if term.endswith("*"):
-                stems.add(bare)
+        elif not any(bare[:k] in stems for k in range(_STEM[0], len(bare) + 1)):
+            chosen.append(term)
+            stems.add(bare)
     return tuple(chosen)
 
 
