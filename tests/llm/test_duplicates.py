@@ -84,7 +84,7 @@ def test_suffix_arrays_and_common_prefixes():
         n, k = rng.randint(0, 50), rng.choice((1, 2, 3, 8))
         t = np.array([rng.randint(1, k) for _ in range(n)] + [0], np.uint16)
         want = sorted(range(n + 1), key=lambda i: t[i:].tolist())
-        sa = suffix_array(t, 1000)
+        sa = suffix_array(t)
         assert sa.tolist() == want
         before, length = common_prefixes(t, sa)
         for a, b in zip(want, want[1:]):
@@ -92,6 +92,20 @@ def test_suffix_arrays_and_common_prefixes():
             assert (before[b], length[b]) == (a, shared)
 
 
+def test_long_passages_of_two_byte_letters_that_continue_differently():
+    rng = random.Random(6)
+    letters = lambda n: "".join(rng.choice("абвгдежзиклмно") for _ in range(n)).encode()
+    for _ in range(6):
+        pieces = []
+        for _ in range(4):
+            passage = letters(rng.randint(275, 365))
+            pieces += [letters(rng.randint(0, 9)) + passage[2 * rng.randint(0, 40) :] + letters(rng.randint(1, 60)) for _ in range(6)]
+        rng.shuffle(pieces)
+        counts = Counter(p[k : k + 400] for p in pieces for k in range(len(p) - 399))
+        for p, marks in zip(pieces, repeated_text.repeated_strings(pieces, 400)):
+            assert marks.tolist() == [counts[p[k : k + 400]] > 1 for k in range(len(p) - 399)]
+
+
 def without_repeats(texts, size):
     data = [(t or "").encode() for t in texts]
     counts = Counter(b[k : k + size] for b in data for k in range(len(b) - size + 1))

@@ -72,7 +72,7 @@ def repeated_strings(pieces: list[bytes], size: int) -> list[np.ndarray]:
     ends = np.cumsum([len(p) + 1 for p in pieces])
     joined[ends - 1] = 1  # between pieces, below every byte
     t = np.append(joined, np.uint16(0))
-    before, length = common_prefixes(t, suffix_array(t, size))
+    before, length = common_prefixes(t, suffix_array(t))
     hit = np.flatnonzero(length >= size)
     marks = np.zeros(len(t), bool)
     marks[hit] = marks[before[hit]] = True

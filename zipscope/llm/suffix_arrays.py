@@ -82,11 +82,29 @@ def _names(t: np.ndarray, found: np.ndarray, leftmost: np.ndarray) -> np.ndarray
     return names[leftmost]
 
 
-def suffix_array(t: np.ndarray, depth: int) -> np.ndarray:
-    """Suffixes of ``t`` in the order of their first ``depth`` symbols at least.
+def _ranks(names: np.ndarray) -> np.ndarray:
+    """Rank, from 1, of the rest of ``names`` from each place on; all ranks differ.
 
-    ``t`` holds small integers and ends with a 0 that occurs nowhere else.
+    Places with equal names so far are told apart by the names that follow, twice as many each time.
     """
+    counts = np.bincount(names)
+    open_ = np.flatnonzero(counts[names] > 1)
+    ranks, span = (np.cumsum(counts) - counts)[names] + 1, 1
+    while len(open_):
+        further = open_ + span
+        following = np.where(further < len(ranks), ranks[np.minimum(further, len(ranks) - 1)], 0)
+        order = np.argsort(ranks[open_] * (len(ranks) + 1) + following)
+        open_, following = open_[order], following[order]
+        own, at = ranks[open_], np.arange(len(open_))
+        group = np.diff(own, prepend=-1) != 0
+        part = group | (np.diff(following, prepend=-1) != 0)
+        ranks[open_] = own + np.maximum.accumulate(np.where(part, at, 0)) - np.maximum.accumulate(np.where(group, at, 0))
+        open_, span = open_[~(part & np.append(part[1:], True))], 2 * span
+    return ranks
+
+
+def suffix_array(t: np.ndarray) -> np.ndarray:
+    """Suffixes of ``t`` in order. ``t`` holds small integers and ends with a 0 that occurs nowhere else."""
     smaller = _smaller(t)
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
     if len(leftmost) > 1:
@@ -94,16 +112,7 @@ def suffix_array(t: np.ndarray, depth: int) -> np.ndarray:
         is_leftmost = np.zeros(len(t), bool)
         is_leftmost[leftmost] = True
         names = _names(t, first[is_leftmost[first]], leftmost)
-        order, span = np.argsort(names, kind="stable"), 1
-        # Each name spans two symbols or more besides the one it shares with the next.
-        while names[order[-1]] < len(names) and 2 * span < depth:
-            following = np.zeros_like(names)
-            following[:-span] = names[span:]
-            pairs = names * (len(names) + 1) + following
-            order = np.argsort(pairs, kind="stable")
-            names[order] = np.concatenate([[1], 1 + np.cumsum(np.diff(pairs[order]) > 0)])
-            span *= 2
-        leftmost = leftmost[order]
+        leftmost = leftmost[np.argsort(_ranks(names))]
     return _induce(t, leftmost)
 
 
