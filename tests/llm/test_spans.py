@@ -58,6 +58,14 @@ def test_weak_secrets_need_a_complement_in_scope(spark):
     assert spans == {1: [], 2: ["access", "opaque"], 3: ["access"], 4: [], 5: ["login", "assign", "endpoint"]}
 
 
+def test_long_secrets_complete_what_follows(spark):
+    # Made-up credentials.
+    long = "token=" + "eyJ0.x" * 140
+    rows = [(1, f"{long}\nlogin: bob"), (2, f"{long} {'word ' * 39}login: bob"), (3, f"{long} {'word ' * 41}login: bob"), (4, f"login: bob {'word ' * 30}{long}"), (5, f"https://a.example/{'x/' * 300}?login=bobby&{long}{'/x' * 300}")]
+    spans = {r["doc_id"]: re.findall("([a-z]+):", r["spans"]) for r in secret_scan.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert spans == {1: ["assign", "login"], 2: ["assign", "login"], 3: ["assign"], 4: ["login", "assign"], 5: ["endpoint", "login", "assign"]}
+
+
 def test_personal_data_matches_a_plain_scan(docs):
     model = personal_data.fit_personal_data(docs)
     check_spans(personal_data.find_personal_data(docs, model).collect(), docs, PERSONAL)

@@ -3,7 +3,8 @@
 Credentials come in parts: an identifier, a secret, an endpoint. A login name, an opaque
 token or a web address alone means nothing, so these are reported only where a part that
 completes them stands within the same scope. The link is an interval join on bins as wide
-as a scope, with the parts of a bin reduced to their first and last place beforehand.
+as a scope, with the parts that reach into a bin reduced to their first start and last end
+beforehand.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ def scan_secrets(docs: DataFrame, scope: int = 200, id_col: str = "doc_id", text
     Columns: the id; n_assign, n_access, n_hex; base_sha256 over those three kinds; and spans,
     all as ``kind:start:end`` in order of start, comma-joined. Places count code points, the end
     is exclusive. Null and empty texts have no spans.
-    ``scope``: most characters between the starts of parts that complete each other.
+    ``scope``: most characters between the end of a part and the start of one that completes it.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     matches = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), *[_found(text, p).alias(p.kind) for p in PATTERNS])
@@ -80,11 +81,12 @@ def scan_secrets(docs: DataFrame, scope: int = 200, id_col: str = "doc_id", text
 
     of = lambda values: F.element_at(F.array(*[F.lit(v) for v in values]), F.col("kind") + 1)
     weak = F.col("kind").isin([k for k, p in enumerate(PATTERNS) if p.needs])
-    bin_ = F.floor(F.col("start") / scope)
-    parts = spans.groupBy("row", bin_.alias("bin"), of([p.part for p in PATTERNS]).alias("part")).agg(F.min("start").alias("first"), F.max("start").alias("last"))
+    bins = lambda first, last: F.explode(F.sequence(F.floor(first / scope), F.floor(last / scope)))
+    placed = spans.select("row", "start", "end", of([p.part for p in PATTERNS]).alias("part"), bins(F.col("start"), F.col("end")).alias("bin"))
+    parts = placed.groupBy("row", "bin", "part").agg(F.min("start").alias("first"), F.max("end").alias("last"))
     needs = F.element_at(F.array(*[F.array(*[F.lit(x) for x in p.needs]).cast("array<string>") for p in PATTERNS]), F.col("kind") + 1)
-    sought = spans.where(weak).withColumn("bin", F.explode(F.sequence(bin_ - 1, bin_ + 1))).withColumn("part", F.explode(needs))
-    near = (F.col("first") <= F.col("start") + scope) & (F.col("last") >= F.col("start") - scope)
+    sought = spans.where(weak).withColumn("bin", bins(F.col("start") - scope, F.col("end") + scope)).withColumn("part", F.explode(needs))
+    near = (F.col("first") <= F.col("end") + scope) & (F.col("last") >= F.col("start") - scope)
     linked = sought.join(parts, ["row", "bin", "part"]).where(near).select("row", "kind", "start", "end").distinct()
 
     entry = F.struct("start", "kind", F.concat_ws(":", of([p.kind for p in PATTERNS]), F.col("start"), F.col("end")).alias("text"))
