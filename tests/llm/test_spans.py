@@ -82,6 +82,16 @@ def test_repeated_parts_of_personal_data_are_found():
     assert personal_data.redact(text, base + more).count("<phone>") == 2
 
 
+def test_distance_from_the_known_mention_does_not_matter():
+    # Made-up numbers; some that look like the repeats are part numbers.
+    sample = [f"call +1 (555) 01{k}-9{k}99 about it. " + f"{'words ' * 9}part {k + 100}-{4000 + k}" * (k % 5 == 0) for k in range(10, 60)]
+    model = personal_data.fit_field(sample)
+    for known, n in (("017-4321", 40), ("017-9999", 0)):
+        text = f"call +1 (555) {known} now. " + ("words " * 30 + "as said, 017-4321 is best. ") * 40
+        _, more = personal_data.find_spans(text, model)
+        assert [text[a:b] for a, _, b in more] == ["017-4321"] * n
+
+
 def test_redaction_keeps_rows_and_columns(docs):
     model = personal_data.fit_personal_data(docs)
     clean = personal_data.redact_documents(docs, model)

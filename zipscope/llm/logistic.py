@@ -9,15 +9,18 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, rounds: int = 30) -> np.ndarray:
-    """Ridge logistic regression by Newton steps; the constant comes last and is hardly shrunk."""
+def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, rounds: int = 30, times: np.ndarray | float = 1.0) -> np.ndarray:
+    """Ridge logistic regression by Newton steps; the constant comes last and is hardly shrunk.
+
+    ``times``: how often each row counts.
+    """
     x = np.column_stack([x, np.ones(len(x))])
     shrink = np.full(x.shape[1], ridge)
     shrink[-1] = 1e-3
     w = np.zeros(x.shape[1])
     for _ in range(rounds):
         p = sigmoid(x @ w)
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(shrink), x.T @ (y - p) - shrink * w)
+        step = np.linalg.solve((x * (times * p * (1 - p))[:, None]).T @ x + np.diag(shrink), x.T @ (times * (y - p)) - shrink * w)
         w += step
         if np.abs(step).max() < 1e-6:
             break

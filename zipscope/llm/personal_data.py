@@ -2,14 +2,16 @@
 
 Patterns find well-formed addresses and numbers. A document may repeat them in part or in
 another form, where no pattern holds. Tokens that look like data are therefore nodes of a
-random field: neighbours share a potential, and so do distant tokens with the same letters
-and digits. Loopy message passing spreads what is known of one mention to the others.
+random field, and neighbours share a potential. Tokens with the same letters and digits hang
+on one node of their own, so what is known of one mention reaches all others at once, however
+far they are. Loopy message passing runs over many texts together.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from zipscope.llm.logistic import fit_logistic
 from zipscope.llm.tables import map_batches
+from zipscope.llm.tokens import bounded
 
 KINDS = ("email", "ip", "card", "phone")
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -66,7 +69,7 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
-def _shape(token: str) -> list[float]:
+def _shape(token: str) -> list[bool]:
     digits = sum(map(str.isdecimal, token))
     letters = sum(map(str.isalpha, token))
     return [digits > 0, letters > 0, token.count("@") == 1, token.count(".") == 3, token.count(".") in (1, 2), "+" in token, "(" in token, "-" in token, digits <= 2, 3 <= digits <= 4, 5 <= digits <= 8, 9 <= digits <= 13, digits >= 14]
@@ -91,82 +94,124 @@ class Tokens:
             labels[np.searchsorted(ends, start, "right") : np.searchsorted(starts, end)] = 1 + kind
         return cls([m.span() for m in matches], np.array([_shape(m[0]) for m in matches], float), [_NO_KEY.sub("", m[0]).lower() for m in matches], labels)
 
-    def edges(self, near: int = 40) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Pairs of tokens and their type. 0: neighbours; 1: the same letters and digits as the last such token."""
-        last: dict[str, int] = {}
-        pairs = []
+    def edges(self, near: int = 40) -> tuple[np.ndarray, np.ndarray]:
+        """Triples (a, b, type), and the labels of shared nodes, which are numbered after the tokens.
+
+        Type 0: neighbours; 1: a token and the node of all with its letters and digits. That
+        node has the most frequent label of its tokens in pattern spans, or 0.
+        """
+        triples = [(i - 1, i, 0) for i in range(1, len(self.spans)) if self.spans[i][0] - self.spans[i - 1][1] <= near]
+        members: dict[str, list[int]] = {}
         for i, key in enumerate(self.keys):
-            if i and self.spans[i][0] - self.spans[i - 1][1] <= near:
-                pairs.append((i - 1, i, 0))
             if len(key) >= 4:
-                if key in last:
-                    pairs.append((last[key], i, 1))
-                last[key] = i
-        a, b, kind = np.array(pairs, int).reshape(-1, 3).T
-        return a, b, kind
+                members.setdefault(key, []).append(i)
+        shared = []
+        for own in members.values():
+            if len(own) > 1:
+                triples += [(i, len(self.keys) + len(shared), 1) for i in own]
+                known = np.bincount(self.labels[own], minlength=2)[1:]
+                shared.append(1 + int(known.argmax()) if known.any() else 0)
+        return np.array(triples, int).reshape(-1, 3), np.array(shared, int)
 
 
 @dataclass(frozen=True)
 class FieldModel:
-    """Log-potentials: label by shape, and label by label for neighbours and for repeated tokens."""
+    """Log-potentials: label by shape, label by label for neighbours and for repeated tokens, and label of a shared node."""
 
     shape: np.ndarray
     pairs: np.ndarray
-
-    def marginals(self, tokens: Tokens, rounds: int = 8) -> np.ndarray:
-        """Label probabilities of each token by loopy message passing; pattern labels are given."""
-        unary = tokens.shapes @ self.shape[:, :-1].T + self.shape[:, -1]
-        given = tokens.labels > 0
+    shared: np.ndarray
+
+    def marginals(self, texts: list[Tokens], change: float = 1e-3, rounds: int = 200) -> list[np.ndarray]:
+        """Label probabilities of the tokens of each text; pattern labels are given.
+
+        Messages pass until none changes by more than ``change``; ``rounds`` only ends a field that swings.
+        Repeats look alike, so what they tell a shared node without a given label counts once in all.
+        """
+        graphs = [t.edges() for t in texts]
+        sizes = [len(t.keys) + len(shared) for t, (_, shared) in zip(texts, graphs)]
+        firsts = np.cumsum([0, *sizes])
+        unary = np.concatenate([np.concatenate([t.shapes @ self.shape[:, :-1].T + self.shape[:, -1], np.tile(self.shared, (len(shared), 1))]) for t, (_, shared) in zip(texts, graphs)])
+        labels = np.concatenate([np.concatenate([t.labels, shared]) for t, (_, shared) in zip(texts, graphs)])
+        given = labels > 0
         unary[given] = -12.0
-        unary[given, tokens.labels[given]] = 0.0
-        a, b, kind = tokens.edges()
+        unary[given, labels[given]] = 0.0
+        a, b, kind = np.concatenate([triples + [first, first, 0] for (triples, _), first in zip(graphs, firsts)]).T
         to, source = np.concatenate([b, a]), np.concatenate([a, b])
-        potential = np.concatenate([self.pairs[kind], self.pairs[kind].transpose(0, 2, 1)])
-        back = np.concatenate([np.arange(len(a)) + len(a), np.arange(len(a))])
+        back = np.roll(np.arange(len(to)), len(a))
+        ways = [(np.flatnonzero(kind == k) + side * len(a), np.exp(self.pairs[k].T if side else self.pairs[k])) for k in range(2) for side in range(2)]
+        weight = np.ones(len(to))
+        weight[: len(a)][kind == 1] = 1 / np.bincount(b[kind == 1], minlength=len(unary))[b[kind == 1]]
+        gather = lambda message: unary + np.stack([np.bincount(to, m, len(unary)) for m in message.T], axis=1)
         message = np.zeros((len(to), unary.shape[1]))
         for _ in range(rounds if len(to) else 0):
-            belief = unary.copy()
-            np.add.at(belief, to, message)
-            sent = np.logaddexp.reduce((belief[source] - message[back])[:, :, None] + potential, axis=1)
-            message = 0.5 * message + 0.5 * (sent - np.logaddexp.reduce(sent, axis=1, keepdims=True))
-        np.add.at(unary, to, message)
-        return np.exp(unary - np.logaddexp.reduce(unary, axis=1, keepdims=True))
+            known = gather(message)[source] - message[back]
+            known = np.exp(known - known.max(axis=1, keepdims=True))
+            sent = np.empty_like(message)
+            for at, potential in ways:
+                sent[at] = np.log(known[at] @ potential)
+            sent = weight[:, None] * (sent - np.logaddexp.reduce(sent, axis=1, keepdims=True))
+            step = 0.5 * (sent - message)
+            message += step
+            if np.abs(step).max() <= change:
+                break
+        belief = gather(message)
+        p = np.exp(belief - np.logaddexp.reduce(belief, axis=1, keepdims=True))
+        return [p[first : first + len(t.keys)] for t, first in zip(texts, firsts)]
+
+
+def _counts(texts: list[str]) -> Counter[tuple[int, int, int]]:
+    """How often labels meet, as (type of edge, label, label), and labels of shapes, as (2, bits of the shape, label)."""
+    counts: Counter[tuple[int, int, int]] = Counter()
+    for text in texts:
+        tokens = Tokens.of(text, pattern_spans(text)) if _DATA.search(text) else None
+        if tokens:
+            triples, shared = tokens.edges()
+            labels = np.concatenate([tokens.labels, shared])
+            counts.update(zip(triples[:, 2].tolist(), labels[triples[:, 0]].tolist(), labels[triples[:, 1]].tolist()))
+            bits = tokens.shapes.astype(int) @ (1 << np.arange(tokens.shapes.shape[1]))
+            counts.update(zip([2] * len(bits), bits.tolist(), tokens.labels.tolist()))
+    return counts
+
+
+def _fitted(counts: dict[tuple[int, int, int], int]) -> FieldModel:
+    """Repeated mentions in other forms are rare, so the potential of repeated tokens is smoothed towards equal labels."""
+    n, width = len(KINDS) + 1, len(_shape(""))
+    pairs = np.stack([np.ones((n, n)), np.ones((n, n)) + 200 * np.eye(n)])
+    for (kind, a, b), times in counts.items():
+        if kind < 2:
+            pairs[kind, a, b] += times
+    pairs = np.log(pairs / pairs.sum((1, 2), keepdims=True))
+    shared = np.logaddexp.reduce(pairs[1], axis=0)
+    pairs -= np.logaddexp.reduce(pairs, axis=2, keepdims=True) + np.logaddexp.reduce(pairs, axis=1, keepdims=True)
+    shapes = sorted((bits, label, times) for (kind, bits, label), times in counts.items() if kind == 2)
+    if not shapes:
+        return FieldModel(np.zeros((n, width + 1)), pairs, shared)
+    bits, y, times = np.array(shapes).T
+    x = (bits[:, None] >> np.arange(width) & 1).astype(float)
+    return FieldModel(np.stack([fit_logistic(x, (y == k).astype(float), times=times) for k in range(n)]), pairs, shared)
 
 
 def fit_field(texts: list[str]) -> FieldModel:
-    """Fit on what the patterns find in sample texts.
+    """Fit on what the patterns find in sample texts."""
+    return _fitted(_counts(texts))
 
-    Repeated mentions in other forms are rare there, so the potential of repeated tokens is
-    smoothed towards equal labels.
-    """
-    samples = [Tokens.of(t, pattern_spans(t)) for t in texts]
-    samples = [s for s in samples if s.keys]
-    n = len(KINDS) + 1
-    pairs = np.stack([np.ones((n, n)), np.ones((n, n)) + 200 * np.eye(n)])
-    for s in samples:
-        a, b, kind = s.edges()
-        np.add.at(pairs, (kind, s.labels[a], s.labels[b]), 1)
-    pairs = np.log(pairs / pairs.sum((1, 2), keepdims=True))
-    pairs -= np.logaddexp.reduce(pairs, axis=2, keepdims=True) + np.logaddexp.reduce(pairs, axis=1, keepdims=True)
-    if not samples:
-        return FieldModel(np.zeros((n, len(_shape("")) + 1)), pairs)
-    x, y = np.concatenate([s.shapes for s in samples]), np.concatenate([s.labels for s in samples])
-    return FieldModel(np.stack([fit_logistic(x, (y == k).astype(float)) for k in range(n)]), pairs)
+
+def find_all_spans(texts: list[str], model: FieldModel, sure: float = 0.9) -> list[tuple[list[Span], list[Span]]]:
+    """For each text its pattern spans, and further tokens that the field is ``sure`` about."""
+    out: list[tuple[list[Span], list[Span]]] = [(pattern_spans(t) if _DATA.search(t) else [], []) for t in texts]
+    tokens = {k: Tokens.of(t, out[k][0]) for k, t in enumerate(texts) if out[k][0]}
+    tokens = {k: t for k, t in tokens.items() if (t.labels == 0).any()}
+    if tokens:
+        for (k, own), p in zip(tokens.items(), model.marginals(list(tokens.values()))):
+            sought = np.flatnonzero((own.labels == 0) & (p[:, 0] < 0.5) & (p.max(axis=1) >= sure))
+            out[k][1].extend((own.spans[i][0], int(p[i].argmax()) - 1, own.spans[i][1]) for i in sought)
+    return out
 
 
 def find_spans(text: str, model: FieldModel, sure: float = 0.9) -> tuple[list[Span], list[Span]]:
-    """Pattern spans, and further tokens that the field is ``sure`` about."""
-    if not _DATA.search(text):
-        return [], []
-    found = pattern_spans(text)
-    if not found:  # nothing that a token could repeat
-        return [], []
-    tokens = Tokens.of(text, found)
-    open_ = np.flatnonzero(tokens.labels == 0)
-    if not len(open_):
-        return found, []
-    p = model.marginals(tokens)
-    return found, [(tokens.spans[i][0], int(p[i].argmax()) - 1, tokens.spans[i][1]) for i in open_ if p[i, 0] < 0.5 and p[i].max() >= sure]
+    """The same for one text."""
+    return find_all_spans([text], model, sure)[0]
 
 
 def fit_personal_data(docs: DataFrame, text_col: str = "text", sample_rows: int = 1000, longest: int = 20_000) -> FieldModel:
@@ -175,6 +220,12 @@ def fit_personal_data(docs: DataFrame, text_col: str = "text", sample_rows: int
     return fit_field([r[0] for r in docs.select(text).where((F.length(text) <= longest) & text.rlike(r"@|[0-9]{3}")).limit(sample_rows).collect()])
 
 
+def _in_parts(texts: pa.Array, model: FieldModel) -> Iterator[tuple[list[Span], list[Span]]]:
+    """Spans of each text of a column, some megabytes at a time; null counts as empty."""
+    for _, part in bounded(texts, 2 << 20):
+        yield from find_all_spans([t or "" for t in part.to_pylist()], model)
+
+
 def _written(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
@@ -191,8 +242,7 @@ def find_personal_data(docs: DataFrame, model: FieldModel, id_col: str = "doc_id
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text in batch.column(1):
-                base, more = find_spans(text.as_py() or "", model)
+            for base, more in _in_parts(batch.column(1), model):
                 rows.append([sum(k == kind for _, k, _ in base) for kind in range(len(KINDS))] + [hashlib.sha256(_written(base).encode()).hexdigest(), _written(sorted(base + more))])
             kinds = [pa.int64()] * len(KINDS) + [pa.string()] * 2
             columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)]
@@ -217,7 +267,8 @@ def redact_documents(docs: DataFrame, model: FieldModel, text_col: str = "text")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t and redact(t, sum(find_spans(t, model), [])) for t in batch.column(text_col).to_pylist()]
+            found = _in_parts(batch.column(text_col), model)
+            texts = [t.as_py() and redact(t.as_py(), base + more) for t, (base, more) in zip(batch.column(text_col), found)]
             k = batch.schema.get_field_index(text_col)
             yield batch.set_column(k, batch.schema.field(k), pa.array(texts, batch.schema.field(k).type))
 
