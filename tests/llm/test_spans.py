@@ -92,6 +92,15 @@ def test_distance_from_the_known_mention_does_not_matter():
         assert [text[a:b] for a, _, b in more] == ["017-4321"] * n
 
 
+def test_the_fit_learns_from_every_text(spark):
+    # Made-up numbers and addresses; addresses stand only behind many texts of another source, and in a long text.
+    texts = [f"call +1 (555) 01{k % 90 + 10}-{k + 1000} about {k}" for k in range(1200)]
+    texts += [f"mail a{k}@b{k}.example.com about {k}" for k in range(50)] + ["words " * 4000 + "at 10.20.30.40"]
+    model = personal_data.fit_personal_data(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1))
+    whole = personal_data.fit_field(texts)
+    assert abs(model.shape - whole.shape).max() < 1e-6 and abs(model.pairs - whole.pairs).max() < 1e-9
+
+
 def test_redaction_keeps_rows_and_columns(docs):
     model = personal_data.fit_personal_data(docs)
     clean = personal_data.redact_documents(docs, model)

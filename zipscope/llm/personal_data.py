@@ -214,10 +214,19 @@ def find_spans(text: str, model: FieldModel, sure: float = 0.9) -> tuple[list[Sp
     return find_all_spans([text], model, sure)[0]
 
 
-def fit_personal_data(docs: DataFrame, text_col: str = "text", sample_rows: int = 1000, longest: int = 20_000) -> FieldModel:
-    """Fit the field on up to ``sample_rows`` texts of at most ``longest`` characters that hold data-like tokens."""
-    text = F.col(text_col)
-    return fit_field([r[0] for r in docs.select(text).where((F.length(text) <= longest) & text.rlike(r"@|[0-9]{3}")).limit(sample_rows).collect()])
+def fit_personal_data(docs: DataFrame, text_col: str = "text") -> FieldModel:
+    """Fit the field on what the patterns find in all texts. Only counts reach the driver: a few for each shape of token."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[tuple[int, int, int]] = Counter()
+        for batch in batches:
+            for text in batch.column(0):
+                counts.update(_counts([text.as_py() or ""]))
+        rows = [(*key, times) for key, times in counts.items()]
+        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(4)], names=["kind", "a", "b", "times"])
+
+    counts = map_batches(docs.select(text_col), count, "kind long, a long, b long, times long").groupBy("kind", "a", "b").agg(F.sum("times").alias("times"))
+    return _fitted({(r["kind"], r["a"], r["b"]): r["times"] for r in counts.collect()})
 
 
 def _in_parts(texts: pa.Array, model: FieldModel) -> Iterator[tuple[list[Span], list[Span]]]:
