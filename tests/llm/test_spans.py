@@ -101,6 +101,15 @@ def test_the_fit_learns_from_every_text(spark):
     assert abs(model.shape - whole.shape).max() < 1e-6 and abs(model.pairs - whole.pairs).max() < 1e-9
 
 
+def test_texts_without_well_formed_data_are_searched_too():
+    # Made-up addresses.
+    model = personal_data.fit_field([f"mail a{k}@b{k}.example.com or c{k}@d.example about {k} and {2000 + k}" for k in range(10, 60)])
+    text = "write to user@localhost today"
+    for more in ("", " " + "words " * 30 + "from 10.20.30.40"):
+        _, found = personal_data.find_spans(text + more, model)
+        assert [(text[a:b], personal_data.KINDS[k]) for a, k, b in found] == [("user@localhost", "email")]
+
+
 def test_redaction_keeps_rows_and_columns(docs):
     model = personal_data.fit_personal_data(docs)
     clean = personal_data.redact_documents(docs, model)

@@ -200,7 +200,7 @@ def fit_field(texts: list[str]) -> FieldModel:
 def find_all_spans(texts: list[str], model: FieldModel, sure: float = 0.9) -> list[tuple[list[Span], list[Span]]]:
     """For each text its pattern spans, and further tokens that the field is ``sure`` about."""
     out: list[tuple[list[Span], list[Span]]] = [(pattern_spans(t) if _DATA.search(t) else [], []) for t in texts]
-    tokens = {k: Tokens.of(t, out[k][0]) for k, t in enumerate(texts) if out[k][0]}
+    tokens = {k: Tokens.of(t, out[k][0]) for k, t in enumerate(texts) if _DATA.search(t)}
     tokens = {k: t for k, t in tokens.items() if (t.labels == 0).any()}
     if tokens:
         for (k, own), p in zip(tokens.items(), model.marginals(list(tokens.values()))):
