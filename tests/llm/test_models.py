@@ -48,6 +48,14 @@ def test_learned_words_match_misspelled(spark):
     assert [lexicon.match(w) for w in ("idiot", "idiots", "1diot", "m0ron", "sttupid", "table")] == [0, 0, 1, 1, 1, -1]
 
 
+def test_rare_insults_stay_beside_many_frequent_words(spark):
+    # Made-up texts: 700 frequent words with five terms each, and a rarer one.
+    frequent = " ".join(f"{k:03d}{k:03d}xyz" for k in range(700))
+    rows = [(frequent + " blorgface" * (k < 5), 1) for k in range(10)] + [(invented(random.Random(k), 30), 0) for k in range(60)]
+    terms = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert {"blorgface", "blor*"} <= set(terms)
+
+
 def test_quotations_count_apart():
     import pyarrow as pa
 

@@ -163,7 +163,7 @@ def _terms(word: str) -> Iterator[str]:
         yield word[:n] + "*"
 
 
-def learn_lexicon(sample: DataFrame, min_docs: int = 4, lift: float = 12.0, most: int = 2000) -> tuple[str, ...]:
+def learn_lexicon(sample: DataFrame, min_docs: int = 4, lift: float = 12.0) -> tuple[str, ...]:
     """Words and beginnings that mark toxic documents of ``sample`` (text, toxic).
 
     A term needs ``min_docs`` toxic documents and must be ``lift`` times as frequent in toxic
@@ -183,7 +183,7 @@ def learn_lexicon(sample: DataFrame, min_docs: int = 4, lift: float = 12.0, most
     n = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     counts = map_batches(sample.select("text", "toxic"), count, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     ratio = (F.col("toxic") / F.lit(n.get(1, 0) + 1)) / ((F.col("clean") + 0.5) / F.lit(n.get(0, 0) + 1))
-    found = counts.where((F.col("toxic") >= min_docs) & (ratio >= lift)).orderBy(F.desc("toxic"), F.length("term"), "term").limit(most).collect()
+    found = counts.where((F.col("toxic") >= min_docs) & (ratio >= lift)).select("term").collect()
     chosen: list[str] = []
     stems: set[str] = set()
     for term in sorted((r["term"] for r in found), key=lambda t: (len(t.rstrip("*")), t)):
