@@ -280,7 +280,7 @@ def test_cleaning_helpers(spark):
     cast = cleaning.cast_columns(df, ["i", "d"], "double")
     assert [tuple(r) for r in cast.collect()] == [(1.0, 2.5, "b"), (None, None, "a")]
     assert cleaning.drop_incomplete(cast, ["i"]).count() == 1
-    other = spark.createDataFrame([("a", "3")], "z string, i string")
+    other = spark.createDataFrame([("a", "3", "4")], "z string, i string, d string")
     assert cleaning.union_years([df, other, other]).count() == 4
     assert [r["z"] for r in cleaning.sort_by_zip(df, limit=1, zip_col="z").collect()] == ["a"]
 
