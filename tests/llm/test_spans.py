@@ -1,7 +1,11 @@
 """Secrets, personal data and benchmark passages against plain scans of each text."""
 
 import hashlib
+import random
 import re
+import time
+
+import pytest
 
 from tests.llm.conftest import by_id, invented
 from zipscope.llm import decontamination, personal_data, secret_scan
@@ -71,6 +75,33 @@ def test_personal_data_matches_a_plain_scan(docs):
     check_spans(personal_data.find_personal_data(docs, model).collect(), docs, PERSONAL)
 
 
+def test_patterns_match_a_plain_scan_of_dense_symbols():
+    # Made-up strings of the characters that addresses and numbers are built from.
+    rng = random.Random(8)
+    for _ in range(3000):
+        text = "".join(rng.choices("a_.@-1 ", (3, 1, 3, 3, 1, 3, 1), k=rng.randint(1, 40)))
+        want = sorted((a, n, b) for a, n, _, b in scanned(text, PERSONAL))
+        assert personal_data.pattern_spans(text) == want, text
+
+
+@pytest.mark.parametrize("text", ["1.2.3." + "0" * 5000 + "1", "7" * 200_000, "漢" * 200_000 + "1", "a" * 200_000 + "@", "a@" * 100_000, "+1(" * 60_000], ids=["zeros", "digits", "unspaced", "no domain", "at signs", "brackets"])
+def test_long_tokens_take_linear_time(text):
+    # Made-up texts without white space.
+    model = personal_data.fit_field(["mail a1@b.example.com or 10.20.30.40 about 7"])
+    began = time.perf_counter()
+    base, _ = personal_data.find_spans(text, model)
+    assert time.perf_counter() - began < 1
+    assert [(a, b) for a, _, b in base] == ([(0, len(text))] if text[:2] == "1." else [])
+
+
+def test_groups_of_one_number_form_one_span():
+    # Made-up numbers.
+    model = personal_data.fit_field([f"call +1 (555) 01{k}-9{k}99 or mail a{k}@b{k}.example.com about {k}" for k in range(10, 60)])
+    text = "call +1 (555) 017-4321 now. " + "words " * 30 + "as said, (555) 017-4321 is best"
+    _, more = personal_data.find_spans(text, model)
+    assert [text[a:b] for a, _, b in more] == ["(555) 017-4321"]
+
+
 def test_repeated_parts_of_personal_data_are_found():
     # Made-up numbers and addresses.
     sample = [f"call +1 (555) 01{k}-9{k}99 or mail a{k}@b{k}.example.com about {k} and {2000 + k}" for k in range(10, 60)]

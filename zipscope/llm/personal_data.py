@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
@@ -25,54 +26,59 @@ from zipscope.llm.tables import map_batches
 from zipscope.llm.tokens import bounded
 
 KINDS = ("email", "ip", "card", "phone")
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_EMAIL_PART = re.compile(r"[^A-Za-z0-9._%+@-]")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+_BEFORE_AT = frozenset(ascii_letters + digits + "._%+-")
+_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DATA = re.compile(r"[0-9@]")
-_TOKEN = re.compile(r"[^\s]*[0-9@][^\s]*")
+_TOKEN = re.compile(r"\S+")
 _NO_DIGIT = re.compile(r"[^0-9]+")
 _NO_KEY = re.compile(r"[\W_]+")
 
 Span = tuple[int, int, int]  # start, kind, end
 
 
-def _luhn(digits: str) -> bool:
-    total = sum(map(int, digits[-1::-2])) + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
+def _luhn(number: str) -> bool:
+    total = sum(map(int, number[-1::-2])) + sum(sum(divmod(2 * int(d), 10)) for d in number[-2::-2])
     return total % 10 == 0
 
 
-def _emails(text: str) -> Iterator[re.Match]:
-    """Addresses; only stretches around an at sign are searched, as no address reaches beyond."""
+def _without_zeros(number: str) -> str:
+    return number.lstrip("0")
+
+
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses from left to right; each at sign is looked at once, so long texts take linear time."""
     at, done = text.find("@"), 0
     while at >= 0:
         first = at
-        while first > done and not _EMAIL_PART.match(text[first - 1]):
+        while first > done and text[first - 1] in _BEFORE_AT:
             first -= 1
-        end = _EMAIL_PART.search(text, at)
-        done = end.start() if end else len(text)
-        yield from _EMAIL.finditer(text, first, done)
-        at = text.find("@", done)
+        domain = _DOMAIN.match(text, at + 1) if first < at else None
+        if domain:
+            done = domain.end()
+            yield first, done
+        at = text.find("@", at + 1)
 
 
 def pattern_spans(text: str) -> list[Span]:
     """Well-formed personal data, leftmost and non-overlapping within a kind, ordered by start."""
-    spans = [(m.start(), 0, m.end()) for m in _emails(text)]
+    spans = [(start, 0, end) for start, end in _emails(text)]
     if re.search("[0-9]", text):
-        spans += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+        spans += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p) <= 3 and int(p or 0) <= 255 for p in map(_without_zeros, m[0].split(".")))]
         for kind, pattern, least, most in ((2, _CARD, 14, 19), (3, _PHONE, 10, 15)):
             for m in pattern.finditer(text):
-                digits = _NO_DIGIT.sub("", m[0])
-                if least <= len(digits) <= most and (kind == 3 or _luhn(digits)):
+                number = _NO_DIGIT.sub("", m[0])
+                if least <= len(number) <= most and (kind == 3 or _luhn(number)):
                     spans.append((m.start(), kind, m.end()))
     return sorted(spans)
 
 
 def _shape(token: str) -> list[bool]:
-    digits = sum(map(str.isdecimal, token))
+    n = sum(map(str.isdecimal, token))
     letters = sum(map(str.isalpha, token))
-    return [digits > 0, letters > 0, token.count("@") == 1, token.count(".") == 3, token.count(".") in (1, 2), "+" in token, "(" in token, "-" in token, digits <= 2, 3 <= digits <= 4, 5 <= digits <= 8, 9 <= digits <= 13, digits >= 14]
+    return [n > 0, letters > 0, token.count("@") == 1, token.count(".") == 3, token.count(".") in (1, 2), "+" in token, "(" in token, "-" in token, n <= 2, 3 <= n <= 4, 5 <= n <= 8, 9 <= n <= 13, n >= 14]
 
 
 @dataclass
@@ -86,7 +92,7 @@ class Tokens:
 
     @classmethod
     def of(cls, text: str, found: list[Span]) -> Tokens:
-        matches = list(_TOKEN.finditer(text))
+        matches = [m for m in _TOKEN.finditer(text) if _DATA.search(m[0])]
         labels = np.zeros(len(matches), int)
         starts = np.array([m.start() for m in matches])
         ends = np.array([m.end() for m in matches])
@@ -197,6 +203,17 @@ def fit_field(texts: list[str]) -> FieldModel:
     return _fitted(_counts(texts))
 
 
+def _joined(text: str, spans: list[Span]) -> list[Span]:
+    """Spans of one kind with only white space between them become one, as a number may be written in groups."""
+    out: list[Span] = []
+    for start, kind, end in spans:
+        if out and out[-1][1] == kind and text[out[-1][2] : start].isspace():
+            out[-1] = (out[-1][0], kind, end)
+        else:
+            out.append((start, kind, end))
+    return out
+
+
 def find_all_spans(texts: list[str], model: FieldModel, sure: float = 0.9) -> list[tuple[list[Span], list[Span]]]:
     """For each text its pattern spans, and further tokens that the field is ``sure`` about."""
     out: list[tuple[list[Span], list[Span]]] = [(pattern_spans(t) if _DATA.search(t) else [], []) for t in texts]
@@ -205,7 +222,7 @@ def find_all_spans(texts: list[str], model: FieldModel, sure: float = 0.9) -> li
     if tokens:
         for (k, own), p in zip(tokens.items(), model.marginals(list(tokens.values()))):
             sought = np.flatnonzero((own.labels == 0) & (p[:, 0] < 0.5) & (p.max(axis=1) >= sure))
-            out[k][1].extend((own.spans[i][0], int(p[i].argmax()) - 1, own.spans[i][1]) for i in sought)
+            out[k][1].extend(_joined(texts[k], [(own.spans[i][0], int(p[i].argmax()) - 1, own.spans[i][1]) for i in sought]))
     return out
 
 
