@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zipscope.llm import decontamination, near_duplicates, packing, personal_data, quality_classifier, quality_rules, repeated_text, secret_scan, token_files, toxicity
-from zipscope.llm.tables import corpus_table, new_folder
+from zipscope.llm import decontamination, fill_in_middle, near_duplicates, packing, personal_data, quality_classifier, quality_rules, repeated_text, secret_scan, source_mixing, token_files, toxicity, vector_codes
+from zipscope.llm.tables import corpus_table, new_folder, stored
 
 
 def tokenizer_file(name: str) -> str:
@@ -82,3 +82,30 @@ def token_corpus(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write the token corpus and list its documents as read back from the files."""
     docs = corpus_table(spark, input_dir, "documents")
     return token_files.encode_corpus(spark, docs, new_folder(spark, "tokens"), tokenizer_file("byte_bpe_50k.json"), end_id=2)
+
+
+def vector_compression(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Code of each embedding in eight bytes, with its error and that of its label."""
+    whole = vector_codes.whole_vectors(corpus_table(spark, input_dir, "embeddings"))
+    codebooks = vector_codes.fit_codebooks(whole)
+    encoded = vector_codes.with_group_error(stored(vector_codes.encode_vectors(whole, codebooks), "vector-codes"))
+    digest = F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256")
+    return encoded.select(F.col("id").alias("vec_id"), "code", "error", F.col("group_error").alias("label_error"), digest)
+
+
+def gap_filling_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Form and checksums of each document arranged for filling in its middle, and of the text restored from it."""
+    arranged = fill_in_middle.fill_in_middle(corpus_table(spark, input_dir, "documents"))
+    restored = fill_in_middle.restore_texts(arranged)
+    return restored.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256", F.sha2("output", 256).alias("restored_sha256"))
+
+
+def mixed_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many words a mix takes of each document; sources weigh 5, 2, 1 in turn and repeat at most three times."""
+    sized = source_mixing.sized_documents(corpus_table(spark, input_dir, "documents"), F.array("source"))
+    patterns = source_mixing.pattern_sizes(sized)
+    sizes = source_mixing.source_sizes(patterns)
+    weights = {s: (5, 2, 1)[k % 3] for k, s in enumerate(sizes)}
+    targets = source_mixing.source_targets(sizes, weights, sum(sizes.values()))
+    mixed = source_mixing.mix_sources(sized, patterns, targets)
+    return source_mixing.with_source_targets(mixed, patterns, sizes, targets).select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
