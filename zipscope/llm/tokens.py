@@ -1,27 +1,61 @@
 """Fast, exact token ids for Arrow text columns with a public tokenizer file.
 
-A tokenizer file of the byte-pair kind never merges across a single space between two
-visible characters. Texts are therefore cut there, each distinct piece is encoded once
-per worker, and the ids of a text are put together by array lookups. Texts with runs of
-white space are encoded whole, because there the cut would change the result.
+Tokenizer files of the byte-pair kind first split a text into words, marks and white space,
+and never merge across these. Texts are cut at some of those places, each distinct piece is
+encoded once per worker, and the ids of a text are put together by array lookups. Texts that
+hold the name of a special token are encoded whole.
 """
 
 from __future__ import annotations
 
 import os
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: A space next to other white space, as the tokenizers' patterns see it.
-_SPACE_RUN = r"[\s\v\p{Z}\x{85}] | [\s\v\p{Z}\x{85}]"
 #: Distinct pieces that a worker remembers (about 150 bytes each).
 _REMEMBERED = 250_000
 #: Pieces sent to the tokenizer in one string, and strings sent at once: results take far more memory than texts.
 _JOINED, _AT_ONCE = 256, 32
 
 
+def _bytes_among(characters: str) -> np.ndarray:
+    return np.isin(np.arange(256), list(characters.encode()))
+
+
+_SPACE, _LETTER = _bytes_among(" \t\n\v\f\r"), _bytes_among(ascii_letters)
+_VISIBLE = _LETTER | _bytes_among("0123456789" + punctuation)
+#: An apostrophe may begin a contraction, which is one word of its own.
+_MARK = _bytes_among(punctuation.replace("'", ""))
+
+
+def cut_texts(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """Pieces of all texts one after the other, and the number of pieces before each text and after the last.
+
+    Cuts lie before white space that follows something visible, between an ASCII letter and an
+    ASCII mark, and after a single line end between visible ASCII characters.
+    """
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+    ends = ends - ends[0]
+    cut = np.zeros(len(raw) + 1, bool)
+    cut[ends] = True
+    if len(raw) > 3:
+        visible = _VISIBLE[raw]
+        solid = visible.copy()
+        # Characters beyond ASCII end a word too, unless they could be white space (or share its first bytes).
+        lead, second, last = raw[:-2], raw[1:-1], raw[2:]
+        wide = (lead >= 0xE1) & (lead <= 0xE3) & ((second == 0x80) | (second == 0x81) | (second == 0x9A) | (second == 0xA0))
+        solid[2:] |= (last >= 0x80) & ~wide & ~((second == 0xC2) & ((last == 0x85) | (last == 0xA0)))
+        cut[1:-1] |= (_SPACE[raw[1:]] & solid[:-1]) | (_MARK[raw[1:]] & _LETTER[raw[:-1]])
+        cut[2:-1] |= visible[:-2] & (second == 10) & visible[2:]
+    places = np.flatnonzero(cut)
+    pieces = pa.LargeStringArray.from_buffers(len(places) - 1, pa.py_buffer(places.astype(np.int64)), pa.py_buffer(raw))
+    return pieces, np.searchsorted(places, ends)
+
+
 class PieceEncoder:
     """Encodes text columns with one tokenizer; keeps the ids of pieces it has met."""
 
@@ -35,8 +69,19 @@ class PieceEncoder:
             raise ValueError("the tokenizer has no special token to separate pieces with")
         self.separator_id, self.separator = special[0]
         self.specials = [text for _, text in special]
+        self.forms = {space: self._form_of(space) for space in ("", " ")}
         self._forget()
 
+    def _form_of(self, space: str) -> tuple[str, bool] | None:
+        """What the model gets for a word of ASCII letters after ``space``: a prefix, and whether in lower case."""
+        text = f"{space}Ab"
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(text) if self.tokenizer.pre_tokenizer else []
+        if len(parts) != 1 or parts[0][0][-2:].lower() != "ab":
+            return None
+        return parts[0][0][:-2], parts[0][0][-2:] == "ab"
+
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids = np.empty(1 << 16, np.uint32)
@@ -57,19 +102,26 @@ class PieceEncoder:
         return [np.array(e.ids, np.uint32) for e in encoded]
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces, many in one string: special tokens always stand alone between them."""
-        plain = [p for p in pieces if not any(s in p for s in self.specials)]
-        if len(plain) < len(pieces):
-            odd = [p for p in pieces if any(s in p for s in self.specials)]
-            ids = self._whole(odd)
-            self._remember(odd, np.concatenate(ids), np.array([len(x) for x in ids]))
-        groups = [plain[i : i + _JOINED] for i in range(0, len(plain), _JOINED)]
+        """Encode new pieces: words of ASCII letters by the model alone, others many in one string between special tokens."""
+        words, lengths, ids, others = [], [], [], []
+        model = self.tokenizer.model
+        for piece in pieces:
+            word = piece.lstrip(" ")
+            form = self.forms.get(piece[: len(piece) - len(word)]) if word.isascii() and word.isalpha() else None
+            if form is None:
+                others.append(piece)
+                continue
+            found = model.tokenize(form[0] + (word.lower() if form[1] else word))
+            words.append(piece)
+            lengths.append(len(found))
+            ids += [t.id for t in found]
+        self._remember(words, np.array(ids, np.uint32), np.array(lengths, np.int64))
+        groups = [others[i : i + _JOINED] for i in range(0, len(others), _JOINED)]
         for k in range(0, len(groups), _AT_ONCE):
             some = groups[k : k + _AT_ONCE]
-            for group, ids in zip(some, self._whole([self.separator.join(g) for g in some])):
-                cuts = np.flatnonzero(ids == self.separator_id)
-                lengths = np.diff(np.concatenate([[-1], cuts, [len(ids)]])) - 1
-                self._remember(group, ids[ids != self.separator_id], lengths)
+            for group, found in zip(some, self._whole([self.separator.join(g) for g in some])):
+                cuts = np.flatnonzero(found == self.separator_id)
+                self._remember(group, found[found != self.separator_id], np.diff(np.concatenate([[-1], cuts, [len(found)]])) - 1)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a text column one after the other, and the number of ids of each text.
@@ -79,31 +131,25 @@ class PieceEncoder:
         texts = pc.fill_null(texts, "").cast(pa.large_string())
         if not len(texts):
             return np.empty(0, np.uint32), np.empty(0, np.int64)
-        runs = pc.match_substring_regex(texts, _SPACE_RUN)
-        parts = pc.split_pattern(pc.if_else(runs, "", texts), " ")
-        counts = np.diff(parts.offsets.to_numpy())
-        firsts = np.concatenate([[0], np.cumsum(counts)[:-1]])
-        flat = parts.flatten().dictionary_encode()
-        codes = flat.indices.to_numpy().astype(np.int64)
-        words = flat.dictionary.to_pylist()
-        # A piece carries the space before it; the first piece of a text has none.
-        heads = codes[firsts]
-        pieces = [" " + w for w in words] + [words[i] for i in heads]
-        codes[firsts] = len(words) + np.arange(len(firsts))
-        if len(self.known) + len(pieces) > _REMEMBERED:
+        odd = np.zeros(len(texts), bool)
+        for name in self.specials:
+            odd |= pc.match_substring(texts, name).to_numpy(zero_copy_only=False)
+        pieces, bounds = cut_texts(pc.if_else(pa.array(odd), "", texts) if odd.any() else texts)
+        flat = pieces.dictionary_encode()
+        distinct = flat.dictionary.to_pylist()
+        if len(self.known) + len(distinct) > _REMEMBERED:
             self._forget()
-        fresh = list(dict.fromkeys(p for p in pieces if p not in self.known))
+        fresh = [p for p in distinct if p not in self.known]
         if fresh:
             self._learn(fresh)
-        place = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))[codes]
+        place = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[flat.indices.to_numpy()]
         starts, lengths = self.ends[place], self.ends[place + 1] - self.ends[place]
-        before = np.cumsum(lengths) - lengths
-        ids = self.ids[np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))]
-        sizes = np.add.reduceat(lengths, firsts)
-        odd = np.flatnonzero(runs.to_numpy(zero_copy_only=False))
-        if len(odd):
+        before = np.concatenate([[0], np.cumsum(lengths)])
+        ids = self.ids[np.repeat(starts - before[:-1], lengths) + np.arange(before[-1])]
+        sizes = np.diff(before[bounds])
+        if odd.any():
             each = np.split(ids, np.cumsum(sizes)[:-1])
-            for i, whole in zip(odd, self._whole([texts[int(i)].as_py() for i in odd])):
+            for i, whole in zip(np.flatnonzero(odd), self._whole(texts.filter(pa.array(odd)).to_pylist())):
                 each[i], sizes[i] = whole, len(whole)
             ids = np.concatenate(each)
         return ids, sizes
