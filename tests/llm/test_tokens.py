@@ -1,21 +1,29 @@
 """Token files, packing and quality rules against direct computations."""
 
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.conftest import by_id
-from zipscope.llm import packing, quality_rules, token_files
+from zipscope.llm import packing, quality_rules, token_files, tokens
 from zipscope.llm.tables import new_folder
 
 
-def encoded(content, text, end_id):
+@cache
+def loaded(content):
     from tokenizers import Tokenizer
 
-    return [*Tokenizer.from_str(content).encode(text or "", add_special_tokens=False).ids, end_id]
+    return Tokenizer.from_str(content)
+
+
+def encoded(content, text, end_id):
+    return [*loaded(content).encode(text or "", add_special_tokens=False).ids, end_id]
 
 
 def crc(ids):
@@ -33,6 +41,27 @@ def test_token_files_round_trip(spark, docs, tokenizer):
     assert ids == sorted(ids)
 
 
+def test_ids_take_as_many_bytes_as_they_need(spark, docs, tokenizer):
+    content = tokenizer("byte_bpe_50k.json")
+    for end_id, width in ((2, 2), (70_000, 4)):
+        parts = token_files.write_token_files(docs, new_folder(spark, "tokens"), content, end_id)
+        assert {r["id_bytes"] for r in parts.collect()} == {width}
+        rows = token_files.read_token_files(parts, with_ids=True).collect()
+        assert by_id(rows, "ids") == by_id([{"doc_id": r["doc_id"], "ids": encoded(content, r["text"], end_id)} for r in docs.collect()], "ids")
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_of_cut_texts_equal_those_of_whole_texts(tokenizer, name):
+    # Made-up strings of characters at which a cut could go wrong.
+    rng = random.Random(3)
+    characters = ["a", "B", "é", "e\u0301", "\u0301", "漢", "。", "’", "'s", "'ll", "7", "_", ",", ".", "$", "<", "|", " ", " ", " ", "\n", "\t", "\r\n", "\x1c", "\x00", "\x85", "\xa0", "\u2009", "\u3000", "\u180e", "\u200b", "<|endoftext|>", "😀", "İ", "Σ"]
+    texts = [None, "", *("".join(rng.choices(characters, k=rng.randint(1, 25))) for _ in range(30_000))]
+    content = tokenizer(name)
+    ids, sizes = tokens.PieceEncoder(content).encode(pa.array(texts))
+    for text, got in zip(texts, np.split(ids, np.cumsum(sizes))):
+        assert got.tolist() == encoded(content, text, 0)[:-1], repr(text)
+
+
 def test_token_files_of_an_empty_table(spark, docs, tokenizer):
     assert token_files.encode_corpus(spark, docs.limit(0), new_folder(spark, "tokens"), tokenizer("byte_bpe_50k.json"), 2).count() == 0
 
