@@ -1,12 +1,13 @@
 """Loads, sinks and staging jobs: declared schemas, replacement, partition overwrite, merges."""
 
 import os
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from zipscope.plans import profile_job, staging_job
-from zipscope.sources.sinks import committed_versions, merge_latest, read_current, read_table
+from zipscope.sources.sinks import committed_versions, merge_latest, read_current, read_table, write_table
 from zipscope.sources.tables import SchemaMismatch, csv_scan, load_table
 
 
@@ -134,18 +135,62 @@ def test_profile_joins_are_not_cartesian(spark, sf0001):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_csv_export_round_trip(spark, scratch):
-    from zipscope.sources.sinks import write_table
-
-    df = spark.createDataFrame([("10001", 5, 1.5), ("00501", None, None)], "zip_code string, n bigint, x double")
+def test_csv_keeps_every_value(spark, scratch):
+    # Made-up text of everything that CSV could change.
+    texts = ["a,b", 'say "hi"', '"', '""', "\\", 'back\\"slash', "\\N", "null", "NaN", "", " ", "  both ends ", "two\nlines", "carriage\rreturn", "dos\r\nline", "\n", "#not a comment", "é 漢 😀", "\ttab", "x" * 70_000, "\x00", "1.0", None]
+    schema = "key int, text string, more string, n bigint, x double, b boolean, day date, at timestamp"
+    at = datetime(2019, 11, 3, 5, 30, 0, 123456, tzinfo=timezone.utc)
+    rows = [(k, t, texts[-k - 1], 2**62 + k, 0.1 * k, k % 2 == 0, at.date(), at + timedelta(minutes=30 * k, microseconds=k)) for k, t in enumerate(texts)]
+    df = spark.createDataFrame([*rows, rows[0], (None,) * 8], schema)
     path = os.path.join(scratch, "export_csv")
     write_table(df, path, fmt="csv")
-    back = csv_scan(spark, path, "zip_code string, n bigint, x double")
-    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+    back = csv_scan(spark, path, schema)
+    assert back.schema == df.schema and back.count() == df.count()
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
     with pytest.raises(Exception):
         write_table(df, path, fmt="csv")
 
 
+def test_service_requests_survive_csv(spark, odd_dir, scratch):
+    raw = load_table(spark, odd_dir, "complaints")
+    write_table(raw, f"{scratch}/complaints.csv", fmt="csv")
+    loaded = staging_job.complaints_typed_load(spark, scratch)
+    assert loaded.schema == raw.schema
+    assert loaded.exceptAll(raw).count() == raw.exceptAll(loaded).count() == 0
+
+
+@pytest.mark.parametrize("header", ["zip_code,people", "population,zip_code", "zip_code", "zip_code,population,more"])
+def test_a_csv_file_with_another_header_fails_the_read(spark, scratch, header):
+    folder = os.path.join(scratch, "t.csv")
+    os.mkdir(folder)
+    n = header.count(",")
+    for name, first in (("a.csv", "zip_code,population"), ("b.csv", header)):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(f"{first}\n" + "1" + ",1" * (1 if name == "a.csv" else n) + "\n")
+    df = csv_scan(spark, folder, "zip_code string, population bigint")
+    for read in (df.collect, df.count, df.select("zip_code").collect):
+        with pytest.raises(Exception, match="header|Header"):
+            read()
+
+
+def test_a_csv_value_of_another_type_stops_the_job(spark, scratch):
+    with open(os.path.join(scratch, "gdp_yearly.csv"), "w") as f:
+        f.write("gdp_year,gdp_growth_rate\n2018,2.9\n2019,about 2\n")
+    with pytest.raises(Exception, match="about 2|MALFORMED"):
+        load_table(spark, scratch, "gdp_yearly").collect()
+
+
+def test_jobs_read_catalog_tables_by_name(spark, sf0001, scratch):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS city_raw LOCATION '{scratch}/city_raw'")
+    for name in ("property_sales", "zip_areas"):
+        load_table(spark, sf0001, name).write.mode("overwrite").option("path", f"{scratch}/{name}").saveAsTable(f"city_raw.{name}")
+    assert staging_job.sales_typed_load(spark, "city_raw").exceptAll(staging_job.sales_typed_load(spark, sf0001)).count() == 0
+    assert staging_job.sales_staged_by_year(spark, "city_raw").count() == staging_job.sales_staged_by_year(spark, sf0001).count()
+    spark.table("city_raw.zip_areas").drop("county").write.option("path", f"{scratch}/other").saveAsTable("city_raw.gdp_yearly")
+    with pytest.raises(SchemaMismatch, match="gdp_year"):
+        load_table(spark, "city_raw", "gdp_yearly")
+
+
 def test_sales_panel_reads_only_the_columns_it_uses(spark, sf0001):
     from zipscope.plans.forecast_job import ForecastInputs
 
@@ -178,7 +223,7 @@ def test_merged_table_is_read_with_its_deltas(spark, scratch):
 
 def test_tables_load_the_same_from_csv(spark, sf0001, scratch):
     raw = load_table(spark, sf0001, "property_sales")
-    raw.write.option("header", True).csv(f"{scratch}/property_sales.csv")
+    write_table(raw, f"{scratch}/property_sales.csv", fmt="csv")
     assert staging_job.sales_staged_by_year(spark, scratch).exceptAll(staging_job.sales_staged_by_year(spark, sf0001)).count() == 0
     assert load_table(spark, scratch, "property_sales").schema == raw.schema
 

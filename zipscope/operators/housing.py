@@ -76,16 +76,6 @@ FROM (SELECT *, row_number() OVER (PARTITION BY sale_id) AS rn FROM property_sal
 """
 
 
-def quarantine_reasons(sales: DataFrame) -> DataFrame:
-    """Typed sales that cannot feed the price jobs, with the first failed check (zip, year, price)."""
-    reason = (
-        F.when(F.col("zip_code").isNull(), "zip")
-        .when(F.col("sale_year").isNull(), "year")
-        .when(F.col("sale_price").isNull(), "price")
-    )
-    return sales.select("sale_id", reason.alias("reason")).where(F.col("reason").isNotNull())
-
-
 SALES_QUARANTINE_SQL = f"""
 SELECT sale_id, CASE WHEN zip_code IS NULL THEN 'zip' WHEN sale_year IS NULL THEN 'year' ELSE 'price' END AS reason
 FROM ({TYPED_SALES_SQL}) s

@@ -16,7 +16,7 @@ from zipscope.plans.profile_job import ProfileInputs
 from zipscope.session import table_dir
 from zipscope.sources.schemas import RAW_SCHEMAS, RAW_TABLES, schema_of
 from zipscope.sources.sinks import merge_latest, overwrite_partitions, write_and_read
-from zipscope.sources.tables import input_fingerprint, load_table, table_path
+from zipscope.sources.tables import input_fingerprint, load_table
 
 
 def _state_path(spark: SparkSession, name: str, input_dir: str, *tables: str) -> str:
@@ -73,6 +73,14 @@ SELECT sale_year, count(*) AS rows FROM ({housing.TYPED_SALES_SQL}) s GROUP BY s
 """
 
 
+def complaints_typed_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """All deliveries of service requests with their declared types, written as the staging table.
+
+    Meant for CSV exports: a file with another header or a value of another type stops the load.
+    """
+    return write_and_read(spark, load_table(spark, input_dir, "complaints"), _path(spark, "complaints_typed", output_dir, input_dir))
+
+
 def complaints_latest_state(spark: SparkSession, input_dir: str, target: str | None = None) -> DataFrame:
     """Merge service-request versions into the current-state table keyed by ``unique_key``.
 
@@ -218,7 +226,7 @@ GROUP BY source
 
 def raw_null_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Null share of every column of the twelve raw input tables, as stored (extra columns included)."""
-    return quality.null_audit({n: spark.read.parquet(table_path(input_dir, n)) for n in RAW_TABLES})
+    return quality.null_audit({n: load_table(spark, input_dir, n) for n in RAW_TABLES})
 
 
 RAW_NULL_AUDIT_SQL = " UNION ALL ".join(

@@ -14,14 +14,20 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zipscope.sources.tables import CSV_DIALECT
+
 _VERSION = re.compile(r"^([vd])(\d{10})$")
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
-    """Store a result for the next stage as Parquet or headered CSV; ``mode`` as in Spark's writer."""
+    """Store a result for the next stage as Parquet or headered CSV; ``mode`` as in Spark's writer.
+
+    ``sources.tables.csv_scan`` reads the CSV back without a change. Only rows whose one and only
+    column is null get lost there, as they would be blank lines.
+    """
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**CSV_DIALECT, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     writer.save(path)
 
 

@@ -1,7 +1,8 @@
 """Loaders for raw and staged tables.
 
-Every raw table is one Parquet dataset named ``<input_dir>/<table>.parquet``, or
-headered CSV named ``<input_dir>/<table>.csv``.
+Every raw table is one Parquet dataset named ``<input_dir>/<table>.parquet``, headered
+CSV named ``<input_dir>/<table>.csv``, or a catalog table ``<database>.<table>`` if the
+input is the name of a database instead of a folder.
 Loads compare the stored schema with the declared one first, so the jobs fail
 loudly on a renamed column or a changed type, then read with the declared
 schema so that projections and filters reach the Parquet scan.
@@ -10,6 +11,7 @@ schema so that projections and filters reach the Parquet scan.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -43,6 +45,10 @@ def read_parquet_checked(spark: SparkSession, path: str, schema: StructType) ->
     return spark.read.schema(schema).parquet(path)
 
 
+def _is_folder(name_or_path: str) -> bool:
+    return "/" in name_or_path or ":" in name_or_path
+
+
 def table_path(input_dir: str, name: str) -> str:
     return f"{input_dir.rstrip('/')}/{name}.parquet"
 
@@ -59,47 +65,71 @@ def _stored_path(spark: SparkSession, input_dir: str, name: str):
 def input_fingerprint(spark: SparkSession, input_dir: str, *names: str) -> str:
     """A short text that changes with the names, sizes or times of the tables' files."""
     marks = []
+    conf, jvm = spark.sparkContext._jsc.hadoopConfiguration(), spark.sparkContext._jvm
     for name in names:
-        path, files = _stored_path(spark, input_dir, name)
-        found = files.listFiles(path, True)
-        while found.hasNext():
-            status = found.next()
-            marks.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
+        if _is_folder(input_dir):
+            roots = [_stored_path(spark, input_dir, name)[0]]
+        else:  # a table's files change with every write to it
+            roots = [jvm.org.apache.hadoop.fs.Path(f) for f in table_scan(spark, f"{input_dir}.{name}").inputFiles()]
+        for path in roots:
+            found = path.getFileSystem(conf).listFiles(path, True)
+            while found.hasNext():
+                status = found.next()
+                marks.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
     return hashlib.sha1(repr(sorted(marks)).encode()).hexdigest()[:12]
 
 
 def load_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Load one raw table by name with its declared schema, from Parquet or headered CSV."""
+    """Load one raw table by name with its declared schema.
+
+    ``input_dir`` is a folder with Parquet or headered CSV, or the name of a catalog database.
+    A CSV value that is not of its column's type stops the job, as a changed type does elsewhere.
+    """
     if name not in RAW_SCHEMAS:
         raise KeyError(f"unknown raw table {name!r}")
+    schema = schema_of(name)
+    if not _is_folder(input_dir):
+        table = table_scan(spark, f"{input_dir}.{name}")
+        check_schema(table.schema, schema, f"{input_dir}.{name}")
+        return table.select(*schema.names)
     path, _ = _stored_path(spark, input_dir, name)
     if str(path.getName()).endswith(".csv"):
-        return csv_scan(spark, str(path), schema_of(name))
-    return read_parquet_checked(spark, table_path(input_dir, name), schema_of(name))
+        return csv_scan(spark, str(path), schema, bad_values="fail")
+    return read_parquet_checked(spark, table_path(input_dir, name), schema)
 
 
-def load_tables(spark: SparkSession, input_dir: str, *names: str) -> dict[str, DataFrame]:
-    """Load several raw tables; the result is keyed by table name."""
-    return {name: load_table(spark, input_dir, name) for name in names}
+#: How this library writes CSV and reads it back without a change: quotes are doubled inside quoted
+#: text, null is nothing at all, empty text is a pair of quotes, and spaces and line ends are text.
+CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timeZone": "UTC",
+}
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None, bad_values: str = "null") -> DataFrame:
     """Read a headered CSV file or folder from any Hadoop file system.
 
-    Without a schema every column is text. With one, the header must name the
-    declared columns in order (``enforceSchema`` off), and values that do not
-    parse become NULL.
+    Without a schema every column is text. With one, the header of every file must name exactly
+    the declared columns in order, whichever of them are asked for; another one fails the read.
+    ``bad_values`` says what becomes of values that are not of their column's type: ``"null"``,
+    or ``"fail"`` to stop.
+
+    Text keeps line ends, so a file is read by one task: write many files, not one large one.
     """
-    reader = spark.read.option("header", True)
+    # Spark reads this text where a file has nothing. No stored text can be equal to it, as it is new.
+    nothing = f"null-{uuid.uuid4()}"
+    reader = spark.read.options(**CSV_DIALECT, multiLine=True, nullValue=nothing, emptyValue="")
     if schema is not None:
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
-        reader = reader.schema(schema).option("enforceSchema", False)
+        mode = {"null": "PERMISSIVE", "fail": "FAILFAST"}[bad_values]
+        reader = reader.schema(schema).options(enforceSchema=False, columnPruning=False, mode=mode)
     return reader.csv(path)
 
 
 def table_scan(spark: SparkSession, name_or_path: str) -> DataFrame:
     """Read a catalog table by name, or a Parquet table saved by an earlier step by path."""
-    if "/" in name_or_path or ":" in name_or_path:
-        return spark.read.parquet(name_or_path)
-    return spark.table(name_or_path)
+    return spark.read.parquet(name_or_path) if _is_folder(name_or_path) else spark.table(name_or_path)
