@@ -123,3 +123,45 @@ def test_scoring_rows_have_no_label(spark, sf001):
     rows = assembled_features(spark, sf001).join(labelled_scoring_split(spark, sf001), ["zip_code", "sale_year"])
     assert rows.where("split = 'scoring'").count() > 0
     assert rows.where("split = 'scoring' and label is not null").isEmpty()
+
+
+def test_backtest_never_learns_from_the_year_it_forecasts(spark, sf0001):
+    from zipscope.operators.features import tag_labelled_scoring
+
+    labelled = tag_labelled_scoring(ForecastInputs(spark, sf0001).feature_panel).where("split = 'labelled' and sale_year >= 2009").cache()
+    small = {"trees": (2, 4), "depths": (2, 3), "trial_years": 2, "finalists": 2}
+    scores = forecast.backtest_by_year(labelled, **small)
+    sizes = {r["sale_year"]: r["count"] for r in labelled.groupBy("sale_year").count().collect()}
+    years = sorted(sizes)
+    assert [(s.test_year, s.n_train, s.n_test) for s in scores] == [(y, sum(sizes[x] for x in years if x < y), sizes[y]) for y in years[1:]]
+    # Other labels in the last years change their own scores and no earlier one.
+    later = F.when(F.col("sale_year") >= years[-2], F.col("label") * 3 + 1000).otherwise(F.col("label"))
+    changed = forecast.backtest_by_year(labelled.withColumn("label", later), **small)
+    assert changed[:-2] == scores[:-2] and changed[-2] != scores[-2]
+    assert forecast.backtest_by_year(labelled.where("sale_year = 2009"), **small) == []
+
+
+def test_every_model_table_follows_from_one_search(spark, sf0001, monkeypatch):
+    from zipscope.plans import forecast_job
+
+    search = forecast.tune_forest
+    monkeypatch.setattr(forecast, "tune_forest", lambda train, seed: search(train, seed, trees=(3, 6), depths=(2, 4)))
+    monkeypatch.setattr(forecast, "backtest_by_year", lambda rows, run=forecast.backtest_by_year: run(rows, trees=(3,), depths=(2,)))
+    monkeypatch.setattr(forecast_job, "_TUNED", {})
+    fit = forecast_job.fit_price_forest(spark, sf0001).first()
+    split = {r["split"]: r["count"] for r in forecast_job.temporal_train_test_split(spark, sf0001).groupBy("split").count().collect()}
+    assert fit["train_rows"] == split["train"] and fit["train_rmse"] >= 0
+    searched = forecast_job.tune_price_forest(spark, sf0001).collect()
+    best = forecast_job.best_forest_hyperparameters(spark, sf0001).first()
+    assert len(searched) == 4 and best["avg_rmse"] == min(r["avg_rmse"] for r in searched)
+    assert [(r["num_trees"], r["max_depth"]) for r in searched if r["is_best"]] == [(best["num_trees"], best["max_depth"])]
+    importances = forecast_job.forest_feature_importances(spark, sf0001).collect()
+    assert [r["feature"] for r in importances] == FEATURE_COLUMNS and math.isclose(sum(r["importance"] for r in importances), 1)
+    assert forecast_job.forecast_regression_metrics(spark, sf0001).first()["n_test"] == split["test"]
+    # The other way round, the one test year is what the forest learns from.
+    assert forecast_job.latest_year_split_metrics(spark, sf0001).first()["n_test"] == split["train"]
+    prices = forecast_job.forecast_next_year_prices(spark, sf0001)
+    timeline = forecast_job.price_forecast_timeline(spark, sf0001)
+    assert timeline.where("sale_year = 2020").count() == prices.count() > 0
+    backtest = forecast_job.forecast_backtest_by_year(spark, sf0001).collect()
+    assert backtest and all(r["rmse"] >= 0 and r["naive_rmse"] >= 0 for r in backtest)

@@ -68,9 +68,9 @@ class FittedForest:
         return list(zip(FEATURE_COLUMNS, values))
 
 
-def _stable(train: DataFrame, rows: int) -> DataFrame:
+def _stable(train: DataFrame, rows: int, least_partitions: int) -> DataFrame:
     """Hash partitions by ZIP, sorted within: the same rows always give the same layout."""
-    parts = max(TRAIN_PARTITIONS, -(-rows // ROWS_PER_PARTITION))
+    parts = max(least_partitions, -(-rows // ROWS_PER_PARTITION))
     return train.repartition(parts, "zip_code").sortWithinPartitions("zip_code", "sale_year")
 
 
@@ -81,13 +81,19 @@ def _pipeline(seed: int) -> tuple[Pipeline, RandomForestRegressor]:
     return Pipeline(stages=[assembler, forest]), forest
 
 
-def _prepared_train(train_rows: DataFrame) -> tuple[DataFrame, dict[str, float | None]]:
+def _prepared_train(train_rows: DataFrame, empty_features: str = "refuse", least_partitions: int = TRAIN_PARTITIONS) -> tuple[DataFrame, dict[str, float | None]]:
+    """Filled training rows, persisted, and their means.
+
+    A feature without a single value is refused, or set to 0 (``"ignore"``): no tree can split
+    on a constant, so it has no say in the forecast.
+    """
     numeric = numeric_features(train_rows)
     rows, means = numeric.count(), fit_means(numeric, _feature_names())
     empty = [c for c, m in zip(FEATURE_COLUMNS, means.values()) if m is None]
-    if rows and empty:
+    if rows and empty and empty_features == "refuse":
         raise ValueError(f"features without a single value in the training rows: {', '.join(empty)}")
-    return _stable(fill_with_mean(numeric, _feature_names(), means), rows).persist(), means
+    means = {c: 0.0 if m is None and empty_features == "ignore" else m for c, m in means.items()}
+    return _stable(fill_with_mean(numeric, _feature_names(), means), rows, least_partitions).persist(), means
 
 
 def fit_forest(train_rows: DataFrame, seed: int = DEFAULT_SEED, num_trees: int = 20, max_depth: int = 5) -> FittedForest:
@@ -106,6 +112,7 @@ def tune_forest(
     depths: tuple[int, ...] = TREE_DEPTHS,
     folds: int = 3,
     parallelism: int = CONCURRENT_FITS,
+    empty_features: str = "refuse",
 ) -> FittedForest:
     """Cross-validated search over tree count and depth by RMSE, then refit on all training rows.
 
@@ -116,7 +123,7 @@ def tune_forest(
     on scheduling, but each grows its trees in the driver's memory. Metrics
     equal a sequential cross-validation.
     """
-    cached, means = _prepared_train(train_rows)
+    cached, means = _prepared_train(train_rows, empty_features)
     try:
         return _search(cached, means, seed, trees, depths, folds, parallelism)
     finally:
@@ -172,6 +179,74 @@ def _search(
     return FittedForest(model, means, int(grid[best][forest.numTrees]), int(grid[best][forest.maxDepth]), metrics)
 
 
+@dataclass
+class YearScore:
+    """How one year would have been forecast from all years before it."""
+
+    test_year: int
+    n_train: int
+    n_test: int
+    rmse: float
+
+
+def backtest_by_year(
+    labelled: DataFrame,
+    seed: int = DEFAULT_SEED,
+    trees: tuple[int, ...] = TREE_COUNTS,
+    depths: tuple[int, ...] = TREE_DEPTHS,
+    trial_years: int = 3,
+    finalists: int = 3,
+    parallelism: int = CONCURRENT_FITS,
+) -> list[YearScore]:
+    """Forecast every labelled year but the first from the years before it.
+
+    ``labelled`` has the raw features: gaps are filled with means of the training years only.
+    Each year is scored with the setting that did best in the years forecast before it; the first
+    has none and takes the middle setting. All settings compete in the first ``trial_years``, the
+    best ``finalists`` after that. No row of a year thus shapes its own forecast.
+    """
+    sizes = {r["sale_year"]: r["n"] for r in labelled.groupBy("sale_year").agg(F.count(F.lit(1)).alias("n")).collect()}
+    years = sorted(sizes)
+    pipeline, forest = _pipeline(seed)
+    grid = ParamGridBuilder().addGrid(forest.numTrees, list(trees)).addGrid(forest.maxDepth, list(depths)).build()
+    evaluator = RegressionEvaluator(metricName="mse", labelCol="label", predictionCol="prediction")
+    windows: dict[int, tuple[DataFrame, DataFrame]] = {}
+    errors: dict[tuple[int, int], float] = {}
+
+    def squared_error(job: tuple[int, int]) -> float:
+        year, setting = job
+        train, test = windows[year]
+        return evaluator.evaluate(pipeline.fit(train, grid[setting]).transform(test)) * sizes[year]
+
+    def best(before: int, settings: list[int]) -> list[int]:
+        """Settings by their error in the years forecast before one, the best first."""
+        return sorted(settings, key=lambda k: sum(errors[y, k] for y in windows if y < before))
+
+    try:
+        for year in years[1:]:
+            # Many fits run at once, so each takes as few tasks as its rows allow.
+            train, means = _prepared_train(labelled.where(F.col("sale_year") < year), "ignore", least_partitions=1)
+            test = fill_with_mean(numeric_features(labelled.where(F.col("sale_year") == year)), _feature_names(), means)
+            windows[year] = train, test.repartition(-(-sizes[year] // ROWS_PER_PARTITION)).persist()
+        every, later = list(range(len(grid))), years[1 + trial_years :]
+        running = every
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            for some in (years[1 : 1 + trial_years], later):
+                # Largest forests first, so the longest fits start early.
+                jobs = sorted(((y, k) for y in some for k in running), key=lambda j: -grid[j[1]][forest.numTrees] * grid[j[1]][forest.maxDepth])
+                errors |= dict(zip(jobs, pool.map(squared_error, jobs)))
+                running = best(later[0], every)[:finalists] if later else every
+    finally:
+        for window in windows.values():
+            for rows in window:
+                rows.unpersist()
+    scores = []
+    for year in windows:
+        chosen = best(year, running if year in later else every)[0] if scores else len(grid) // 2
+        scores.append(YearScore(year, sum(n for y, n in sizes.items() if y < year), sizes[year], (errors[year, chosen] / sizes[year]) ** 0.5))
+    return scores
+
+
 def regression_metrics(predictions: DataFrame) -> DataFrame:
     """One row (n_test, rmse, r2) from (label, prediction) rows; two small aggregates."""
     mean_label = predictions.agg(F.avg("label")).first()[0]

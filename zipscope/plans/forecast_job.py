@@ -175,6 +175,18 @@ def latest_year_split_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     return ForecastInputs(spark, input_dir).test_metrics(train_on="latest")
 
 
+def forecast_backtest_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How well each past year would have been forecast from the years before it.
+
+    ``naive_rmse`` is the error of taking prices as unchanged; a forest above it is no help.
+    """
+    labelled = features.tag_labelled_scoring(ForecastInputs(spark, input_dir).feature_panel, SCORE_YEAR).where(F.col("split") == "labelled")
+    scores = [(s.test_year, s.n_train, s.n_test, s.rmse) for s in forecast.backtest_by_year(labelled)]
+    change = F.col("label") - F.col("price_square_feet")
+    naive = labelled.groupBy(F.col("sale_year").alias("test_year")).agg(F.sqrt(F.avg(change * change)).alias("naive_rmse"))
+    return spark.createDataFrame(scores, "test_year int, n_train bigint, n_test bigint, rmse double").join(naive, "test_year")
+
+
 def forest_feature_importances(spark: SparkSession, input_dir: str) -> DataFrame:
     """Importances of the best tuned forest, one row per feature in vector order."""
     tuned = ForecastInputs(spark, input_dir).tuned()
