@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from zipscope.plans import profile_job, staging_job
-from zipscope.sources.sinks import committed_versions, merge_latest, read_current, read_table, write_table
+from zipscope.sources.merged import merge_latest, merged_parts, read_merged
+from zipscope.sources.sinks import read_table, write_and_read, write_table
 from zipscope.sources.tables import SchemaMismatch, csv_scan, load_table
 
 
@@ -64,15 +65,42 @@ def test_merge_is_idempotent_and_keeps_newest(spark, scratch):
     merge_latest(spark, update, target, "unique_key", "received_at")
 
     def current():
-        return sorted(tuple(r) for r in read_current(spark, target, "unique_key", "received_at").select("unique_key", "status", "received_at").collect())
+        return sorted(tuple(r) for r in read_merged(spark, target, "unique_key", "received_at").select("unique_key", "status", "received_at").collect())
 
     once = current()
-    for _ in range(8):  # crosses a compaction into a full version
+    for _ in range(3):
         merge_latest(spark, update, target, "unique_key", "received_at")
     assert once == current() == [(1, "Closed", 2), (2, "Open", 1), (3, "Open", 2)]
-    assert committed_versions(spark, target) == list(range(1, 11))
-    kinds = sorted(os.listdir(target))
-    assert "v0000000001" in kinds and "d0000000002" in kinds and "v0000000008" in kinds
+    merge_latest(spark, update.limit(0), target, "unique_key", "received_at")
+    assert current() == once
+
+
+def test_a_merged_table_has_few_parts_after_many_merges(spark, scratch):
+    target, want = os.path.join(scratch, "state"), {}
+    first = spark.range(50_000).select(F.col("id").alias("key"), F.lit(0).alias("at"), F.uuid().alias("text"))
+    merge_latest(spark, first, target, "key", "at")
+    for k in range(1, 41):
+        merge_latest(spark, spark.createDataFrame([(k % 7, k, "x"), (100_000 + k, k, "y")], "key long, at int, text string").coalesce(1), target, "key", "at")
+        want |= {k % 7: k, 100_000 + k: k}
+        assert len(merged_parts(spark, target)) < 7
+    rows = {r["key"]: r["at"] for r in read_merged(spark, target, "key", "at").where("at > 0").collect()}
+    assert rows == want and read_merged(spark, target, "key", "at").count() == 50_040
+    # Small merges never touch the large first part, and earlier states can still be read.
+    assert merged_parts(spark, target)[-1][:2] == (1, 1)
+    assert read_merged(spark, target, "key", "at", upto=3).where("at > 0").count() == 4
+
+
+def test_stopped_and_repeated_merges_do_no_harm(spark, scratch):
+    target, schema = os.path.join(scratch, "state"), "key int, at int"
+    for k in (1, 2, 3):
+        merge_latest(spark, spark.createDataFrame([(k, k)], schema), target, "key", "at", merge=k)
+    # A merge that was stopped while it wrote leaves a folder without the mark of success.
+    os.makedirs(f"{target}/m0000000001-0000000004-{'0' * 32}")
+    before = sorted(os.listdir(target))
+    merge_latest(spark, spark.createDataFrame([(9, 9)], schema), target, "key", "at", merge=3)
+    assert sorted(os.listdir(target)) == before
+    merge_latest(spark, spark.createDataFrame([(1, 4)], schema), target, "key", "at", merge=4)
+    assert sorted(tuple(r) for r in read_merged(spark, target, "key", "at").collect()) == [(1, 4), (2, 2), (3, 3)]
 
 
 def test_quarantine_reasons_in_order(spark, sf001):
@@ -211,14 +239,12 @@ def test_rerun_on_changed_input_holds_only_that_input(spark, sf0001, scratch):
     assert before[1] > 1
 
 
-def test_merged_table_is_read_with_its_deltas(spark, scratch):
-    schema = "unique_key int, status string, received_at int"
-    for rows in ([(1, "Open", 1)], [(1, "Closed", 2), (2, "Open", 2)]):
-        merge_latest(spark, spark.createDataFrame(rows, schema), f"{scratch}/t", "unique_key", "received_at")
-    table = read_table(spark, f"{scratch}/t", "unique_key", "received_at")
-    assert sorted(tuple(r) for r in table.collect()) == [(1, "Closed", 2), (2, "Open", 2)]
-    with pytest.raises(ValueError, match="merged table"):
-        read_table(spark, f"{scratch}/t")
+def test_a_published_table_is_its_newest_version(spark, scratch):
+    for n in (1, 2):
+        write_and_read(spark, spark.range(n), f"{scratch}/t")
+    assert read_table(spark, f"{scratch}/t").count() == 2
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, f"{scratch}/none")
 
 
 def test_tables_load_the_same_from_csv(spark, sf0001, scratch):

@@ -15,7 +15,8 @@ from zipscope.operators import amenities, complaints, geocode, housing, quality
 from zipscope.plans.profile_job import ProfileInputs
 from zipscope.session import table_dir
 from zipscope.sources.schemas import RAW_SCHEMAS, RAW_TABLES, schema_of
-from zipscope.sources.sinks import merge_latest, overwrite_partitions, write_and_read
+from zipscope.sources.merged import merge_latest, read_merged
+from zipscope.sources.sinks import overwrite_partitions, write_and_read
 from zipscope.sources.tables import input_fingerprint, load_table
 
 
@@ -84,14 +85,12 @@ def complaints_typed_load(spark: SparkSession, input_dir: str, output_dir: str |
 def complaints_latest_state(spark: SparkSession, input_dir: str, target: str | None = None) -> DataFrame:
     """Merge service-request versions into the current-state table keyed by ``unique_key``.
 
-    Each merge writes a new version holding the newest row per key; merging
-    the same rows again leaves the same rows.
+    Merging the same rows again leaves the same rows.
     """
     raw = load_table(spark, input_dir, "complaints")
     path = target or _state_path(spark, "complaints_current", input_dir, "complaints")
-    return merge_latest(spark, raw, path, "unique_key", "received_at").select(
-        *complaints.COMPLAINT_COLUMNS
-    )
+    merge_latest(spark, raw, path, "unique_key", "received_at")
+    return read_merged(spark, path, "unique_key", "received_at").select(*complaints.COMPLAINT_COLUMNS)
 
 
 def complaint_zip_backfill(spark: SparkSession, input_dir: str) -> DataFrame:

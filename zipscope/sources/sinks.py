@@ -1,10 +1,8 @@
-"""Sinks: replaceable tables, partitioned staging, key-merged tables and JDBC.
+"""Sinks: replaceable tables, partitioned staging and JDBC.
 
 All writers are safe to rerun after a failure: a published table gets a new
-version folder and readers take the newest committed one, a partitioned write
-replaces only the partitions present in the run, and a merge builds a new
-version of the table from the previous committed version, so a repeated merge
-leaves the same rows behind.
+version folder and readers take the newest committed one, and a partitioned
+write replaces only the partitions present in the run.
 """
 
 from __future__ import annotations
@@ -12,11 +10,10 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zipscope.sources.tables import CSV_DIALECT
 
-_VERSION = re.compile(r"^([vd])(\d{10})$")
+_VERSION = re.compile(r"^v(\d{10})$")
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
@@ -44,15 +41,12 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def read_table(spark: SparkSession, path: str, key: str | None = None, order_col: str | None = None) -> DataFrame:
-    """The current content of a published table or, given its key and order column, of a merged one."""
-    newest = _version_folders(spark, path, committed=True)
-    if newest and newest[max(newest)] == "d" and not (key and order_col):
-        raise ValueError(f"{path} is a merged table: its key and order column are needed to read it")
-    table = read_current(spark, path, key or "", order_col or "")
-    if table is None:
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current content of a published table."""
+    versions = committed_versions(spark, path)
+    if not versions:
         raise FileNotFoundError(f"no committed version under {path}")
-    return table
+    return spark.read.parquet(version_path(path, versions[-1]))
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -80,116 +74,32 @@ def jdbc_sink(df: DataFrame, url: str, table: str, properties: dict[str, str] |
     writer.mode(mode).save()
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_folder(spark: SparkSession, path: str):
+    """File system, Hadoop path and JVM for work on folders."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
-def _version_folders(spark: SparkSession, path: str, committed: bool) -> dict[int, str]:
-    """Version number -> kind ('v' full version, 'd' delta) of the folders under a table."""
-    fs, jpath, jvm = _hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        return {}
-    found = {}
-    for status in fs.listStatus(jpath):
+def _versions(spark: SparkSession, path: str, committed: bool) -> list[int]:
+    fs, folder, jvm = hadoop_folder(spark, path)
+    found = []
+    for status in fs.listStatus(folder) if fs.exists(folder) else []:
         match = _VERSION.match(status.getPath().getName())
         if match and (not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
-            found[int(match.group(2))] = match.group(1)
-    return found
+            found.append(int(match[1]))
+    return sorted(found)
 
 
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers under a table whose writes completed (full versions and deltas)."""
-    return sorted(_version_folders(spark, path, committed=True))
+    """Version numbers under a table whose writes completed."""
+    return _versions(spark, path, committed=True)
 
 
 def version_path(path: str, version: int) -> str:
     return f"{path.rstrip('/')}/v{version:010d}"
 
 
-def delta_path(path: str, version: int) -> str:
-    return f"{path.rstrip('/')}/d{version:010d}"
-
-
 def _next_version(spark: SparkSession, path: str) -> int:
     """One past every version folder present, committed or left behind by a stopped run."""
-    return max(_version_folders(spark, path, committed=False), default=0) + 1
-
-
-def newest_per_key(rows: DataFrame, key: str, order_col: str) -> DataFrame:
-    """The row with the greatest ``order_col`` per key (equal key and order value are copies)."""
-    others = [c for c in rows.columns if c != key]
-    return rows.groupBy(key).agg(F.max_by(F.struct(*others), order_col).alias("_row")).select(key, "_row.*")
-
-
-def read_current(
-    spark: SparkSession, path: str, key: str, order_col: str, upto: int | None = None
-) -> DataFrame | None:
-    """A merged table as of version ``upto`` (default: the newest committed one).
-
-    The content is the newest row per key over the last full version and the
-    deltas committed after it; None before the first merge.
-    """
-    folders = _version_folders(spark, path, committed=True)
-    if upto is not None:
-        folders = {n: k for n, k in folders.items() if n <= upto}
-    if not folders:
-        return None
-    full = max((n for n, k in folders.items() if k == "v"), default=None)
-    deltas = sorted(n for n, k in folders.items() if k == "d" and (full is None or n > full))
-    parts = ([spark.read.parquet(version_path(path, full))] if full is not None else []) + [
-        spark.read.parquet(delta_path(path, n)) for n in deltas
-    ]
-    if len(parts) == 1 and not deltas:
-        return parts[0]
-    combined = parts[0]
-    for p in parts[1:]:
-        combined = combined.unionByName(p)
-    return newest_per_key(combined, key, order_col)
-
-
-def merge_latest(
-    spark: SparkSession,
-    updates: DataFrame,
-    path: str,
-    key: str,
-    order_col: str,
-    version: int | None = None,
-    base_version: int | None = None,
-    compact_every: int = 8,
-    compact_share: float = 0.5,
-) -> DataFrame:
-    """Upsert ``updates`` into the table at ``path``, keeping the newest row per key.
-
-    Merge on read: a merge writes only the newest row per key of ``updates``
-    as a delta version, so its cost follows the batch, not the table. The first
-    is a full version, and so is any ``compact_every``-th one once the deltas
-    hold ``compact_share`` of the last full version's bytes: the newest row per
-    key over the previous state and the updates. Versions go to fresh folders, so
-    readers never see half-written data and a retried merge rewrites the same
-    version. Applying the same updates again leaves the same rows.
-    """
-    if version is None:
-        version = _next_version(spark, path)
-        base_version = max(committed_versions(spark, path), default=None)
-    if base_version is None:
-        newest_per_key(updates, key, order_col).write.mode("overwrite").parquet(version_path(path, version))
-    elif version % compact_every == 0 and _delta_share(spark, path, base_version) >= compact_share:
-        current = read_current(spark, path, key, order_col, upto=base_version)
-        merged = newest_per_key(current.unionByName(updates.select(*current.columns)), key, order_col)
-        merged.write.mode("overwrite").parquet(version_path(path, version))
-    else:
-        newest_per_key(updates, key, order_col).write.mode("overwrite").parquet(delta_path(path, version))
-    return read_current(spark, path, key, order_col, upto=version)
-
-
-def _delta_share(spark: SparkSession, path: str, upto: int) -> float:
-    """Bytes of the deltas after the last full version, as a share of that version."""
-    folders = {n: k for n, k in _version_folders(spark, path, committed=True).items() if n <= upto}
-    full = max((n for n, k in folders.items() if k == "v"), default=None)
-    if full is None:
-        return 1.0
-    fs, _, jvm = _hadoop_fs(spark, path)
-    size = lambda folder: fs.getContentSummary(jvm.org.apache.hadoop.fs.Path(folder)).getLength()
-    return sum(size(delta_path(path, n)) for n, k in folders.items() if k == "d" and n > full) / max(size(version_path(path, full)), 1)
+    return max(_versions(spark, path, committed=False), default=0) + 1

@@ -23,7 +23,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from zipscope.functions.zips import zip5_text
 from zipscope.operators import complaints, noise
 from zipscope.sources.schemas import schema_of
-from zipscope.sources.sinks import committed_versions, merge_latest, read_current, version_path
+from zipscope.sources.merged import merge_latest, read_merged
+from zipscope.sources.sinks import committed_versions, version_path
 
 # The per-request state function runs in Python workers; ship it by value so
 # executors need not have this package installed.
@@ -79,24 +80,16 @@ def start_latest_state(
     """Upsert each micro-batch into the current-state table keyed by ``unique_key``."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(
-            spark,
-            batch,
-            target,
-            "unique_key",
-            "received_at",
-            version=batch_id + 1,
-            base_version=_base_version(batch_id),
-        )
+        merge_latest(spark, batch, target, "unique_key", "received_at", merge=batch_id + 1)
 
     return _run(stream, merge, checkpoint, "complaints_latest_state", available_now)
 
 
 def current_state(spark: SparkSession, target: str) -> DataFrame:
     """The current-state table as of the last committed micro-batch."""
-    state = read_current(spark, target, "unique_key", "received_at")
+    state = read_merged(spark, target, "unique_key", "received_at")
     if state is None:
-        raise FileNotFoundError(f"no committed version under {target}")
+        raise FileNotFoundError(f"no finished merge under {target}")
     return state.select(*complaints.COMPLAINT_COLUMNS)
 
 
