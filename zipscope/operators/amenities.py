@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zipscope.functions.zips import zip5_text
+from zipscope.session import reliable_checkpoint
 
 
 def count_by_zip(df: DataFrame, name: str, zip_col: str = "zip_code") -> DataFrame:
@@ -95,3 +96,48 @@ def zip_amenity_counts(zip_areas: DataFrame, bikes: DataFrame, subway: DataFrame
             F.coalesce("food_store_num", F.lit(0)).cast("bigint").alias("food_stores"),
         )
     )
+
+
+def station_lines(geocoded_routes: DataFrame) -> DataFrame:
+    """Distinct routes of each station position, with its ZIP or null; stations without routes have none."""
+    routes = geocoded_routes.select("station_id", "station_lat", "station_lon", "zip_code", F.explode(F.split("daytime_routes", " ")).alias("route"))
+    return routes.where("route <> ''").distinct()
+
+
+def route_changes(lines: DataFrame) -> DataFrame:
+    """Fewest changes of train from each route to each other that can be reached; 0 to itself.
+
+    Routes meet at stations. The search goes one change further per step, over routes and not over
+    stations, and ends when a step finds no new pair.
+    """
+    station = ["station_id", "station_lat", "station_lon"]
+    stops = lines.select(*station, "route")
+    meet = reliable_checkpoint(stops.join(stops.withColumnRenamed("route", "next"), station).select("route", "next").distinct())
+    found = frontier = reliable_checkpoint(lines.select(F.col("route").alias("first"), "route").distinct().withColumn("changes", F.lit(0)))
+    while not frontier.isEmpty():
+        further = frontier.join(meet, "route").select("first", F.col("next").alias("route"), (F.col("changes") + 1).alias("changes")).distinct()
+        frontier = reliable_checkpoint(further.join(found, ["first", "route"], "left_anti"))
+        found = reliable_checkpoint(found.unionByName(frontier))
+    return found
+
+
+def transfers_between_zips(lines: DataFrame) -> DataFrame:
+    """Fewest changes of train between the stations of any two ZIPs that trains connect."""
+    served = lines.where("zip_code is not null").select("zip_code", "route").distinct()
+    starts = served.select(F.col("zip_code").alias("from_zip"), F.col("route").alias("first"))
+    reached = starts.join(route_changes(lines), "first").groupBy("from_zip", "route").agg(F.min("changes").alias("changes"))
+    pairs = reached.join(served.withColumnRenamed("zip_code", "to_zip"), "route").where("from_zip <> to_zip")
+    return pairs.groupBy("from_zip", "to_zip").agg(F.min("changes").alias("transfers"))
+
+
+def transfers_between_zips_sql(geocoded_sql: str) -> str:
+    """The same from a statement of geocoded stations, for networks of up to 20 changes."""
+    return f"""
+WITH RECURSIVE l AS MATERIALIZED (SELECT DISTINCT station_id, station_lat, station_lon, zip_code, unnest(string_split(daytime_routes, ' ')) AS route FROM ({geocoded_sql}) g),
+m AS MATERIALIZED (SELECT DISTINCT a.route, b.route AS next FROM l a JOIN l b USING (station_id, station_lat, station_lon) WHERE a.route <> '' AND b.route <> ''),
+c AS (SELECT DISTINCT route AS first, route, 0 AS n FROM m UNION SELECT first, next, n + 1 FROM c JOIN m USING (route) WHERE n < 20),
+d AS (SELECT first, route, min(n) AS n FROM c GROUP BY ALL),
+z AS (SELECT DISTINCT zip_code, route FROM l WHERE zip_code IS NOT NULL AND route <> '')
+SELECT a.zip_code AS from_zip, b.zip_code AS to_zip, min(n) AS transfers FROM z a JOIN d ON a.route = d.first JOIN z b ON b.route = d.route
+WHERE a.zip_code <> b.zip_code GROUP BY ALL
+"""

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from zipscope.functions.dates import utc_day
 from zipscope.functions.zips import zip5_text
 from zipscope.operators.housing import zip_rule_sql
 
@@ -115,3 +116,30 @@ SELECT zip_code, noise_count, street_condition_count, 1.0e0 / noise_count AS qui
        1.0e0 / street_condition_count AS good_street_condition
 FROM s WHERE noise_count IS NOT NULL OR street_condition_count IS NOT NULL
 """
+
+
+def street_backlog(latest: DataFrame) -> DataFrame:
+    """Street problems of each ZIP that are open at the end of every day on which any opens or closes.
+
+    A request opens on the UTC day of its creation and closes on that of ``closed_date``, at the
+    earliest on the day it opens. Counts per ZIP and day come first, so the running total has no
+    more rows than there are days.
+    """
+    street = latest.where((F.col("complaint_type") == STREET_CONDITION) & F.col("created_date").isNotNull())
+    street = street.select(zip5_text("incident_zip").alias("zip_code"), utc_day(F.col("created_date")).alias("opens"), utc_day(F.col("closed_date")).alias("closes")).where("zip_code is not null")
+    event = lambda at, opened, closed: F.struct(at.alias("day"), F.lit(opened).alias("opened"), F.lit(closed).alias("closed"))
+    closes = F.when(F.col("closes").isNotNull(), F.greatest("opens", "closes"))
+    events = street.select("zip_code", F.inline(F.array(event(F.col("opens"), 1, 0), event(closes, 0, 1)))).where("day is not null")
+    daily = events.groupBy("zip_code", "day").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    so_far = Window.partitionBy("zip_code").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.withColumn("open_requests", F.sum(F.col("opened") - F.col("closed")).over(so_far))
+
+
+STREET_PROBLEM_BACKLOG_SQL = f"""
+WITH s AS (SELECT {zip_rule_sql('incident_zip')} AS zip_code, CAST(created_date AT TIME ZONE 'UTC' AS DATE) AS opens, CAST(closed_date AT TIME ZONE 'UTC' AS DATE) AS closes
+           FROM ({COMPLAINTS_LATEST_STATE_SQL}) l WHERE complaint_type = 'Street Condition' AND created_date IS NOT NULL),
+e AS (SELECT zip_code, opens AS day, 1 AS opened, 0 AS closed FROM s
+      UNION ALL SELECT zip_code, greatest(opens, closes), 0, 1 FROM s WHERE closes IS NOT NULL),
+d AS (SELECT zip_code, day, CAST(sum(opened) AS BIGINT) AS opened, CAST(sum(closed) AS BIGINT) AS closed FROM e WHERE zip_code IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(sum(opened - closed) OVER (PARTITION BY zip_code ORDER BY day) AS BIGINT) AS open_requests FROM d
+"""

@@ -38,6 +38,7 @@ def typed_sales(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     typed = {
         "sale_id": F.col("sale_id"),
         "zip_code": zip5_text("zip_code"),
+        "building_class_category": F.col("building_class_category"),
         "sale_date": F.col("sale_date"),
         "sale_year": F.col("sale_year"),
         "precinct": F.col("precinct"),

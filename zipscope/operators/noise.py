@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zipscope.functions.dates import utc_day
 from zipscope.functions.zips import zip5_text
 from zipscope.operators.complaints import NOISE_TYPES
 from zipscope.operators.housing import zip_rule_sql
@@ -21,11 +22,6 @@ from zipscope.operators.housing import zip_rule_sql
 LATENESS = "3 days"
 
 
-def utc_day(ts: Column) -> Column:
-    """UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 def prior_max_created(rows: DataFrame, carried: Column | None = None) -> DataFrame:
     """Add ``prior_max``: the greatest created_date among rows received strictly earlier.
 

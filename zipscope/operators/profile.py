@@ -61,6 +61,34 @@ def county_summary(profile: DataFrame) -> DataFrame:
     )
 
 
+def zip_report(profile: DataFrame, subway: DataFrame, hospital: DataFrame, timeline: DataFrame, forecast_year: int) -> DataFrame:
+    """The profile with each ZIP's subway routes, hospitals and past prices as lists, and its forecast.
+
+    Every table is gathered to one row per ZIP before it is joined, so lists multiply neither rows nor
+    each other. A ZIP without entries has an empty list. Nulls come last within a list.
+    """
+
+    def listed(rows: DataFrame, name: str, columns: list[str], order: list[str]) -> DataFrame:
+        entry = F.struct(*columns)
+        key = F.struct(*[part for c in order for part in (F.col(c).isNull(), F.col(c))], entry.alias("entry"))
+        return rows.groupBy("zip_code").agg(F.transform(F.array_sort(F.collect_list(key)), lambda e: e["entry"]).alias(name))
+
+    known = F.coalesce(*[F.col(c).cast("string") for c in ("hospital_type", "hospital_count", "patient_type", "average_payment")]).isNotNull()
+    ahead = F.col("sale_year") == forecast_year
+    lists = {
+        "subway": listed(subway, "subway", ["subway_routes", "subway_station_num"], ["subway_routes"]),
+        "hospitals": listed(hospital.where(known), "hospitals", ["hospital_type", "hospital_count", "patient_type", "average_payment"], ["hospital_type", "patient_type"]),
+        "prices": listed(timeline.where(~ahead), "prices", ["sale_year", "price_square_feet"], ["sale_year"]),
+    }
+    report = profile
+    for table in lists.values():
+        report = report.join(table, "zip_code", "left")
+    forecast = timeline.where(ahead).select("zip_code", F.col("price_square_feet").alias("forecast_price"), F.col("price_growth_rate").alias("forecast_growth_rate"))
+    report = report.join(forecast, "zip_code", "left")
+    full = [F.coalesce(name, F.array().cast(table.schema[name].dataType)).alias(name) for name, table in lists.items()]
+    return report.select(*profile.columns, *full, "forecast_price", "forecast_growth_rate")
+
+
 # Default preference profile: cheaper and safer is better, more amenities and
 # fewer complaints are better. Negative weights prefer low values.
 DEFAULT_WEIGHTS: dict[str, float] = {

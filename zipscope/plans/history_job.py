@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from zipscope.functions.dates import utc_day
 from zipscope.operators import census, complaints, crime, housing
-from zipscope.operators.noise import utc_day
 from zipscope.plans.profile_job import ProfileInputs
 from zipscope.session import reliable_checkpoint, table_dir
 from zipscope.sources.sinks import write_and_read

@@ -12,7 +12,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from zipscope.operators import amenities, census, complaints, crime, geocode, health, housing, profile
 from zipscope.session import reliable_checkpoint, table_dir
@@ -311,7 +311,7 @@ def recommend_zips(
     input_dir: str,
     weights: dict[str, float] | None = None,
     k: int = 10,
-    filters: F.Column | None = None,
+    filters: Column | None = None,
     published: DataFrame | None = None,
 ) -> DataFrame:
     """Top ``k`` New York ZIPs for a user's preferences, or for the default ones.
@@ -343,6 +343,11 @@ _STATION_NEAREST_SQL = geocode.nearest_zip_sql(
     amenities.SUBWAY_STATION_ROUTES_SQL, ["station_id", "station_lat", "station_lon"], "station_lat", "station_lon"
 )
 
+STATIONS_GEOCODED_SQL = f"""
+SELECT r.*, n.zip_code FROM ({amenities.SUBWAY_STATION_ROUTES_SQL}) r
+LEFT JOIN ({_STATION_NEAREST_SQL}) n ON r.station_id = n.station_id AND r.station_lat = n.station_lat AND r.station_lon = n.station_lon
+"""
+
 SUBWAY_STATIONS_BY_ZIP_SQL = f"""
 SELECT zip_code, count(*) AS sub_station_num FROM ({_STATION_NEAREST_SQL}) n GROUP BY zip_code
 """
