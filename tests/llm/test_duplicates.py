@@ -132,5 +132,17 @@ def test_repeated_passages_match_a_count_of_all_strings(docs):
 def test_crowded_anchors_give_the_same_result(docs, monkeypatch):
     columns = ["n_removed", "n_spans", "kept_sha256"]
     usual = by_id(repeated_text.remove_repeats(docs).collect(), *columns)
-    monkeypatch.setattr(repeated_text, "_CROWD", 3)
+    monkeypatch.setattr(repeated_text, "_CROWD", 1200)
     assert by_id(repeated_text.remove_repeats(docs).collect(), *columns) == usual
+
+
+def test_runs_of_one_symbol_take_few_stretches(spark):
+    assert len(repeated_text.stretches(b" " * 400_000, 400)) == 1
+    assert len(repeated_text.stretches(b"ab" * 200_000, 400)) == 1
+    # Strings that repeat only within their own run, in another text's run, or hardly fit in.
+    rng = random.Random(12)
+    texts = [" " * 5000, "x" * 401, "y" * 400, "abc" * 300, "z" * 700 + invented(rng, 50), invented(rng, 90) + "z" * 450, "-=" * 199 + "-", "-=" * 201]
+    rows = [(k, t) for k, t in enumerate(texts)]
+    columns = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    want = [{"doc_id": k} | dict(zip(columns, w)) for k, w in enumerate(without_repeats(texts, 400))]
+    assert by_id(repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect(), *columns) == by_id(want, *columns)

@@ -2,9 +2,10 @@
 
 Every string of ``size`` bytes is found under its anchor: the short gram inside it with the
 smallest hash. Equal strings share the anchor at the same place, so only text around equal
-anchors is compared. A stretch is all text whose strings have one anchor. Equal stretches are
-matched by their digest; of different stretches with one anchor, one of each kind goes to a
-shard, whose suffix array and common prefixes tell which of their strings repeat.
+anchors is compared. A stretch is all neighbouring text whose strings have equal anchors, such as
+a whole run of one symbol. Equal stretches are matched by their digest; of different stretches
+with one anchor, one of each kind goes to a shard, whose suffix array and common prefixes tell
+which of their strings repeat.
 """
 
 from __future__ import annotations
@@ -26,9 +27,9 @@ _GRAM = 64
 _PART = 1 << 20
 #: Bytes of stretches in one suffix array.
 _SHARD = 4 << 20
-#: Anchors with more different stretches than this compare single strings by digest, as one task can't hold them.
-_CROWD = 20_000
-_RUNS = "array<struct<anchor:long,digest:long,start:int,strings:int>>"
+#: Anchors with more bytes of different stretches than this compare single strings by digest, so no task has to hold them.
+_CROWD = 4 << 20
+_RUNS = "array<struct<anchor:long,digest:long,start:int,strings:int,moves:int>>"
 
 
 def _key(text: Column) -> Column:
@@ -45,9 +46,13 @@ def _slide(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(out[: len(values) - width + 1], out[width - done :]) if done < width else out
 
 
-def stretches(data: bytes, size: int) -> list[tuple[int, int, int, int]]:
-    """(anchor, digest, start, number of strings) of each stretch of a text."""
-    found: list[tuple[int, int, int, int]] = []
+def stretches(data: bytes, size: int) -> list[tuple[int, int, int, int, int]]:
+    """(anchor, digest, start, number of strings, moves) of each stretch of a text.
+
+    ``moves`` tells how often the anchor passes to an equal gram further on; a string can only
+    repeat within its own stretch if there are any.
+    """
+    found: list[tuple[int, int, int, int, int]] = []
     for first in range(0, max(len(data) - size + 1, 0), _PART):
         part = data[first : first + _PART + size - 1]
         grams, width = np.frombuffer(part, np.uint8).astype(np.uint64) + np.uint64(1), 1
@@ -58,11 +63,13 @@ def stretches(data: bytes, size: int) -> list[tuple[int, int, int, int]]:
         # The lowest bits hold the place, so that of equal grams the first one wins.
         placed = (grams & np.uint64(~((1 << 21) - 1) & (1 << 64) - 1)) | np.arange(len(grams), dtype=np.uint64)
         anchor = (_slide(placed, size - _GRAM + 1) & np.uint64((1 << 21) - 1)).astype(np.int64)
-        starts = np.flatnonzero(np.diff(anchor, prepend=-1))
+        moved = np.diff(anchor, prepend=-1) != 0
+        starts = np.flatnonzero(np.append(True, np.diff(grams[anchor]) != 0))
         counts = np.diff(starts, append=len(anchor))
+        moves = np.add.reduceat(moved, starts, dtype=np.int64) - 1
         view = memoryview(part)
-        for a, start, n in zip(grams[anchor[starts]].view(np.int64).tolist(), starts.tolist(), counts.tolist()):
-            found.append((a, xxhash.xxh3_64_intdigest(view[start : start + n + size - 1]) - (1 << 63), first + start, n))
+        for a, start, n, m in zip(grams[anchor[starts]].view(np.int64).tolist(), starts.tolist(), counts.tolist(), moves.tolist()):
+            found.append((a, xxhash.xxh3_64_intdigest(view[start : start + n + size - 1]) - (1 << 63), first + start, n, m))
     return found
 
 
@@ -100,7 +107,7 @@ def _in_shards(pieces: DataFrame, size: int) -> DataFrame:
         total = 0
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if total >= _SHARD and row[0] != held[-1][0]:
+                if total >= _SHARD and row[0] != held[-1][0]:  # an anchor adds _CROWD bytes at most
                     yield flush()
                     held, total = [], 0
                 held.append(row)
@@ -135,11 +142,11 @@ def repeated_ranges(docs: DataFrame, size: int, text_col: str = "text") -> DataF
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("anchor", pa.int64()), ("digest", pa.int64()), ("start", pa.int32()), ("strings", pa.int32())]))
+        kind = pa.list_(pa.struct([("anchor", pa.int64()), ("digest", pa.int64()), ("start", pa.int32()), ("strings", pa.int32()), ("moves", pa.int32())]))
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
-                runs = [[dict(zip(("anchor", "digest", "start", "strings"), r)) for r in stretches(t.as_py(), size)] for t in part.column(1)]
+                runs = [[dict(zip(("anchor", "digest", "start", "strings", "moves"), r)) for r in stretches(t.as_py(), size)] for t in part.column(1)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(runs, kind)], names=["key", "runs"])
 
     long_enough = docs.where(F.octet_length(text_col) >= size).select(_key(F.col(text_col)).alias("key"), F.col(text_col).cast("binary").alias("data"))
@@ -147,17 +154,18 @@ def repeated_ranges(docs: DataFrame, size: int, text_col: str = "text") -> DataF
     texts = runs.groupBy("key").agg(F.first("runs").alias("runs"), F.count(F.lit(1)).alias("copies"))
     each = stored(texts.select("key", "copies", F.explode("runs").alias("run")).select("key", "copies", "run.*"), "stretches")
 
-    kinds = each.groupBy("anchor", "digest").agg(F.sum("copies").alias("n"), F.min(F.struct("key", "start", "strings")).alias("one"))
+    kinds = each.groupBy("anchor", "digest").agg(F.sum("copies").alias("n"), F.min(F.struct("key", "start", "strings", "moves")).alias("one"))
     kinds = stored(kinds, "stretch-kinds")
-    shared = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("different")).where("different > 1")
-    compared = kinds.join(shared, "anchor").groupBy("one.key").agg(F.collect_list(F.struct("anchor", "digest", "one.start", "one.strings", "different")).alias("wanted"))
+    shared = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("different"), F.max("one.moves").alias("moves"), F.sum(F.col("one.strings") + size - 1).alias("bytes"))
+    shared = shared.where("different > 1 or moves > 0").select("anchor", "bytes")
+    compared = kinds.join(shared, "anchor").groupBy("one.key").agg(F.collect_list(F.struct("anchor", "digest", "one.start", "one.strings", "bytes")).alias("wanted"))
     source = docs.where(F.octet_length(text_col) >= size).select(_key(F.col(text_col)).alias("key"), F.col(text_col).alias("text"))
     source = source.join(compared, "key").groupBy("key").agg(F.first("text").alias("text"), F.first("wanted").alias("wanted"))
     piece = F.substring(F.col("text").cast("binary"), F.col("w.start") + 1, F.col("w.strings") + size - 1)
-    pieces = source.select("text", F.explode("wanted").alias("w")).select("w.anchor", "w.digest", piece.alias("piece"), "w.different")
+    pieces = source.select("text", F.explode("wanted").alias("w")).select("w.anchor", "w.digest", piece.alias("piece"), "w.bytes")
     pieces = stored(pieces, "stretch-texts")
-    partly = _in_shards(pieces.where(F.col("different") <= _CROWD).drop("different"), size)
-    crowded = pieces.where(F.col("different") > _CROWD).drop("different")
+    partly = _in_shards(pieces.where(F.col("bytes") <= _CROWD).drop("bytes"), size)
+    crowded = pieces.where(F.col("bytes") > _CROWD).drop("bytes")
     if not crowded.isEmpty():
         partly = partly.unionByName(_in_crowds(crowded, size))
 
