@@ -45,6 +45,8 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     rows = list(enumerate(texts))
     found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
     assert {r["doc_id"]: r["class_id"] for r in found} == brute_groups(rows)
+    exact = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), tolerance=0)
+    assert {r["doc_id"]: r["class_id"] for r in exact.collect()} == brute_groups(rows)
     assert all(r["keeper"] == (r["doc_id"] == r["class_id"]) for r in found)
 
 

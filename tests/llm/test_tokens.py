@@ -118,9 +118,25 @@ def test_quality_measures_match_their_definitions(docs):
     assert all(r["kept"] == (r["rejected_by"] is None) and not (r["kept"] and r["base_failed"]) for r in rows)
 
 
-def test_the_order_of_rules_does_not_change_verdicts(texts):
+def test_the_order_of_rules_does_not_change_verdicts(docs, texts):
     pages = [quality_rules.Page(t) for t in texts]
-    order = quality_rules.order_rules(texts)
+    order = quality_rules.order_rules(docs)
     assert sorted(r.name for r in order) == sorted(r.name for r in quality_rules.RULES)
     verdict = lambda rules: [any(r.rejects(p) for r in rules) for p in pages]
     assert verdict(order) == verdict(quality_rules.RULES)
+    assert order == quality_rules.order_rules(docs.repartition(3))
+
+
+def test_the_filter_keeps_what_every_rule_passes_and_saves_work(docs, texts):
+    kept = quality_rules.keep_good_documents(docs)
+    judged = quality_rules.apply_rules(docs)
+    assert kept.schema == docs.schema
+    assert by_id(kept.collect()) == by_id(judged.where("kept").collect())
+    assert quality_rules.keep_good_documents(docs.limit(0)).count() == 0
+    order, steps = quality_rules.order_rules(docs), {}
+    for name, rules in (("best", order), ("worst", order[::-1])):
+        pages = [quality_rules.Page(t) for t in texts]
+        for page in pages:
+            any(r.rejects(page) for r in rules)
+        steps[name] = sum(page.steps for page in pages)
+    assert steps["best"] < steps["worst"]

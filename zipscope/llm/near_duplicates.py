@@ -30,8 +30,6 @@ _ROWS, _BANDS = 5, 32
 #: MinHash values in all, the ones in bands included, and after how many of them pairs are judged.
 _VALUES = 256
 _STEPS = (32, 64, 128, 256)
-#: A pair is dropped when the probability that it reaches the threshold falls below this.
-_TOLERANCE = 1e-3
 #: A band with more entries than this is crowded: blocks compare its entries.
 _CROWD = 16
 #: Entries of one band in a slice, and bytes of their shingles; two slices are compared in one block.
@@ -41,7 +39,7 @@ _FACTORS = _RANDOM.integers(1, 2**63, _VALUES, np.uint64) | np.uint64(1)
 _SHIFTS = _RANDOM.integers(0, 2**63, _VALUES, np.uint64)
 
 
-def least_matches(compared: int, share: float, tolerance: float = _TOLERANCE) -> int:
+def least_matches(compared: int, share: float, tolerance: float) -> int:
     """Fewest matches among ``compared`` values with which a true share of ``share`` or more stays probable.
 
     With a uniform prior, the posterior probability of that share after m matches is the
@@ -104,9 +102,8 @@ def _rows(values: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(values.to_pylist()), np.uint8).reshape(-1, _VALUES)
 
 
-def _probable(pairs: DataFrame, entries: DataFrame, threshold: float) -> DataFrame:
+def _probable(pairs: DataFrame, entries: DataFrame, least: list[int]) -> DataFrame:
     """Pairs (a, b) that outlast the comparison of MinHash values."""
-    least = [least_matches(n, threshold) for n in _STEPS]
     values = entries.select("key", "values")
     both = pairs.join(values.toDF("a", "left"), "a").join(values.toDF("b", "right"), "b").select("a", "b", "left", "right")
 
@@ -125,13 +122,12 @@ def _similarity(x: np.ndarray, y: np.ndarray) -> float:
     return shared / (len(x) + len(y) - shared)
 
 
-def _links_in_crowds(crowded: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+def _links_in_crowds(crowded: DataFrame, threshold: float, least: list[int]) -> tuple[DataFrame, DataFrame]:
     """Links of all similar entries that share a crowded band: their number per entry, and enough links to join them.
 
     ``crowded`` has band, key, crowded (all crowded bands of the entry), values and shingles. The
     entries of a band are dealt to slices, and any two slices meet in one block.
     """
-    least = [least_matches(n, threshold) for n in _STEPS]
     slices = crowded.groupBy("band").agg(F.ceil(F.greatest(F.count(F.lit(1)) / _SLICE_ROWS, F.sum(F.length("shingles")) / _SLICE_BYTES)).alias("slices"))
     dealt = crowded.join(slices, "band").withColumn("own", F.pmod(F.xxhash64("key"), F.col("slices"))).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     dealt = dealt.select("band", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), (F.col("own") <= F.col("other")).alias("left"), "key", "crowded", "values", "shingles")
@@ -224,7 +220,7 @@ def connected(links: DataFrame) -> DataFrame:
             return groups
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, id_col: str = "doc_id", text_col: str = "text", keep: bool = False) -> DataFrame:
+def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, id_col: str = "doc_id", text_col: str = "text", keep: bool = False, tolerance: float = 1e-3) -> DataFrame:
     """Groups of documents that near-duplicate links connect; one row per row of ``docs``.
 
     Columns: the id; class_id, the smallest id of its group; n_links, the number of
@@ -232,8 +228,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, id_c
     linked from a Jaccard similarity of ``threshold`` on over runs of ``size`` words. Texts with
     the same runs are copies, not links.
     Texts without words, null ones too, are groups of their own. With ``keep``, all columns of
-    ``docs`` come back, and the other three in one struct, ``duplicates``.
+    ``docs`` come back, and the other three in one struct, ``duplicates``. A pair is dropped
+    unseen once the probability that it reaches the threshold falls below ``tolerance``; with 0
+    all candidates are compared exactly.
     """
+    least = [least_matches(n, threshold, tolerance) for n in _STEPS]
     rows = stored(_described(docs, id_col, text_col, size, keep), "minhash")
     entries = stored(rows.where("key is not null").select("id", "key", "values", "bands").dropDuplicates(["key"]), "minhash-entries")
     banded = entries.select("key", F.explode("bands").alias("band"))
@@ -244,14 +243,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, id_c
     # Pairs that share a crowded band too are left to its blocks.
     few = stored(shared.where(F.col("n") <= _CROWD).join(crowds, "key", "left").select("band", "key", F.coalesce("crowded", F.array().cast("array<long>")).alias("crowded")), "small-bands")
     pairs = few.toDF("band", "a", "crowded_a").join(few.toDF("band", "b", "crowded_b"), "band").where("a < b and not arrays_overlap(crowded_a, crowded_b)").select("a", "b").distinct()
-    probable = stored(_probable(pairs, entries, threshold), "probable-pairs")
+    probable = stored(_probable(pairs, entries, least), "probable-pairs")
     compared = probable.select(F.explode(F.array("a", "b")).alias("key")).unionByName(crowds.select("key")).distinct()
     sets = _shingles(compared, entries, docs, id_col, text_col, size)
     links = stored(_verified(probable, sets, threshold), "near-links")
     degree = links.select(F.explode(F.array("a", "b")).alias("key"), F.lit(1).cast("long").alias("n"))
     if not crowds.isEmpty():
         crowded = crowds.join(entries.select("key", "values"), "key").join(sets, "key").withColumn("band", F.explode("crowded"))
-        counts, joining = _links_in_crowds(crowded, threshold)
+        counts, joining = _links_in_crowds(crowded, threshold, least)
         degree, links = degree.unionByName(counts), links.unionByName(joining)
     groups = connected(links)
 

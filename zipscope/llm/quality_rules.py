@@ -1,14 +1,15 @@
 """Document quality rules as a short-circuit cascade.
 
 Each rule rejects a text or lets it pass. A sample of the corpus gives every rule's cost
-and the share that it rejects; rules then run in order of rejections per second, and a
-text leaves at its first rejection. The order changes the time, never the verdict.
+and the share that it rejects; rules then run in order of rejections per cost, and a text
+leaves at its first rejection. Cost is counted in steps, not in time, so that reruns agree.
+The order changes the work, never the verdict.
 """
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from string import ascii_uppercase
@@ -25,22 +26,30 @@ _SYMBOLS = "#*$%&|<>"
 
 
 class Page:
-    """One text with measures that rules share; each is computed when first asked for."""
+    """One text with measures that rules share; each is computed when first asked for.
+
+    ``steps`` estimates the work done so far: about one for each character that is copied, and as
+    many for other items as they take longer than that.
+    """
 
     def __init__(self, text: str | None):
         self.text = text or ""
+        self.steps = 1
 
     @cached_property
     def raw(self) -> bytes:
+        self.steps += len(self.text)
         return self.text.encode("utf-8", "surrogatepass")
 
     @cached_property
     def words(self) -> list[bytes]:
+        self.steps += 10 * len(self.raw)
         return self.raw.split()  # on ASCII white space only
 
     @cached_property
     def counts(self) -> np.ndarray:
         """How often each byte occurs."""
+        self.steps += 4 * len(self.raw)
         return np.bincount(np.frombuffer(self.raw, np.uint8), minlength=256)
 
     def count(self, characters: str) -> int:
@@ -57,6 +66,7 @@ class Page:
 
     @cached_property
     def lines(self) -> list[str]:
+        self.steps += 2 * len(self.text)
         return [x for x in self.text.split("\n") if x.strip(_SEPARATORS)]
 
     @cached_property
@@ -67,6 +77,7 @@ class Page:
     def repeated_words(self) -> int:
         """Words within any window of three words that occurs twice or more."""
         words = self.words
+        self.steps += 200 * len(words)
         if len(words) < 4:
             return 0
         windows = list(zip(words, words[1:], words[2:]))
@@ -100,14 +111,48 @@ RULES = (
 )
 
 
-def order_rules(texts: list[str | None], rules: tuple[Rule, ...] = RULES) -> list[Rule]:
-    """Rules by rejections per second on sample texts, the best first; ties keep their order."""
-    gain = {}
-    for rule in rules:
-        began = time.perf_counter()
-        rejected = sum(rule.rejects(Page(t)) for t in texts)
-        gain[rule.name] = rejected / max(time.perf_counter() - began, 1e-9)
-    return sorted(rules, key=lambda r: -gain[r.name])
+def rule_gains(texts: Iterable[str | None], rules: tuple[Rule, ...] = RULES) -> list[tuple[str, int, int]]:
+    """(rule, rejected texts, steps) of every rule, each on its own."""
+    rejected, steps = Counter(), Counter()
+    for text in texts:
+        for rule in rules:
+            page = Page(text)
+            rejected[rule.name] += rule.rejects(page)
+            steps[rule.name] += page.steps
+    return [(rule.name, rejected[rule.name], steps[rule.name]) for rule in rules]
+
+
+def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 400, id_col: str = "doc_id", text_col: str = "text") -> list[Rule]:
+    """Rules by rejections per step, the best first; ties keep their order.
+
+    About ``sample_rows`` texts, drawn by a hash of their ids, are judged where they lie; only sums
+    reach the driver.
+    """
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gains = rule_gains((t.as_py() for t in batch.column(0)), rules)
+            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*gains), (pa.string(), pa.int64(), pa.int64()))], names=["rule", "rejected", "steps"])
+
+    sample = docs.where(F.pmod(F.xxhash64(id_col), F.lit(max(1, docs.count() // sample_rows))) == 0).select(text_col)
+    sums = map_batches(sample, judge, "rule string, rejected long, steps long").groupBy("rule").agg(F.sum("rejected").alias("rejected"), F.sum("steps").alias("steps"))
+    gain = {r["rule"]: r["rejected"] / r["steps"] for r in sums.collect()}
+    return sorted(rules, key=lambda rule: -gain.get(rule.name, 0))
+
+
+def keep_good_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Rows of ``docs`` that pass every rule, with all columns; a text is looked at up to its first rejection only.
+
+    Null and empty texts are rejected.
+    """
+    order = order_rules(docs, rules, sample_rows, id_col, text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pages = (Page(t.as_py()) for t in batch.column(text_col))
+            yield batch.filter(pa.array([not any(r.rejects(page) for r in order) for page in pages], pa.bool_()))
+
+    return map_batches(docs, keep, docs.schema)
 
 
 def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -115,11 +160,12 @@ def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: i
 
     Columns: the id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed
     (``few_words`` or ``repeated_windows``), kept and rejected_by (the first rule that rejected,
-    null for kept texts). Null texts count as empty and fail. ``sample_rows`` texts set the order
-    of the rules and nothing else.
+    null for kept texts). Null texts count as empty and fail. About ``sample_rows`` texts set the
+    order of the rules, and thus which of several reasons is given, but no verdict. All measures
+    are wanted here; ``keep_good_documents`` saves those that a rejected text does not need.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    order = order_rules([r[0] for r in docs.select(text_col).limit(sample_rows).collect()], rules)
+    order = order_rules(docs, rules, sample_rows, id_col, text_col)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
