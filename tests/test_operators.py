@@ -374,7 +374,8 @@ def _brute_daily_noise(rows):
     return sorted((z, d, len(keys)) for (z, d), keys in out.items())
 
 
-def test_daily_noise_equals_a_per_row_brute_force(spark):
+@pytest.mark.parametrize("step", [3600, 1])  # seconds: many hours with few arrivals, or few minutes with many
+def test_daily_noise_equals_a_per_row_brute_force(spark, step):
     import datetime as dt
     import random
 
@@ -382,8 +383,9 @@ def test_daily_noise_equals_a_per_row_brute_force(spark):
     t0 = dt.datetime(2019, 5, 1, tzinfo=dt.timezone.utc)
     rows = []
     for i in range(400):
-        received = t0 + dt.timedelta(hours=rng.randrange(0, 400))  # many equal arrival times
-        created = None if rng.random() < 0.05 else received - dt.timedelta(hours=rng.choice([0, 5, 30, 80, 200]))
+        received = t0 + dt.timedelta(seconds=step * rng.randrange(0, 400))  # many equal arrival times
+        age = rng.choice([0, 5, 30, 80, 200]) if step > 1 else 200 - i / 3 - rng.choice([0, 75])
+        created = None if rng.random() < 0.05 else received - dt.timedelta(hours=age)
         rows.append((rng.randrange(0, 300), created, received, rng.choice(["10001", " 10002 ", "10003-1234", "N/A", None]),
                      rng.choice(["Noise", "Noise - Vehicle", "Noise - Park", "Street Condition"])))
     df = spark.createDataFrame(rows, "unique_key bigint, created_date timestamp, received_at timestamp, incident_zip string, complaint_type string")

@@ -2,11 +2,10 @@
 
 A request is late when its ``created_date`` is more than three days before the
 newest ``created_date`` among requests received strictly earlier. That running
-maximum is computed without one global sort: rows are first reduced to one
-row per distinct arrival time (combined map-side, so a burst of arrivals at
-one instant becomes one row), maxima are carried forward over days, minutes
-within a day and instants within a minute, and the result joins back to the
-rows on their arrival time.
+maximum is computed without one global sort, and mostly from one row per minute
+of arrivals, which is combined map-side. The maximum before a minute and the one
+up to its end settle nearly every request; only where they disagree are the
+arrivals within that minute put in order.
 """
 
 from __future__ import annotations
@@ -21,64 +20,59 @@ from zipscope.operators.housing import zip_rule_sql
 
 LATENESS = "3 days"
 
+_EARLIER = (Window.unboundedPreceding, -1)
 
-def prior_max_created(rows: DataFrame, carried: Column | None = None) -> DataFrame:
-    """Add ``prior_max``: the greatest created_date among rows received strictly earlier.
 
-    ``carried`` is the maximum seen before these rows (for a stream, before
-    this micro-batch). Running maxima are taken level by level: over days
-    (the only window without a partition, one row per day of arrivals), over
-    minutes within a day, and over arrival instants within a minute.
+def _minute() -> Column:
+    return F.date_trunc("minute", "received_at").alias("minute")
+
+
+def _newest_by_minute(rows: DataFrame, carried: Column | None) -> DataFrame:
+    """(minute, before, after): the greatest created_date received before each minute and up to its end.
+
+    Maxima are carried forward over days (the only window without a partition, one row per day
+    of arrivals) and over minutes within a day.
     """
-    instants = (
-        rows.groupBy("received_at")
-        .agg(F.max("created_date").alias("_at_max"))
-        .withColumns({"_minute": F.date_trunc("minute", "received_at"), "_day": F.date_trunc("day", "received_at")})
-    )
-    minutes = instants.groupBy("_day", "_minute").agg(F.max("_at_max").alias("_minute_max"))
-    days = minutes.groupBy("_day").agg(F.max("_minute_max").alias("_day_max"))
-    earlier = Window.unboundedPreceding
-    before_day = days.select(
-        "_day", F.max("_day_max").over(Window.orderBy("_day").rowsBetween(earlier, -1)).alias("_before_day")
-    )
-    before_minute = minutes.select(
-        "_minute",
-        F.max("_minute_max").over(Window.partitionBy("_day").orderBy("_minute").rowsBetween(earlier, -1)).alias(
-            "_before_minute"
-        ),
-    )
+    minutes = rows.groupBy(_minute()).agg(F.max("created_date").alias("newest"))
+    minutes = minutes.withColumn("arrival_day", F.date_trunc("day", "minute"))
+    days = minutes.groupBy("arrival_day").agg(F.max("newest").alias("newest"))
+    before_day = F.max("newest").over(Window.orderBy("arrival_day").rowsBetween(*_EARLIER))
+    before_minute = F.max("newest").over(Window.partitionBy("arrival_day").orderBy("minute").rowsBetween(*_EARLIER))
+    known = [F.lit(None).cast("timestamp") if carried is None else carried]
+    found = minutes.withColumn("before_minute", before_minute).join(days.select("arrival_day", before_day.alias("before_day")), "arrival_day")
+    before = F.greatest("before_day", "before_minute", *known)
+    return found.select("minute", before.alias("before"), F.greatest(before, "newest").alias("after"))
+
+
+def on_time_noise(rows: DataFrame, carried: Column | None = None) -> DataFrame:
+    """(zip_code, day, unique_key) of on-time noise requests with a valid ZIP.
+
+    ``carried`` is the greatest created_date seen before these rows (for a stream, before this
+    micro-batch).
+    """
+    noise = rows.where(F.col("complaint_type").isin(*NOISE_TYPES) & F.col("created_date").isNotNull())
+    noise = noise.select("unique_key", zip5_text("incident_zip").alias("zip_code"), "created_date", "received_at", _minute())
+    judged = noise.where("zip_code is not null").join(_newest_by_minute(rows, carried), "minute")
+
+    def on_time(newest: Column) -> Column:
+        return newest.isNull() | (F.col("created_date") >= newest - F.expr(f"INTERVAL {LATENESS}"))
+
+    settled = judged.where(on_time(F.col("after")))
+    unsettled = judged.where(~on_time(F.col("after")) & on_time(F.col("before")))
+    instants = rows.select("received_at", "created_date", _minute()).join(unsettled.select("minute").distinct(), "minute", "left_semi")
+    instants = instants.groupBy("minute", "received_at").agg(F.max("created_date").alias("newest"))
     # Arrival times are distinct here, so the preceding rows are exactly the earlier instants.
-    before_instant = F.max("_at_max").over(Window.partitionBy("_minute").orderBy("received_at").rowsBetween(earlier, -1))
-    prior = (
-        instants.join(before_day, "_day")
-        .join(before_minute, "_minute")
-        .select(
-            "received_at",
-            F.greatest(
-                F.col("_before_day"), F.col("_before_minute"), before_instant, *([carried] if carried is not None else [])
-            ).alias("prior_max"),
-        )
-    )
-    return rows.join(prior, "received_at", "left")
-
-
-def kept_noise_rows(rows_with_prior: DataFrame) -> DataFrame:
-    """(zip_code, day, unique_key) of on-time noise requests with a valid ZIP."""
-    on_time = F.col("created_date").isNotNull() & (
-        F.col("prior_max").isNull() | (F.col("created_date") >= F.col("prior_max") - F.expr(f"INTERVAL {LATENESS}"))
-    )
-    return (
-        rows_with_prior.where(on_time & F.col("complaint_type").isin(*NOISE_TYPES))
-        .select(zip5_text("incident_zip").alias("zip_code"), utc_day(F.col("created_date")).alias("day"), "unique_key")
-        .where(F.col("zip_code").isNotNull())
-    )
+    before_instant = F.max("newest").over(Window.partitionBy("minute").orderBy("received_at").rowsBetween(*_EARLIER))
+    ordered = instants.select("received_at", before_instant.alias("before_instant"))
+    decided = unsettled.join(ordered, "received_at").where(on_time(F.greatest("before", "before_instant")))
+    columns = ["zip_code", utc_day(F.col("created_date")).alias("day"), "unique_key"]
+    return settled.select(*columns).unionByName(decided.select(*columns))
 
 
 def daily_noise_counts(complaints: DataFrame) -> DataFrame:
     """(zip_code, day, noise_requests) over a whole table of arrivals."""
     rows = complaints.select("unique_key", "created_date", "received_at", "incident_zip", "complaint_type")
-    kept = kept_noise_rows(prior_max_created(rows))
-    return kept.groupBy("zip_code", "day").agg(F.count_distinct("unique_key").alias("noise_requests"))
+    return on_time_noise(rows).groupBy("zip_code", "day").agg(F.count_distinct("unique_key").alias("noise_requests"))
 
 
 DAILY_NOISE_COUNTS_SQL = f"""

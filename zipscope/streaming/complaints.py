@@ -190,7 +190,7 @@ def start_daily_noise_counts(
         if base is not None:
             prev_max = spark.read.parquet(version_path(progress_path, base)).first()["max_created_us"]
         carried = F.timestamp_micros(F.lit(prev_max)) if prev_max is not None else None
-        kept = noise.kept_noise_rows(noise.prior_max_created(batch, carried))
+        kept = noise.on_time_noise(batch, carried)
         open_prev = read_version(spark, open_path, base)
         open_now = (kept if open_prev is None else open_prev.unionByName(kept)).distinct()
         batch_max = batch.agg(F.max(F.unix_micros("created_date"))).first()[0]
