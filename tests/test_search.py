@@ -1,11 +1,17 @@
 """Tables behind the search page, against SQL over the raw tables and direct computations."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from tests.oracle import assert_same
 from zipscope.operators import amenities, comparables, complaints, profile
 from zipscope.plans import search_job
+from zipscope.sources import schemas
 
 CASES = {
     "backlog": (search_job.street_problem_backlog, complaints.STREET_PROBLEM_BACKLOG_SQL),
@@ -24,6 +30,31 @@ def test_tables_match_their_statements(spark, request, folder, name):
     assert assert_same(job(spark, folder), sql, folder) > 0
 
 
+def test_workers_get_the_package_from_the_job(sf0001, scratch):
+    """A job started in another folder, with the package on the driver's path only."""
+    root = str(Path(comparables.__file__).parents[2])
+    job = f"""
+import sys
+sys.path.insert(0, {root!r})
+from zipscope.plans import search_job
+from zipscope.session import local_session
+print("rows", search_job.comparable_sale_prices(local_session(cores=2), {sf0001!r}).count() > 0)
+"""
+    paths = os.pathsep.join(p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p and Path(p).resolve() != Path(root))
+    done = subprocess.run([sys.executable, "-c", job], cwd=scratch, env=os.environ | {"PYTHONPATH": paths}, capture_output=True, text=True, timeout=300)
+    assert "rows True" in done.stdout, done.stderr[-2000:]
+
+
+def test_kinds_without_a_name_are_like_no_other(spark):
+    # Made-up sales: two of a kind, and two whose kind is unknown.
+    rows = [(k, "10001", kind, day, "2000", "10") for k, (kind, day) in enumerate([("A", "2019-01-01"), ("A", "2019-01-02"), (None, "2019-01-01"), (None, "2019-01-02")])]
+    sales = spark.createDataFrame(rows, "sale_id long, zip_code string, building_class_category string, sale_date string, sale_price string, land_square_feet string")
+    sales = sales.selectExpr("*", "cast(sale_date as date) as d").drop("sale_date").withColumnRenamed("d", "sale_date")
+    columns = [c for c in schemas.schema_of("property_sales").names if c not in sales.columns]
+    sales = sales.selectExpr("*", *[f"cast(null as {schemas.schema_of('property_sales')[c].dataType.simpleString()}) as {c}" for c in columns])
+    assert {r["sale_id"]: r["comparable_sales"] for r in comparables.comparable_prices(sales).collect()} == {0: 0, 1: 1, 2: 0, 3: 0}
+
+
 def test_sliding_medians_match_a_plain_scan():
     rng = np.random.default_rng(7)
     for _ in range(60):

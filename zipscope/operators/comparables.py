@@ -14,6 +14,7 @@ from zipscope.operators.census import STATE_ZIP_AREAS_SQL
 from zipscope.operators.geocode import haversine_sql
 from zipscope.operators.health import ny_charges
 from zipscope.operators.housing import numeric_sql, price_per_sqft, typed_sales, zip_rule_sql
+from zipscope.session import ship_package
 
 SALE_WINDOW_DAYS = 365
 
@@ -46,29 +47,36 @@ def comparable_prices(raw_sales: DataFrame, window: int = SALE_WINDOW_DAYS) -> D
 
     Like sales have the same ZIP and building class and lie one to ``window`` days back. Sales of a
     ZIP and class are dealt by spans of time, each with the days before it, so that a busy ZIP is
-    the work of many tasks.
+    the work of many tasks. A task reads its spans in order of time and holds one window of them.
     """
-    sales = typed_sales(raw_sales, ["sale_id", "zip_code", "building_class_category", "sale_date", "sale_price", "land_square_feet"])
+    kind = ["zip_code", "building_class_category"]
+    sales = typed_sales(raw_sales, ["sale_id", *kind, "sale_date", "sale_price", "land_square_feet"])
     sales = sales.where("zip_code is not null and sale_price > 1000 and land_square_feet <> 0")
-    sales = sales.withColumn("price_square_feet", price_per_sqft())
     day = F.unix_date("sale_date")
     span = F.floor(day / F.lit(window + 1)).cast("int")
-    own = sales.select("zip_code", "building_class_category", day.alias("day"), "price_square_feet", F.explode(F.array(span, span + 1)).alias("span"))
-
-    def medians(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("day")
-        days = rows["day"].to_numpy(np.int64)
-        asked = np.unique(days[days // (window + 1) == rows["span"].iloc[0]])
-        counts, middle = sliding_medians(days, rows["price_square_feet"].to_numpy(float), asked, window)
-        keys = {c: rows[c].iloc[0] for c in ("zip_code", "building_class_category")}
-        return pd.DataFrame({**keys, "day": asked, "comparable_sales": counts, "comparable_price": middle}, index=range(len(asked)))
-
-    schema = "zip_code string, building_class_category string, day int, comparable_sales long, comparable_price double"
-    found = own.groupBy("zip_code", "building_class_category", "span").applyInPandas(medians, schema)
-    found = found.withColumn("sale_date", F.date_from_unix_date("day")).withColumn("comparable_price", F.when(F.col("comparable_sales") > 0, F.col("comparable_price")))
+    dealt = sales.select("sale_id", *kind, price_per_sqft().alias("price_square_feet"), day.alias("day"), span.alias("own_span"), F.explode(F.array(span, span + 1)).alias("span"))
+    dealt = dealt.withColumn("asked", F.col("span") == F.col("own_span")).drop("own_span").repartition(*kind, "span").sortWithinPartitions(*kind, "span", "day")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        before = None
+        for batch in batches:
+            rows = batch if before is None else pd.concat([before, batch], ignore_index=True)
+            starts = (rows[[*kind, "span"]] != rows[[*kind, "span"]].shift()).any(axis=1).to_numpy()
+            # On one time line, groups lie further apart than a window: a span and the days before it cover two spans.
+            days = rows["day"].to_numpy(np.int64) - (rows["span"].to_numpy(np.int64) - 1) * (window + 1) + np.cumsum(starts) * 4 * (window + 1)
+            asked = rows["asked"].to_numpy(bool) & (np.arange(len(rows)) >= len(rows) - len(batch))
+            times, place = np.unique(days[asked], return_inverse=True)
+            counts, medians = sliding_medians(days, rows["price_square_feet"].to_numpy(float), times, window)
+            yield rows.loc[asked, columns].assign(comparable_sales=counts[place], comparable_price=medians[place])
+            before = rows[days >= days[-1] - window] if len(rows) else None
+
+    columns = ["sale_id", "zip_code", "day", "price_square_feet"]
+    schema = "sale_id bigint, zip_code string, day int, price_square_feet double, comparable_sales bigint, comparable_price double"
+    ship_package(raw_sales.sparkSession)
+    found = dealt.mapInPandas(compare, schema).withColumn("comparable_price", F.when(F.col("comparable_sales") > 0, F.col("comparable_price")))
     price, like = F.col("price_square_feet"), F.col("comparable_price")
-    return sales.join(found, ["zip_code", "building_class_category", "sale_date"]).select(
-        "sale_id", "zip_code", "sale_date", price, "comparable_sales", like, F.when(like != 0, (price - like) * 100 / like).alias("difference_percent")
+    return found.select(
+        "sale_id", "zip_code", F.date_from_unix_date("day").alias("sale_date"), price, "comparable_sales", like, F.when(like != 0, (price - like) * 100 / like).alias("difference_percent")
     )
 
 
@@ -169,6 +177,7 @@ def providers_worth_the_trip(charges: DataFrame, zip_areas: DataFrame, homes: Da
 
     columns = ["zip_code", "patient_type", "definition", "provider_id", "provider_zip", "distance_miles", "average_payment"]
     schema = "zip_code string, patient_type string, definition string, provider_id bigint, provider_zip string, distance_miles double, average_payment double"
+    ship_package(charges.sparkSession)
     return candidates.groupBy("patient_type", "definition").applyInPandas(choose, schema)
 
 

@@ -6,12 +6,15 @@ import hashlib
 import os
 import re
 import tempfile
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 # Folders chosen for local sessions that had no checkpoint folder configured,
 # keyed by the SparkContext they belong to.
 _LOCAL_WORK_DIRS: dict[int, str] = {}
+_SHIPPED: set[str] = set()
 
 
 def local_session(cores: int = 8, app_name: str = "zipscope", shuffle_partitions: int | None = None) -> SparkSession:
@@ -40,6 +43,22 @@ def local_session(cores: int = 8, app_name: str = "zipscope", shuffle_partitions
     )
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that Python tasks can import it.
+
+    A package that itself came as an archive (``--py-files``) is there already.
+    """
+    context, root = spark.sparkContext, Path(__file__).resolve().parent
+    if context.applicationId in _SHIPPED or not root.is_dir():
+        return
+    archive = Path(tempfile.mkdtemp(prefix="zipscope-package-")) / "zipscope-package.zip"
+    with zipfile.ZipFile(archive, "w") as out:
+        for file in root.rglob("*.py"):
+            out.write(file, file.relative_to(root.parent))
+    context.addPyFile(str(archive))
+    _SHIPPED.add(context.applicationId)
+
+
 def work_dir(spark: SparkSession) -> str:
     """Folder for tables and checkpoints that every executor can reach.
 
