@@ -40,6 +40,28 @@ def test_misspelled_terms_match_and_others_do_not():
     assert [lexicon.match(w) for w in ("idiotic", "idi0tic", "idiotc", "idioticc", "idotc", "vilest", "wilest", "of")] == [0, 1, 1, 1, -1, 0, -1, -1]
 
 
+def distance(a: str, b: str) -> int:
+    """Edit distance by the whole table."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, before = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+    return row[-1]
+
+
+@pytest.mark.parametrize("edits", [0, 1, 2])
+def test_automaton_finds_the_fewest_edits_to_any_term(edits):
+    rng = random.Random(edits)
+    word = lambda n: "".join(rng.choice("abc") for _ in range(n))  # few letters, so that many words are near each other
+    terms, stems = [word(rng.randint(4, 8)) for _ in range(12)], [word(5) for _ in range(3)]
+    lexicon = toxicity.LexiconAutomaton([*terms, *(s + "*" for s in stems)], edits=edits, fuzzy_from=5)
+    for text in [*terms, *(word(rng.randint(0, 10)) for _ in range(3000))]:
+        best = min(distance(text, t) for t in terms)
+        wanted = 0 if text.startswith(tuple(stems)) else best if best == 0 or (best <= edits and len(text) >= 5) else -1
+        assert lexicon.match(text) == wanted, text
+
+
 def test_learned_words_match_misspelled(spark):
     # Made-up texts; each insult shares its beginning with longer ones.
     rows = [(f"you {w} and {w}ic {invented(random.Random(k), 20)}", 1) for k in range(10) for w in ("idiot", "moron", "stupid")]

@@ -1,12 +1,13 @@
 """All stages of the corpus pipeline, one after the other, on ordinary and odd documents."""
 
 import random
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from tests.llm.conftest import invented
-from zipscope.llm.tables import stored
+from zipscope.llm.tables import new_folder, stored
 
 #: Made-up text that a poor page could hold.
 JUNK = "click here >>> $$$ BUY now!!! "
@@ -74,3 +75,14 @@ def test_of_equal_documents_one_stays_unless_they_have_no_words(spark, scratch,
     found = dict(stages(spark, folder_of(spark, scratch, [(k, text) for k in range(6)])))
     assert len(found["near_duplicates"]) == min(1 if text else 6, len(found["quality"]))
     assert len(found["packing"]) == len(found["near_duplicates"])
+
+
+def test_a_run_leaves_only_the_tables_of_its_stages(spark, scratch, tokenizer):
+    rng = random.Random(8)
+    folder = folder_of(spark, scratch, [(k, invented(rng, 90)) for k in range(30)])
+    tables = Path(new_folder(spark, "any")).parent
+    before = set(tables.iterdir()) if tables.exists() else set()
+    packed = corpus_pipeline.run(spark, folder)
+    left = sorted(f.name.rsplit("-", 1)[0] for f in set(tables.iterdir()) - before)
+    assert left == sorted(f"stage-{name}" for name, _ in corpus_pipeline.STAGES)
+    assert packed.select("doc_id").distinct().count() > 20

@@ -172,8 +172,8 @@ def test_benchmark_overlap_matches_a_plain_search(spark, docs, texts):
     want = [{"doc_id": r["doc_id"]} | overlap(r["text"], items) for r in docs.collect()]
     table = spark.createDataFrame(items, "item_id long, text string")
     columns = ["n_words", "n_hit", "n_items", "items_sha256", "contaminated"]
-    for block_chars in (20_000_000, 3000):
-        found = decontamination.benchmark_overlap(docs, table, block_chars=block_chars)
+    for block_words in (500_000, 500):
+        found = decontamination.benchmark_overlap(docs, table, block_words=block_words)
         assert by_id(found.collect(), *columns) == by_id(want, *columns)
     none = decontamination.benchmark_overlap(docs, table.limit(0)).collect()
     assert len(none) == len(want) and not any(r["contaminated"] for r in none)

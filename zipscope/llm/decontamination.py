@@ -119,10 +119,10 @@ class ItemAutomaton:
         marks[i + 1 - longest : i + 1] = b"\1" * longest
 
 
-def _blocks(items: DataFrame, block_chars: int) -> Iterator[tuple[bool, list[tuple[str | None, list[bytes]]]]]:
-    """Items in blocks of about ``block_chars`` characters, so that one automaton has a bounded size; the last is marked."""
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    n = max(1, -(-total // block_chars))
+def _blocks(items: DataFrame, block_words: int) -> Iterator[tuple[bool, list[tuple[str | None, list[bytes]]]]]:
+    """Items in blocks of about ``block_words`` words; the last is marked. An automaton has at most two states a word."""
+    total = items.agg(F.sum(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")))).first()[0] or 0
+    n = max(1, -(-total // block_words))
     for k in range(n):
         part = items if n == 1 else items.where(F.pmod(F.xxhash64("id", "text"), F.lit(n)) == k)
         yield k == n - 1, [(r["id"], words_of(r["text"])) for r in part.collect()]
@@ -131,20 +131,20 @@ def _blocks(items: DataFrame, block_chars: int) -> Iterator[tuple[bool, list[tup
 _OVERLAP = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("n_items", pa.int64()), ("items_sha256", pa.string()), ("contaminated", pa.bool_())])
 
 
-def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 13, coverage_percent: int = 5, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", keep: bool = False, block_chars: int = 20_000_000) -> DataFrame:
+def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 13, coverage_percent: int = 5, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", keep: bool = False, block_words: int = 500_000) -> DataFrame:
     """Words of each document that lie inside occurrences of benchmark items.
 
     Returns, per row of ``docs``, its id (or with ``keep`` all its columns) and n_words, n_hit,
     n_items, items_sha256 (of the sorted item ids, comma-joined) and contaminated: some word is
     hit, and hits are at least ``coverage_percent`` of the words. With ``keep`` these come in one
     struct, ``overlap``. Null texts have no words. Repeated item ids count once; items without an
-    id mark words but are not counted. A benchmark of more than ``block_chars`` characters is
-    searched in several passes.
+    id mark words but are not counted. A benchmark of more than ``block_words`` words is
+    searched in several passes, as an automaton of 500,000 takes some 300 MB in every Python worker.
     """
     rows = docs.select(F.struct(*docs.columns if keep else [id_col]).alias("row"), F.col(text_col).alias("text"))
     found = rows.withColumns({"hits": F.lit(None).cast("binary"), "items": F.array().cast("array<string>")})
     entries = items.select(F.col(item_id_col).cast("string").alias("id"), F.col(item_text_col).alias("text")).dropna(subset="text").distinct()
-    for k, (last, block) in enumerate(_blocks(entries, block_chars)):
+    for k, (last, block) in enumerate(_blocks(entries, block_words)):
         shipped = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(block, window))
         found = stored(found, "benchmark-hits") if k else found
 

@@ -3,33 +3,18 @@
 from __future__ import annotations
 
 import ctypes
-import tempfile
 import uuid
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from zipscope.session import work_dir
+from zipscope.session import ship_package, work_dir
 
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application, so that tasks can import it."""
-    context = spark.sparkContext
-    if context.applicationId in _SHIPPED:
-        return
-    root = Path(__file__).resolve().parents[1]
-    archive = Path(tempfile.mkdtemp(prefix="zipscope-package-")) / "zipscope.zip"
-    with zipfile.ZipFile(archive, "w") as out:
-        for file in root.rglob("*.py"):
-            out.write(file, file.relative_to(root.parent))
-    context.addPyFile(str(archive))
-    _SHIPPED.add(context.applicationId)
+#: Folders written by ``stored`` within each open ``temporary_tables``, the innermost last.
+_TEMPORARY: list[list[str]] = []
 
 
 def map_batches(df: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
@@ -61,12 +46,31 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/corpus/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
     Later steps then read files that outlive any executor instead of repeating the
     work, and values that depend on the partitioning stay as they were written.
+    With ``keep`` the table outlives an open ``temporary_tables``.
     """
     folder = new_folder(df.sparkSession, name)
+    if _TEMPORARY and not keep:
+        _TEMPORARY[-1].append(folder)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that operators store within the block when it ends.
+
+    Results that are read later must be written within the block, by ``stored(..., keep=True)``
+    or to a place of the caller's own.
+    """
+    _TEMPORARY.append([])
+    try:
+        yield
+    finally:
+        for folder in _TEMPORARY.pop():
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
