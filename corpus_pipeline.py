@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipscope.llm import decontamination, near_duplicates, packing, personal_data, quality_classifier, queries
-from zipscope.llm.tables import corpus_table, stored
+from zipscope.llm.tables import corpus_table, stored, temporary_tables
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
@@ -52,8 +52,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, input_dir: str) -> DataFrame:
-    """All stages over the documents of a folder."""
+    """All stages over the documents of a folder. Only the stages' own tables stay in the shared folder."""
     docs = corpus_table(spark, input_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, input_dir), f"stage-{name}")
+        with temporary_tables(spark):
+            docs = stored(stage(spark, docs, input_dir), f"stage-{name}", keep=True)
     return docs
