@@ -435,3 +435,18 @@ def test_nearest_zip_refuses_to_shadow_a_column(spark):
     with pytest.raises(ValueError):
         geocode.nearest_zip(pts, cents)
     assert geocode.nearest_zip(pts, cents, zip_col="nearest_zip").first()["nearest_zip"] == "10001"
+
+
+def test_every_spelling_of_a_complaint_type_counts(spark):
+    from zipscope.operators import complaint_types
+
+    # Made-up counts: rare and frequent spellings, other languages, a type without letters, and none at all.
+    spellings = [("1", "NOISE", 9), ("1", "Noise", 1), ("1", " noise ", 1), ("2", "Ruido - Residencial", 2), ("2", "Noise - Residential", 3), ("2", "Rodent", 5), ("1", "RODENT", 4), ("1", "??", 1), ("3", None, 7), ("3", "Calle condición", 2)]
+    counts = spark.createDataFrame(spellings, "zip_code string, complaint_type string, requests long")
+    found = complaint_types.standard_types(counts)
+    assert {r["complaint_type"]: r["standard_type"] for r in found.collect()} == {
+        "NOISE": "Noise", "Noise": "Noise", " noise ": "Noise", "Ruido - Residencial": "Noise - Residential", "Noise - Residential": "Noise - Residential",
+        "Rodent": "Rodent", "RODENT": "Rodent", "??": "??", "Calle condición": "Street Condition",
+    }
+    assert rows(complaints.complaint_scores(complaint_types.with_standard_types(counts, found)), "zip_code", "noise_count", "street_condition_count") == [("1", 11, None), ("2", 5, None), ("3", None, 2)]
+    assert complaint_types.type_suggestions(counts, {}).where("complaint_type like 'Ruido%'").isEmpty()

@@ -7,7 +7,7 @@ usual dirt; sf0.001 is the smallest regular scale.
 import pytest
 
 from tests.oracle import assert_same
-from zipscope.operators import amenities, census, complaints, crime, health, housing, noise
+from zipscope.operators import amenities, census, complaint_types, complaints, crime, health, housing, noise
 from zipscope.plans import forecast_job, history_job, profile_job, staging_job
 
 CASES = {
@@ -43,6 +43,8 @@ CASES = {
     "complaints_latest_state": (staging_job.complaints_latest_state, complaints.COMPLAINTS_LATEST_STATE_SQL),
     "complaint_zip_backfill": (staging_job.complaint_zip_backfill, staging_job.COMPLAINT_ZIP_BACKFILL_SQL),
     "complaint_scores_backfilled": (staging_job.complaint_scores_backfilled, staging_job.COMPLAINT_SCORES_BACKFILLED_SQL),
+    "complaint_type_suggestions": (staging_job.complaint_type_suggestions, complaint_types.TYPE_SUGGESTIONS_SQL),
+    "complaint_scores_all_spellings": (staging_job.complaint_scores_all_spellings, complaint_types.SCORES_OF_ALL_SPELLINGS_SQL),
     "food_store_zip_check": (staging_job.food_store_zip_check, staging_job.FOOD_STORE_ZIP_CHECK_SQL),
     "geocode_match_audit": (staging_job.geocode_match_audit, staging_job.GEOCODE_MATCH_AUDIT_SQL),
     "zip_code_normalization": (staging_job.zip_code_normalization, staging_job.ZIP_CODE_NORMALIZATION_SQL),
@@ -71,7 +73,7 @@ def test_matches_sql_on_odd_tables(spark, odd_dir, scratch, name):
 @pytest.mark.parametrize(
     "name",
     ["zip_livability_profile", "hospital_by_zip", "subway_route_table", "assembled_features", "raw_null_audit",
-     "complaint_scores_backfilled", "daily_noise_counts"],
+     "complaint_scores_backfilled", "complaint_type_suggestions", "complaint_scores_all_spellings", "daily_noise_counts"],
 )
 def test_matches_sql_at_smallest_scale(spark, sf0001, name):
     fn, sql = CASES[name]

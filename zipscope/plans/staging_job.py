@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from zipscope.functions.numeric import parse_numeric_text
 from zipscope.functions.zips import zip5_text
-from zipscope.operators import amenities, complaints, geocode, housing, quality
+from zipscope.operators import amenities, complaint_types, complaints, geocode, housing, quality
 from zipscope.plans.profile_job import ProfileInputs
-from zipscope.session import table_dir
+from zipscope.session import reliable_checkpoint, table_dir
 from zipscope.sources.schemas import RAW_SCHEMAS, RAW_TABLES, schema_of
 from zipscope.sources.merged import merge_latest, read_merged
 from zipscope.sources.sinks import overwrite_partitions, write_and_read
@@ -296,3 +296,14 @@ SELECT zip_code, noise_count, street_condition_count, 1.0e0 / noise_count AS qui
        1.0e0 / street_condition_count AS good_street_condition
 FROM s WHERE noise_count IS NOT NULL OR street_condition_count IS NOT NULL
 """
+
+
+def complaint_type_suggestions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Complaint types in an unusual spelling or language, how many requests have them, and the type they stand for."""
+    return complaint_types.type_suggestions(reliable_checkpoint(ProfileInputs(spark, input_dir).complaint_counts))
+
+
+def complaint_scores_all_spellings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Complaint scores that count every spelling of a type, so that ZIPs with odd entries don't look quieter."""
+    counts = reliable_checkpoint(ProfileInputs(spark, input_dir).complaint_counts)
+    return complaints.complaint_scores(complaint_types.with_standard_types(counts, complaint_types.standard_types(counts)))
