@@ -125,6 +125,19 @@ def test_scoring_rows_have_no_label(spark, sf001):
     assert rows.where("split = 'scoring' and label is not null").isEmpty()
 
 
+def test_smaller_forests_are_the_first_trees_of_the_largest(split):
+    train, means = forecast._prepared_train(split[1])
+    found = forecast._squared_errors(train, train, 42, 3, (2, 5))
+    pipeline, forest = forecast._pipeline(42)
+    fitted = pipeline.fit(train, {forest.numTrees: 5, forest.maxDepth: 3})
+    assembler, grown = fitted.stages
+    error = F.avg(F.pow(F.col("prediction") - F.col("label"), 2))
+    assert math.isclose(found[1], fitted.transform(train).agg(error).first()[0])
+    first = [{r["row"]: (r["prediction"], r["label"]) for r in tree.transform(assembler.transform(train).withColumn("row", F.concat_ws("-", "zip_code", "sale_year"))).collect()} for tree in grown.trees[:2]]
+    assert math.isclose(found[0], sum(((a + first[1][k][0]) / 2 - label) ** 2 for k, (a, label) in first[0].items()) / len(first[0]))
+    train.unpersist()
+
+
 def test_backtest_never_learns_from_the_year_it_forecasts(spark, sf0001):
     from zipscope.operators.features import tag_labelled_scoring
 

@@ -13,10 +13,8 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,6 +103,20 @@ def fit_forest(train_rows: DataFrame, seed: int = DEFAULT_SEED, num_trees: int =
     return FittedForest(model, means, num_trees, max_depth)
 
 
+def _squared_errors(fit_rows: DataFrame, held_out: DataFrame, seed: int, depth: int, trees: tuple[int, ...]) -> list[float]:
+    """Mean squared error on held-out rows of a forest of each size in ``trees``, all from one fit.
+
+    Trees of a forest grow independently, so the first ones of the largest forest are a smaller one.
+    """
+    pipeline, forest = _pipeline(seed)
+    assembler, grown = pipeline.fit(fit_rows, {forest.numTrees: max(trees), forest.maxDepth: depth}).stages
+    rows = assembler.transform(held_out).select("features", "label")
+    for k, tree in enumerate(grown.trees):
+        rows = tree.setPredictionCol(f"tree_{k}").transform(rows)
+    means = [sum(F.col(f"tree_{k}") for k in range(n)) / n for n in trees]
+    return list(rows.agg(*[F.avg(F.pow(mean - F.col("label"), 2)) for mean in means]).first())
+
+
 def tune_forest(
     train_rows: DataFrame,
     seed: int = DEFAULT_SEED,
@@ -118,10 +130,9 @@ def tune_forest(
 
     Folds come from a hash of (ZIP, year); a fold left empty (tiny inputs) is
     not scored, and settings are compared over the scored folds. Every
-    (setting, fold) fit is a job of its own over cached fold splits, and
+    (depth, fold) has one fit over cached fold splits that scores all tree counts, and
     ``parallelism`` of them run at once: single fits are short and mostly wait
-    on scheduling, but each grows its trees in the driver's memory. Metrics
-    equal a sequential cross-validation.
+    on scheduling, but each grows its trees in the driver's memory.
     """
     cached, means = _prepared_train(train_rows, empty_features)
     try:
@@ -140,9 +151,6 @@ def _search(
     parallelism: int,
 ) -> FittedForest:
     train = cached.withColumn("fold", F.pmod(F.xxhash64("zip_code", "sale_year"), F.lit(folds)).cast("int"))
-    pipeline, forest = _pipeline(seed)
-    grid = ParamGridBuilder().addGrid(forest.numTrees, list(trees)).addGrid(forest.maxDepth, list(depths)).build()
-    evaluator = RegressionEvaluator(metricName="rmse", labelCol="label", predictionCol="prediction")
     sizes = {r["fold"]: r["n"] for r in train.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(sizes.values())
     if total == 0:
@@ -151,32 +159,24 @@ def _search(
     usable = [f for f in range(folds) if 0 < sizes.get(f, 0) < total]
     splits = {f: (train.where(F.col("fold") != f).persist(), train.where(F.col("fold") == f).persist()) for f in usable}
 
-    def fold_rmse(job: tuple[int, int]) -> tuple[int, float]:
-        setting, fold = job
-        fit_rows, held_out = splits[fold]
-        return setting, evaluator.evaluate(pipeline.fit(fit_rows, grid[setting]).transform(held_out))
-
-    # Largest forests first, so the longest fits start early.
-    jobs = sorted(
-        ((i, f) for f in usable for i in range(len(grid))),
-        key=lambda j: -grid[j[0]][forest.numTrees] * grid[j[0]][forest.maxDepth],
-    )
+    # Deepest forests first, so the longest fits start early.
+    jobs = [(depth, fold) for depth in sorted(depths, reverse=True) for fold in usable]
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            results = list(pool.map(fold_rmse, jobs))
+            errors = dict(zip(jobs, pool.map(lambda job: _squared_errors(*splits[job[1]], seed, job[0], trees), jobs)))
     finally:
         for split in splits.values():
             for rows in split:
                 rows.unpersist()
-    avg = [
-        sum(m for i, m in results if i == setting) / len(usable) if usable else None for setting in range(len(grid))
-    ]
-    best = min(range(len(grid)), key=lambda i: (avg[i] is None, avg[i] or 0.0))
-    model = pipeline.fit(train, grid[best])
     metrics = [
-        (int(pm[forest.numTrees]), int(pm[forest.maxDepth]), None if m is None else float(m)) for pm, m in zip(grid, avg)
+        (n, depth, sum(errors[depth, f][k] ** 0.5 for f in usable) / len(usable) if usable else None)
+        for k, n in enumerate(trees)
+        for depth in depths
     ]
-    return FittedForest(model, means, int(grid[best][forest.numTrees]), int(grid[best][forest.maxDepth]), metrics)
+    num_trees, max_depth, _ = min(metrics, key=lambda m: (m[2] is None, m[2] or 0.0))
+    pipeline, forest = _pipeline(seed)
+    model = pipeline.fit(train, {forest.numTrees: num_trees, forest.maxDepth: max_depth})
+    return FittedForest(model, means, num_trees, max_depth, metrics)
 
 
 @dataclass
@@ -207,16 +207,14 @@ def backtest_by_year(
     """
     sizes = {r["sale_year"]: r["n"] for r in labelled.groupBy("sale_year").agg(F.count(F.lit(1)).alias("n")).collect()}
     years = sorted(sizes)
-    pipeline, forest = _pipeline(seed)
-    grid = ParamGridBuilder().addGrid(forest.numTrees, list(trees)).addGrid(forest.maxDepth, list(depths)).build()
-    evaluator = RegressionEvaluator(metricName="mse", labelCol="label", predictionCol="prediction")
+    grid = [(n, depth) for n in trees for depth in depths]
     windows: dict[int, tuple[DataFrame, DataFrame]] = {}
     errors: dict[tuple[int, int], float] = {}
 
-    def squared_error(job: tuple[int, int]) -> float:
-        year, setting = job
-        train, test = windows[year]
-        return evaluator.evaluate(pipeline.fit(train, grid[setting]).transform(test)) * sizes[year]
+    def squared_errors(job: tuple[int, int, list[int]]) -> dict[tuple[int, int], float]:
+        year, depth, settings = job
+        found = _squared_errors(*windows[year], seed, depth, tuple(grid[k][0] for k in settings))
+        return {(year, k): error * sizes[year] for k, error in zip(settings, found)}
 
     def best(before: int, settings: list[int]) -> list[int]:
         """Settings by their error in the years forecast before one, the best first."""
@@ -232,9 +230,11 @@ def backtest_by_year(
         running = every
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             for some in (years[1 : 1 + trial_years], later):
-                # Largest forests first, so the longest fits start early.
-                jobs = sorted(((y, k) for y in some for k in running), key=lambda j: -grid[j[1]][forest.numTrees] * grid[j[1]][forest.maxDepth])
-                errors |= dict(zip(jobs, pool.map(squared_error, jobs)))
+                # One fit scores all settings of a depth. Deepest forests first, so the longest fits start early.
+                by_depth = {depth: [k for k in running if grid[k][1] == depth] for depth in sorted(depths, reverse=True)}
+                jobs = [(year, depth, settings) for depth, settings in by_depth.items() for year in some if settings]
+                for found in pool.map(squared_errors, jobs):
+                    errors |= found
                 running = best(later[0], every)[:finalists] if later else every
     finally:
         for window in windows.values():
