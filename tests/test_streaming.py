@@ -89,6 +89,30 @@ def test_scores_stream_moves_requests_and_restarts(spark, arrival_dirs):
     assert ("10009", 1, None) in sorted_rows(got, *cols)
 
 
+def test_scores_stream_calls_no_python_per_request(spark, arrival_dirs, capsys):
+    scratch, first, _ = arrival_dirs
+    query = streams.start_complaint_scores(spark, streams.arrivals(spark, first), f"{scratch}/counts", f"{scratch}/ckpt")
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Pandas" not in plan
+
+
+def test_scores_stream_repeats_a_batch_without_counting_twice(spark, arrival_dirs):
+    scratch, first, second = arrival_dirs
+    add_later_files(first, second)
+    counts, ckpt = f"{scratch}/counts", f"{scratch}/ckpt"
+    start = lambda: streams.start_complaint_scores(spark, streams.arrivals(spark, first, files_per_batch=1), counts, ckpt).awaitTermination()
+    start()
+    before = sorted_rows(streams.current_scores(spark, counts), "zip_code", "noise_count", "street_condition_count")
+    # As if the query had died after the last batch was written and before it was noted as done.
+    for name in ("3", ".3.crc"):
+        os.rename(f"{ckpt}/commits/{name}", f"{scratch}/dropped-commit{name}")
+    start()
+    assert os.path.exists(f"{ckpt}/commits/3")
+    assert sorted_rows(streams.current_scores(spark, counts), "zip_code", "noise_count", "street_condition_count") == before
+
+
 def test_daily_noise_stream_drops_late_rows_and_restarts(spark, arrival_dirs):
     scratch, first, second = arrival_dirs
     out, ckpt = f"{scratch}/noise", f"{scratch}/ckpt"

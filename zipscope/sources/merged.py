@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,19 +37,29 @@ def newest_per_key(rows: DataFrame, key: str, order_col: str) -> DataFrame:
     return rows.groupBy(key).agg(F.max_by(F.struct(*others), order_col).alias("_row")).select(key, "_row.*")
 
 
-def merged_parts(spark: SparkSession, path: str, upto: int | None = None) -> list[Part]:
-    """Parts that make up the table after merge ``upto`` (default: the last), the newest first."""
+def _written_parts(spark: SparkSession, path: str) -> Iterator[Part]:
+    """Every finished part, also those that others contain; the newest first, then the longest."""
     fs, folder, jvm = hadoop_folder(spark, path)
     found = [(m, str(s.getPath())) for s in (fs.listStatus(folder) if fs.exists(folder) else []) if (m := _PART.match(s.getPath().getName()))]
     parts = sorted((Part(int(m[1]), int(m[2]), p) for m, p in found), key=lambda p: (-p.last, p.first))
+    return (part for part in parts if fs.exists(jvm.org.apache.hadoop.fs.Path(part.path, "_SUCCESS")))
+
+
+def merged_parts(spark: SparkSession, path: str, upto: int | None = None) -> list[Part]:
+    """Parts that make up the table after merge ``upto`` (default: the last), the newest first."""
     chain: list[Part] = []
-    for part in parts:
+    for part in _written_parts(spark, path):
         wanted = chain[-1].first - 1 if chain else upto
-        if (wanted is None or part.last <= wanted) and fs.exists(jvm.org.apache.hadoop.fs.Path(part.path, "_SUCCESS")):
+        if wanted is None or part.last <= wanted:
             chain.append(part)
     return chain
 
 
+def read_updates(spark: SparkSession, path: str, merge: int) -> DataFrame:
+    """The newest row per key among the updates of one merge."""
+    return spark.read.parquet(next(part.path for part in _written_parts(spark, path) if part.first == part.last == merge))
+
+
 def read_merged(spark: SparkSession, path: str, key: str, order_col: str, upto: int | None = None) -> DataFrame | None:
     """The table after merge ``upto`` (default: the last); None before the first."""
     parts = merged_parts(spark, path, upto)

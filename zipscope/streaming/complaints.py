@@ -10,26 +10,15 @@ with the same rows, which makes the outputs exactly-once.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from zipscope.functions.zips import zip5_text
 from zipscope.operators import complaints, noise
 from zipscope.sources.schemas import schema_of
-from zipscope.sources.merged import merge_latest, read_merged
+from zipscope.sources.merged import merge_latest, newest_per_key, read_merged, read_updates
 from zipscope.sources.sinks import committed_versions, version_path
 
-# The per-request state function runs in Python workers; ship it by value so
-# executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def arrivals(spark: SparkSession, source_dir: str, files_per_batch: int | None = None, pattern: str | None = None) -> DataFrame:
     """Stream the Parquet arrival files of ``source_dir`` (oldest first) with the declared schema.
@@ -57,18 +46,7 @@ def read_version(spark: SparkSession, path: str, version: int | None) -> DataFra
 def _run(query_df: DataFrame, fn, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
     writer = query_df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    # State per request outgrows memory, so it is kept on disk. A query takes the setting when it starts.
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    conf = query_df.sparkSession.conf
-    before = conf.get(setting, None)
-    conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        return writer.start()
-    finally:
-        if before is None:
-            conf.unset(setting)
-        else:
-            conf.set(setting, before)
+    return writer.start()
 
 
 # Current state of every request -------------------------------------------------------
@@ -95,29 +73,22 @@ def current_state(spark: SparkSession, target: str) -> DataFrame:
 
 # ZIP scores ---------------------------------------------------------------------------
 
-_DELTA_SCHEMA = "zip_code string, complaint_type string, delta long"
-_STATE_SCHEMA = "received_at long, zip_code string, complaint_type string"
-
-
-def _request_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Count changes caused by one request's new versions: -1 for where it was, +1 for where it is."""
-    newest = None
-    for pdf in batches:
-        if len(pdf):
-            row = pdf.loc[pdf["received_us"].idxmax()]
-            if newest is None or row["received_us"] > newest["received_us"]:
-                newest = row
-    if newest is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and old[0] >= int(newest["received_us"]):
-        return
-    out = []
-    if old is not None:
-        out.append((old[1], old[2], -1))
-    out.append((newest["zip_code"], newest["complaint_type"], 1))
-    state.update((int(newest["received_us"]), newest["zip_code"], newest["complaint_type"]))
-    yield pd.DataFrame(out, columns=["zip_code", "complaint_type", "delta"])
+_SCORED_COLUMNS = ["unique_key", "received_at", "incident_zip", "complaint_type"]
+
+
+def _count_changes(stored: DataFrame | None, arrived: DataFrame) -> DataFrame:
+    """What newest versions of requests add to and take from the counts per (ZIP, complaint type).
+
+    Only stored requests with the key of an arrived one matter: they leave their old place, and
+    the newer of both versions takes its own.
+    """
+    if stored is None:
+        return complaints.complaint_type_counts(arrived)
+    keys = arrived.select(F.col("unique_key").alias("_key"))
+    touched = stored.join(keys, F.col("unique_key").eqNullSafe(F.col("_key")), "left_semi")
+    now = complaints.complaint_type_counts(newest_per_key(touched.unionByName(arrived), "unique_key", "received_at"))
+    before = complaints.complaint_type_counts(touched)
+    return now.unionByName(before.withColumn("requests", -F.col("requests")))
 
 
 def start_complaint_scores(
@@ -125,24 +96,19 @@ def start_complaint_scores(
 ) -> StreamingQuery:
     """Keep (ZIP, complaint type) request counts and the ZIP scores current.
 
-    The newest version of each request lives in the streaming state store,
-    partitioned by request key; each micro-batch only emits the count changes
-    of requests that moved, adds them to the small counts table and rewrites
-    the scores table (one row per ZIP) from it, under ``<counts_path>/scores``.
+    The newest version of each request is merged into a table under ``<counts_path>/requests``.
+    Each micro-batch adds the count changes of its own requests to the small counts table and
+    rewrites the scores table (one row per ZIP) from it, under ``<counts_path>/scores``.
     """
-    versions = stream.select(
-        "unique_key",
-        F.unix_micros("received_at").alias("received_us"),
-        zip5_text("incident_zip").alias("zip_code"),
-        "complaint_type",
-    )
-    deltas = versions.groupBy("unique_key").applyInPandasWithState(
-        _request_deltas, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    requests_path = f"{counts_path}/requests"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         base = read_version(spark, counts_path, _base_version(batch_id))
-        changes = batch.select("zip_code", "complaint_type", F.col("delta").alias("requests"))
+        stored = read_merged(spark, requests_path, "unique_key", "received_at", upto=batch_id) if batch_id else None
+        if batch_id and stored is None:
+            raise FileNotFoundError(f"no requests of earlier batches under {requests_path}; start anew with an empty checkpoint")
+        merge_latest(spark, batch, requests_path, "unique_key", "received_at", merge=batch_id + 1)
+        changes = _count_changes(stored, read_updates(spark, requests_path, batch_id + 1))
         merged = changes if base is None else base.unionByName(changes)
         totals = (
             merged.groupBy("zip_code", "complaint_type")
@@ -150,12 +116,12 @@ def start_complaint_scores(
             .where(F.col("requests") != 0)
         )
         totals.write.mode("overwrite").parquet(version_path(counts_path, batch_id + 1))
-        stored = spark.read.parquet(version_path(counts_path, batch_id + 1))
-        complaints.complaint_scores(stored).write.mode("overwrite").parquet(
+        stored_counts = spark.read.parquet(version_path(counts_path, batch_id + 1))
+        complaints.complaint_scores(stored_counts).write.mode("overwrite").parquet(
             version_path(f"{counts_path}/scores", batch_id + 1)
         )
 
-    return _run(deltas, apply, checkpoint, "complaint_scores", available_now)
+    return _run(stream.select(*_SCORED_COLUMNS), apply, checkpoint, "complaint_scores", available_now)
 
 
 def current_scores(spark: SparkSession, counts_path: str) -> DataFrame:
