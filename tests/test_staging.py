@@ -179,6 +179,13 @@ def test_csv_keeps_every_value(spark, scratch):
         write_table(df, path, fmt="csv")
 
 
+def test_csv_of_one_task_is_read_by_several(spark, scratch):
+    write_table(spark.range(120_000).coalesce(1), f"{scratch}/many.csv", fmt="csv")
+    back = csv_scan(spark, f"{scratch}/many.csv", "id bigint")
+    assert len(back.inputFiles()) == 3
+    assert back.distinct().count() == 120_000
+
+
 def test_service_requests_survive_csv(spark, odd_dir, scratch):
     raw = load_table(spark, odd_dir, "complaints")
     write_table(raw, f"{scratch}/complaints.csv", fmt="csv")

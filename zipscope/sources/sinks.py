@@ -15,6 +15,9 @@ from zipscope.sources.tables import CSV_DIALECT
 
 _VERSION = re.compile(r"^v(\d{10})$")
 
+#: One task reads a whole CSV file, so files stay small however many rows a task writes.
+CSV_ROWS_PER_FILE = 50_000
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Store a result for the next stage as Parquet or headered CSV; ``mode`` as in Spark's writer.
@@ -24,7 +27,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
     """
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
-        writer = writer.options(**CSV_DIALECT, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        writer = writer.options(**CSV_DIALECT, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", maxRecordsPerFile=CSV_ROWS_PER_FILE)
     writer.save(path)
 
 
