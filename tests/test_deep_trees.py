@@ -44,6 +44,16 @@ def test_only_the_first_levels_of_deep_trees_reach_the_driver(panels):
     assert np.argmax(shares) == np.argmax(whole.stages[-1].featureImportances.toArray())
 
 
+def test_importances_agree_with_trees_that_spark_grows_to_the_end(panels, monkeypatch):
+    deep = forecast.fit_forest(panels[0], num_trees=6, max_depth=18)
+    monkeypatch.setattr(forecast, "FEW_ROWS", 10_000)
+    whole = forecast.fit_forest(panels[0], num_trees=6, max_depth=18)
+    assert deep.model.stages[-1].getMaxDepth() == deep_trees.TOP_LEVELS and whole.model.stages[-1].getMaxDepth() == 18
+    # With the same seed and rows, both forests share their first levels.
+    for (feature, share), (_, expected) in zip(deep.importances(), whole.importances()):
+        assert math.isclose(share, expected, abs_tol=0.05), feature
+
+
 def test_deep_predictions_repeat_and_keep_every_row(panels):
     train, unseen = panels
     unseen = unseen.limit(500).withColumn("zip_code", F.when(F.col("id") % 500 > 0, F.col("zip_code"))).withColumn("label", F.lit(None).cast("double"))
